@@ -25,12 +25,13 @@ def inside_day(ts_ms: Column, day: datetime.date, zone: str) -> Column:
     return (ts_ms > F.lit(t0)) & (ts_ms < F.lit(t0 + DAY_MS))
 
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _local_midnight_ms(d: Column, zone: str) -> Column:
     utc_ntz = F.convert_timezone(F.lit(zone), F.lit("UTC"), d.cast("timestamp_ntz"))
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, utc_ntz)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), utc_ntz)
 
 
 def active_days(ts_ms: Column, zone: str) -> Column:
@@ -42,7 +43,7 @@ def active_days(ts_ms: Column, zone: str) -> Column:
     if zone in _UTC_NAMES:
         d = F.date_from_unix_date(F.floor(ts_ms / DAY_MS).cast("int"))
         return F.when(F.pmod(ts_ms, F.lit(DAY_MS)) != 0, F.array(d)).otherwise(F.array().cast("array<date>"))
-    utc_ntz = F.timestamp_add("MILLISECOND", ts_ms, _EPOCH_NTZ)
+    utc_ntz = F.timestamp_add("MILLISECOND", ts_ms, _epoch_ntz())
     local = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz))
     candidates = F.array(F.date_sub(local, 1), local)
     return F.filter(
