@@ -1,17 +1,33 @@
 """Typed reading of the JSON answer payload.
 
-A payload is parsed once into a VARIANT (`try_parse_json`), which keeps the
-JSON type of every value. That is what tells a quoted number or boolean apart
-from a real one; `from_json` would silently convert them. Malformed text, an
-empty string and duplicate keys all parse to NULL.
+A payload is parsed once with `from_json` against a declared schema whose
+five fields are VARIANT. A VARIANT keeps the JSON type of its value, which is
+what tells a quoted number or boolean apart from a real one (a typed schema
+would silently convert them), while every other payload field, such as a long
+free-text answer, is skipped by the tokenizer instead of being materialized.
+Text that is not a JSON object, or is cut off, is caught by the corrupt-record
+column and by a check of its first character.
+
+The parsed document and the JSON types of its fields are bound once per row
+with a higher-order function (`bind_payload`). Every column that needs them
+reads the bound values, so neither the optimizer nor a pushed-down filter can
+re-parse the text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Payload fields and the canonical column each one fills.
-REQUIRED_FIELDS = {"ruleId": "rule_id", "correct": "correct", "timestamp": "ts_ms", "exerciseId": "exercise_id"}
-OPTIONAL_FIELDS = {"progress": "progress"}
+FIELD_COLUMNS = {
+    "ruleId": "rule_id",
+    "exerciseId": "exercise_id",
+    "correct": "correct",
+    "progress": "progress",
+    "timestamp": "ts_ms",
+}
+REQUIRED = ["ruleId", "correct", "timestamp", "exerciseId"]
 
 # Accepted JSON types per field, as reported by `schema_of_variant`.
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -26,55 +42,62 @@ _SPARK_TYPES = {"ruleId": "string", "exerciseId": "string", "correct": "boolean"
 _JSON_SPACE = " \t\n\r"
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+_CORRUPT = "_corrupt_record"
+PAYLOAD_SCHEMA = ", ".join(f"{name} variant" for name in FIELD_COLUMNS) + f", {_CORRUPT} string"
 
 
-def _json_type(doc: Column, name: str) -> Column:
-    """JSON type name of a payload field: NULL when absent, 'VOID' for a JSON null."""
-    return F.schema_of_variant(_field(doc, name))
+def parse_document(raw: Column) -> Column:
+    """The payload's five fields as a struct of VARIANTs when it is a well-formed
+    JSON object, else NULL."""
+    is_object = F.ltrim(raw, F.lit(_JSON_SPACE)).startswith("{")
+    doc = F.from_json(raw, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.when(is_object, doc)
 
 
-def _is_number(type_name: Column) -> Column:
-    return type_name.isin("DOUBLE", "FLOAT", *_INTEGER_TYPES) | type_name.startswith("DECIMAL")
+def bind_payload(raw: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Evaluate `body(doc, types)` with the payload parsed exactly once.
+
+    `doc` is the struct of payload fields (NULL when the payload is not a
+    well-formed JSON object) and `types` a struct holding, per field, its JSON
+    type name: NULL when absent, 'VOID' for a JSON null.
+    """
+    def with_doc(parsed: Column) -> Column:
+        doc = F.when(parsed[_CORRUPT].isNull(), parsed)
+        types = F.struct(*[F.schema_of_variant(doc[name]).alias(name) for name in FIELD_COLUMNS])
+        return F.transform(F.array(F.struct(doc.alias("doc"), types.alias("types"))), lambda b: body(b["doc"], b["types"]))[0]
 
+    return F.transform(F.array(parse_document(raw)), with_doc)[0]
 
-def parse_document(raw: Column) -> Column:
-    """The payload as a VARIANT when it is a JSON object, else NULL."""
-    is_object = F.ltrim(raw, F.lit(_JSON_SPACE)).startswith("{")
-    return F.when(is_object, F.try_parse_json(raw))
+
+def _is_number(type_name: Column) -> Column:
+    return type_name.isin("DOUBLE", "FLOAT", *_INTEGER_TYPES) | type_name.startswith("DECIMAL")
 
 
-def lenient_fields(doc: Column) -> dict[str, Column]:
+def typed_fields(doc: Column, types: Column) -> list[Column]:
     """Canonical payload columns; a field is NULL unless it holds the declared JSON type.
 
-    A number is a valid progress whatever its JSON number form; an integer reads
-    as the same double.
+    Any JSON number is a valid progress; an integer reads as the same double.
     """
-    out = {}
-    for name, accepted in _ACCEPTED.items():
-        ok = _json_type(doc, name).isin(*accepted)
-        out[REQUIRED_FIELDS[name]] = F.when(ok, F.try_variant_get(doc, f"$.{name}", _SPARK_TYPES[name]))
-    progress_ok = _is_number(_json_type(doc, "progress"))
-    out["progress"] = F.when(progress_ok, F.try_variant_get(doc, "$.progress", "double"))
+    out = []
+    for name, column in FIELD_COLUMNS.items():
+        t = types[name]
+        ok = _is_number(t) if name == "progress" else t.isin(*_ACCEPTED[name])
+        out.append(F.when(ok, F.try_variant_get(doc[name], "$", _SPARK_TYPES[name])).alias(column))
     return out
 
 
-def reject_reason(raw: Column, doc: Column, level_id: Column) -> Column:
+def reject_reason(raw: Column, doc: Column, types: Column, level_id: Column) -> Column:
     """Why a log row is not a valid answer, or NULL when it is one.
 
     The first reason that applies wins: null_payload, malformed_json,
     missing_field, wrong_type, missing_level.
     """
-    types = {name: _json_type(doc, name) for name in [*_ACCEPTED, "progress"]}
-    missing = None
-    wrong = None
-    for name, accepted in _ACCEPTED.items():
+    missing = F.lit(False)
+    wrong = F.lit(False)
+    for name in REQUIRED:
         t = types[name]
-        m = t.isNull() | (t == "VOID")
-        w = ~t.isin(*accepted)
-        missing = m if missing is None else (missing | m)
-        wrong = w if wrong is None else (wrong | w)
+        missing = missing | t.isNull() | (t == "VOID")
+        wrong = wrong | ~t.isin(*_ACCEPTED[name])
     p = types["progress"]
     wrong = wrong | (p.isNotNull() & (p != "VOID") & ~_is_number(p))
     return (

@@ -1,12 +1,16 @@
 """From the raw answer log to canonical answers and a quarantine of rejects.
 
-Each payload is parsed once. A row is valid when `levelguid` is set and the
-payload is a JSON object with `ruleId` and `exerciseId` as strings, `correct`
-as a boolean and `timestamp` as an integer, none of them null; `progress` may
-be absent, null or any number. Everything else is rejected with one reason.
+A row is valid when `levelguid` is set and the payload is a JSON object with
+`ruleId` and `exerciseId` as strings, `correct` as a boolean and `timestamp`
+as an integer, none of them null; `progress` may be absent, null or any
+number. Everything else is rejected with one reason.
+
+Each payload is parsed once per row. The rows to keep are emitted by a
+generator (`inline` over an array of zero or one row) rather than by a filter,
+so the parse is never duplicated into a filter condition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlog import schema
@@ -15,8 +19,12 @@ from learnlog.functions import payload
 STRICT = "strict"
 QUARANTINE = "quarantine"
 
+_ANSWER_STRUCT = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.ANSWERS.fields) + ">"
+_REJECT_STRUCT = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.REJECTS.fields) + ">"
+_JUDGED_FIELDS = schema.ANSWER_COLUMNS + ["raw", "reason"]
 
-def _keys() -> list:
+
+def _keys() -> list[Column]:
     return [
         F.col("id").alias("seq"),
         F.col("guid").alias("event_id"),
@@ -25,60 +33,74 @@ def _keys() -> list:
     ]
 
 
+def _rows(log: DataFrame, pick) -> DataFrame:
+    """Inline the array of structs that `pick(doc, types, reason)` builds per log row."""
+    raw = F.col("interaction")
+
+    def body(doc, types):
+        reason = payload.reject_reason(raw, doc, types, F.col("levelguid"))
+        return pick(doc, types, reason)
+
+    return log.select(F.inline(payload.bind_payload(raw, body)))
+
+
+def _answer(doc, types) -> Column:
+    return F.struct(*_keys(), *payload.typed_fields(doc, types))
+
+
 def parse_interactions(log: DataFrame) -> DataFrame:
     """Every log row with its payload read leniently; unreadable fields are NULL.
 
     Nothing is rejected: a field is NULL when the payload is not a JSON object
     or when the field is absent, null or of another JSON type.
     """
-    doc = payload.parse_document(F.col("interaction"))
-    fields = payload.lenient_fields(doc)
-    return log.select(*_keys(), *[fields[c].alias(c) for c in schema.ANSWER_COLUMNS[4:]])
+    return _rows(log, lambda doc, types, reason: F.array(_answer(doc, types)))
 
 
 def judged(log: DataFrame) -> DataFrame:
     """Every log row with the canonical columns, the raw payload and a `reason`
     that is NULL for a valid answer."""
-    doc = payload.parse_document(F.col("interaction"))
-    fields = payload.lenient_fields(doc)
-    reason = payload.reject_reason(F.col("interaction"), doc, F.col("levelguid"))
-    return log.select(
-        *_keys(),
-        *[fields[c].alias(c) for c in schema.ANSWER_COLUMNS[4:]],
-        F.col("interaction").alias("raw"),
-        reason.alias("reason"),
+    return _rows(
+        log,
+        lambda doc, types, reason: F.array(
+            F.struct(*_keys(), *payload.typed_fields(doc, types), F.col("interaction").alias("raw"), reason.alias("reason"))
+        ),
     )
 
 
-def valid_answers(rows: DataFrame) -> DataFrame:
-    """Canonical columns of the rows of `judged` that have no reason."""
-    return rows.where(F.col("reason").isNull()).select(*schema.ANSWER_COLUMNS)
-
-
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """Quarantine columns of the rows of `judged` that have a reason."""
-    return rows.where(F.col("reason").isNotNull()).select(*schema.REJECT_COLUMNS)
-
-
 def validate_interactions(log: DataFrame) -> DataFrame:
     """Every log row that is not a valid answer, with its reason."""
-    return rejected_rows(judged(log))
+    def pick(doc, types, reason):
+        reject = F.struct(*_keys(), F.col("interaction").alias("raw"), reason.alias("reason"))
+        return F.when(reason.isNotNull(), F.array(reject)).otherwise(F.array().cast(f"array<{_REJECT_STRUCT}>"))
+
+    return _rows(log, pick)
 
 
 def canonical_answers(log: DataFrame, mode: str = STRICT) -> DataFrame:
     """Valid answers of the raw log.
 
     In strict mode the first invalid row makes the job fail when it runs; in
-    quarantine mode invalid rows are left out (see `validate_interactions` for
-    where they go).
+    quarantine mode invalid rows are left out (`validate_interactions` lists them).
     """
-    rows = judged(log)
-    if mode == STRICT:
-        fail = F.raise_error(
-            F.concat(F.lit("invalid answer log row id="), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
-        )
-        rows = rows.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail))
-        return rows.select(*schema.ANSWER_COLUMNS)
-    if mode != QUARANTINE:
+    if mode not in (STRICT, QUARANTINE):
         raise ValueError(f"unknown validation mode {mode!r}")
-    return valid_answers(rows)
+
+    def pick(doc, types, reason):
+        keep = F.array(_answer(doc, types))
+        if mode == STRICT:
+            fail = F.raise_error(F.concat(F.lit("invalid answer log row id="), F.col("id").cast("string"), F.lit(": "), reason))
+            return F.when(reason.isNull(), keep).otherwise(fail)
+        return F.when(reason.isNull(), keep).otherwise(F.array().cast(f"array<{_ANSWER_STRUCT}>"))
+
+    return _rows(log, pick)
+
+
+def valid_answers(rows: DataFrame) -> DataFrame:
+    """Canonical columns of the rows of `judged` that have no reason."""
+    return rows.where(F.col("reason").isNull()).select(*schema.ANSWER_COLUMNS)
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """Quarantine columns of the rows of `judged` that have a reason."""
+    return rows.where(F.col("reason").isNotNull()).select(*schema.REJECT_COLUMNS)

@@ -20,9 +20,9 @@ from learnlog.operators.progress import level_summary
 _RULE = ["actor_id", "level_id", "rule_id"]
 
 
-def deduped_answers(answers: DataFrame) -> DataFrame:
+def deduped_answers(answers: DataFrame, *extra_keys: str) -> DataFrame:
     """One answer per (actor, level, rule, ts_ms): the one with the greatest seq."""
-    return answers.groupBy(*_RULE, "ts_ms").agg(F.max_by("correct", "seq").alias("correct"))
+    return answers.groupBy(*_RULE, *extra_keys, "ts_ms").agg(F.max_by("correct", "seq").alias("correct"))
 
 
 def answer_history(answers: DataFrame) -> DataFrame:
@@ -39,7 +39,10 @@ def answer_history(answers: DataFrame) -> DataFrame:
 
 def rule_mastery(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """final_box, errors and learned per (actor, level, rule)."""
-    d = ordered.with_bucket(deduped_answers(answers), "ts_ms", bucket_ms)
+    # Partition by (actor, level, rule, bucket) first: the per-timestamp
+    # deduplication, the running count and the run counts then share one exchange.
+    bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", bucket_ms)
+    d = deduped_answers(bucketed, ordered.BUCKET)
     wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
     d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto")
     d = d.withColumn("k", F.col("_wrong_upto") - wrong)

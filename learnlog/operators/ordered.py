@@ -6,10 +6,11 @@ scans here split each key's rows into time buckets and work in two levels:
 
 1. within each (key, bucket), a window does the ordered work on a bounded slice;
 2. per key, a window over the small table of per-bucket summaries (one row per
-   bucket) gives what every bucket needs from the buckets before it.
+   bucket) gives what every bucket needs from the buckets before it, and a join
+   on (key, bucket) brings it back.
 
-Both levels are ordinary windows and joins, so they spill and scale out. The
-bucket table has at most (time span / bucket width) rows per key.
+Both levels are ordinary windows, aggregates and joins, so they spill and scale
+out. The bucket table has at most (time span / bucket width) rows per key.
 """
 
 from collections.abc import Sequence
@@ -20,41 +21,76 @@ from pyspark.sql import functions as F
 BUCKET = "_scan_bucket"
 
 
-def with_bucket(df: DataFrame, ts: str, bucket_ms: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor(F.col(ts) / F.lit(bucket_ms)))
+def with_bucket(df: DataFrame, keys: Sequence[str], ts: str, bucket_ms: int) -> DataFrame:
+    """Add the time bucket and hash-partition the rows by (keys, bucket) once.
 
+    Later steps group, window or join on (keys, bucket) or a superset of it,
+    so they need no further exchange of the rows.
+    """
+    return df.withColumn(BUCKET, F.floor(F.col(ts) / F.lit(bucket_ms))).repartition(*keys, BUCKET)
+
+
+def _earlier_buckets(keys: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
 
-def previous_time(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], out: str) -> DataFrame:
-    """Add `out`: the `ts` of the key's previous row in (ts, *order) order, NULL for its first row.
 
-    `df` must carry the bucket column of `with_bucket`.
+def gap_sessions(
+    df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], timeout_ms: int | Column
+) -> DataFrame:
+    """Add `gap_ms` (time since the key's previous row in (ts, *order) order,
+    NULL for its first row), `new_session` (1 when the gap exceeds the timeout)
+    and `session_idx` (running count of new sessions, from 0). The timeout may
+    be a column, for example when each row is scanned under several timeouts.
+
+    One window pass per (key, bucket) computes the gaps inside the bucket and
+    counts the new sessions they open. The bucket table then supplies, per
+    bucket, the gap of its first row (from the last time of the previous
+    bucket) and the number of sessions opened before it.
     """
     keys = list(keys)
-    last_in_bucket = df.groupBy(*keys, BUCKET).agg(F.max(ts).alias("_bucket_last"))
+    timeout = timeout_ms if isinstance(timeout_ms, Column) else F.lit(timeout_ms)
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_gap = F.col(ts) - F.lag(ts).over(inside)
+    local = df.withColumn("_local_gap", local_gap).withColumn(
+        "_local_flag", F.when(F.col("_local_gap") > timeout, F.lit(1)).otherwise(F.lit(0))
+    ).withColumn("_local_opened", F.sum("_local_flag").over(running))
+
+    buckets = local.groupBy(*keys, BUCKET).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_local_flag").alias("_opened")
+    )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    carried = last_in_bucket.select(
-        *keys, BUCKET, F.lag("_bucket_last").over(by_bucket).alias("_before_bucket")
+    first_gap = F.col("_first") - F.lag("_last").over(by_bucket)
+    buckets = buckets.withColumn("_first_gap", first_gap).withColumn(
+        "_first_flag", F.when(F.col("_first_gap") > timeout, F.lit(1)).otherwise(F.lit(0))
+    ).withColumn("_total", F.col("_opened") + F.col("_first_flag"))
+    offsets = buckets.select(
+        *keys, BUCKET, "_first_gap", "_first_flag",
+        F.coalesce(F.sum("_total").over(_earlier_buckets(keys)), F.lit(0)).alias("_offset"),
+    )
+    joined = local.join(offsets, [*keys, BUCKET])
+    is_first = F.col("_local_gap").isNull()
+    return joined.select(
+        *df.columns,
+        F.when(is_first, F.col("_first_gap")).otherwise(F.col("_local_gap")).alias("gap_ms"),
+        F.when(is_first, F.col("_first_flag")).otherwise(F.col("_local_flag")).alias("new_session"),
+        (F.col("_offset") + F.col("_first_flag") + F.col("_local_opened")).alias("session_idx"),
     )
-    joined = df.join(carried, [*keys, BUCKET])
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order)
-    return joined.withColumn(out, F.coalesce(F.lag(ts).over(inside), F.col("_before_bucket"))).drop("_before_bucket")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
     """Add `out`: the inclusive running sum of `value` per key in (ts, *order) order.
 
-    `df` must carry the bucket column of `with_bucket`.
+    `df` must come from `with_bucket`, partitioned by these keys or a subset.
     """
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn("_scan_value", value)
-    totals = d.groupBy(*keys, BUCKET).agg(F.sum("_scan_value").alias("_bucket_total"))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_scan_value", value).withColumn("_local_sum", F.sum("_scan_value").over(inside))
+    totals = local.groupBy(*keys, BUCKET).agg(F.sum("_scan_value").alias("_bucket_total"))
     offsets = totals.select(
-        *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_bucket_offset")
+        *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(_earlier_buckets(keys)), F.lit(0)).alias("_bucket_offset")
     )
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local_sum", F.sum("_scan_value").over(inside))
     return (
         local.join(offsets, [*keys, BUCKET])
         .withColumn(out, F.col("_bucket_offset") + F.col("_local_sum"))

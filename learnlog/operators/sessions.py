@@ -22,28 +22,21 @@ def user_events(answers: DataFrame) -> DataFrame:
     return answers.select("seq", "actor_id", "event_id", "ts_ms")
 
 
-def _gaps(answers: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
-    events = ordered.with_bucket(user_events(answers), "ts_ms", bucket_ms)
-    with_prev = ordered.previous_time(events, ["actor_id"], "ts_ms", _ORDER, "_prev_ts")
-    gap = F.col("ts_ms") - F.col("_prev_ts")
-    return (
-        with_prev.withColumn("gap_ms", gap)
-        .withColumn("new_session", F.when(gap > F.lit(timeout_ms), F.lit(1)).otherwise(F.lit(0)))
-        .drop("_prev_ts")
-    )
+def _sessions(answers: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
+    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", bucket_ms)
+    return ordered.gap_sessions(events, ["actor_id"], "ts_ms", _ORDER, timeout_ms)
 
 
 def event_gaps(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Per answer: gap since the actor's previous answer, the new-session flag and a text marker."""
-    g = _gaps(answers, timeout_ms, bucket_ms)
+    g = _sessions(answers, timeout_ms, bucket_ms)
     marker = F.concat(F.col("ts_ms").cast("string"), F.when(F.col("new_session") == 1, F.lit(";")).otherwise(F.lit("")))
     return g.select("seq", "actor_id", "ts_ms", "gap_ms", F.col("new_session").cast("int"), marker.alias("marker"))
 
 
 def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Per answer: session_idx (running count of new-session flags) and the session_id label."""
-    g = _gaps(answers, timeout_ms, bucket_ms)
-    s = ordered.running_sum(g, ["actor_id"], "ts_ms", _ORDER, "new_session", "session_idx")
+    s = _sessions(answers, timeout_ms, bucket_ms)
     return s.select(
         "seq",
         "actor_id",
@@ -118,14 +111,13 @@ def session_summary_by_timeout(
 ) -> DataFrame:
     """session_count, total_session_ms and training_ms per (actor, timeout_ms).
 
-    The ordered gap scan runs once; every timeout then only re-flags and
-    re-numbers the same rows.
+    Every answer is scanned once per timeout inside the same (actor, bucket)
+    partitions, so the rows are shuffled only once for all timeouts.
     """
-    g = _gaps(answers, min(timeouts_ms), bucket_ms).drop("new_session")
-    per_timeout = g.withColumn(
+    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", bucket_ms).withColumn(
         "timeout_ms", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in timeouts_ms]))
-    ).withColumn("new_session", F.when(F.col("gap_ms") > F.col("timeout_ms"), F.lit(1)).otherwise(F.lit(0)))
-    s = ordered.running_sum(per_timeout, ["actor_id", "timeout_ms"], "ts_ms", _ORDER, "new_session", "session_idx")
+    )
+    s = ordered.gap_sessions(events, ["actor_id", "timeout_ms"], "ts_ms", _ORDER, F.col("timeout_ms"))
     durations = (
         s.groupBy("actor_id", "timeout_ms", "session_idx")
         .agg((F.max("ts_ms") - F.min("ts_ms")).alias("duration_ms"))

@@ -34,15 +34,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the checkpoint folder and return a DataFrame reading it.
-
-    Used for an intermediate that several branches of one job reuse: it is
-    computed once, its lineage is cut, and a lost executor does not force a
-    recomputation from the raw log.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as Parquet to a fresh folder under the checkpoint directory
+    and return a DataFrame that reads it back.
+
+    Used for an intermediate that several branches of one job reuse (the
+    parsed answers of a raw log): it is computed once, its lineage is cut, a
+    lost executor does not force a recomputation from the raw log, and each
+    branch reads only the columns it needs.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

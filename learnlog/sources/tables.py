@@ -7,7 +7,20 @@ from learnlog import schema
 
 def read_answer_log(spark: SparkSession, path: str) -> DataFrame:
     """The raw answer log: id, guid, actorguid, levelguid, interaction."""
-    return spark.read.schema(schema.ANSWER_LOG).parquet(path)
+    return spread(spark.read.schema(schema.ANSWER_LOG).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A log split into fewer input partitions than cores (one small file, one
+    row group) would parse on a single core; it is spread round-robin first.
+    A large log already scans into many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_level_exports(spark: SparkSession, path: str) -> DataFrame:
