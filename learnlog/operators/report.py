@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlog.functions import actors, days
 from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SCAN_BUCKET_MS, SESSION_TIMEOUT_MS
 from learnlog.operators import cohorts, mastery, progress, sessions
 from learnlog.runtime import materialize
@@ -95,7 +96,7 @@ def cohort_metrics(
     """
     history = cohorts.cohort_history(answers, day, zone, tenant)
     if reuse:
-        history = materialize(history)
+        history = materialize(history, "cohort_history")
     return ActorMetrics(history, catalog, timeout_ms, bucket_ms)
 
 
@@ -141,3 +142,33 @@ def training_duration(answers: DataFrame, day: datetime.date, zone: str = DEFAUL
     """Training time over the whole history of every actor active on the day."""
     history = cohorts.cohort_history(answers, day, zone, tenant)
     return sessions.session_summary(history, timeout_ms, bucket_ms).select("actor_id", "training_ms")
+
+
+def backfill_rows(
+    answers: DataFrame,
+    catalog: DataFrame,
+    first_day: datetime.date,
+    last_day: datetime.date,
+    zone: str = DEFAULT_ZONE,
+    tenant: str | None = DEFAULT_TENANT,
+    timeout_ms: int = SESSION_TIMEOUT_MS,
+    bucket_ms: int = SCAN_BUCKET_MS,
+    reuse: bool = True,
+) -> DataFrame:
+    """Flat report rows for every day in [first_day, last_day] and every actor of that day's cohort.
+
+    Figures cover an actor's whole history, so they are computed once per actor
+    and joined to the actor's (day, actor) cohort pairs; the job does not
+    recompute the report once per day.
+    """
+    pairs = (
+        answers.where(actors.has_tenant(F.col("actor_id"), tenant))
+        .select("actor_id", F.explode(days.active_days(F.col("ts_ms"), zone)).alias("report_day"))
+        .where(F.col("report_day").between(F.lit(first_day), F.lit(last_day)))
+        .distinct()
+    )
+    history = answers.join(pairs.select("actor_id").distinct(), "actor_id", "left_semi")
+    if reuse:
+        history = materialize(history, "backfill_history")
+    figures = ActorMetrics(history, catalog, timeout_ms, bucket_ms).flat()
+    return pairs.join(figures, "actor_id").select("report_day", *REPORT_FLAT_COLUMNS)
