@@ -99,6 +99,7 @@ def read_report_csv(spark: SparkSession, path: str, export_date: datetime.date)
     return (
         spark.read.schema(CSV_SCHEMA)
         .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .csv(path)
         .where(F.col("export_date") == F.lit(export_date))
     )
