@@ -1,4 +1,9 @@
-"""Batch jobs over a folder of tables, one per query, with default parameters."""
+"""Batch jobs over a folder of tables, one per query, with default parameters.
+
+Jobs whose plan reads the answers once parse the raw log inline
+(`reuse=False`); jobs that branch over the answers several times stage the
+parsed answers first so the log is parsed once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +32,15 @@ def catalog_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.user_events(inputs.answers(spark, tables_dir))
+    return sessions.user_events(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def actor_history(spark: SparkSession, tables_dir: str, actor_id: str = "loadprobe.bot@qa-probe.example@lsf") -> DataFrame:
-    return cohorts.actor_history(inputs.answers(spark, tables_dir), actor_id)
+    return cohorts.actor_history(inputs.answers(spark, tables_dir, reuse=False), actor_id)
 
 
 def daily_active_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.daily_active_actors(inputs.answers(spark, tables_dir), D.DEFAULT_DAY, D.DEFAULT_ZONE, D.DEFAULT_TENANT)
+    return cohorts.daily_active_actors(inputs.answers(spark, tables_dir, reuse=False), D.DEFAULT_DAY, D.DEFAULT_ZONE, D.DEFAULT_TENANT)
 
 
 def cohort_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,11 +48,11 @@ def cohort_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_active_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.daily_active_counts(inputs.answers(spark, tables_dir))
+    return cohorts.daily_active_counts(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def approx_daily_active_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.approx_daily_active_counts(inputs.answers(spark, tables_dir))
+    return cohorts.approx_daily_active_counts(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def actor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def average_session_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.first_last_activity(inputs.answers(spark, tables_dir))
+    return sessions.first_last_activity(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,19 +101,19 @@ def session_summary_by_timeout(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def progress_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress.progress_events(inputs.answers(spark, tables_dir))
+    return progress.progress_events(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def best_level_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress.best_level_progress(inputs.answers(spark, tables_dir))
+    return progress.best_level_progress(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def level_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress.level_progress(inputs.answers(spark, tables_dir))
+    return progress.level_progress(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def level_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress.level_completion(inputs.answers(spark, tables_dir))
+    return progress.level_completion(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def level_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +121,7 @@ def level_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    best = progress.best_level_progress(inputs.answers(spark, tables_dir))
+    best = progress.best_level_progress(inputs.answers(spark, tables_dir, reuse=False))
     return progress.catalog_progress(best, inputs.catalog(spark, tables_dir))
 
 
@@ -125,11 +130,11 @@ def global_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_completion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress.level_completion_funnel(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir))
+    return progress.level_completion_funnel(inputs.answers(spark, tables_dir, reuse=False), inputs.catalog(spark, tables_dir))
 
 
 def answer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mastery.answer_history(inputs.answers(spark, tables_dir))
+    return mastery.answer_history(inputs.answers(spark, tables_dir, reuse=False))
 
 
 def rule_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
