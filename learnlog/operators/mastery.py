@@ -12,9 +12,9 @@ many tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.defaults import SCAN_BUCKET_MS
 from learnlog.functions.mastery import LAST, box_after_run, run_needed
 from learnlog.operators import ordered
+from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 from learnlog.operators.progress import level_summary
 
 _RULE = ["actor_id", "level_id", "rule_id"]
@@ -37,12 +37,12 @@ def answer_history(answers: DataFrame) -> DataFrame:
     )
 
 
-def rule_mastery(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def rule_mastery(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """final_box, errors and learned per (actor, level, rule)."""
     # Partition by (actor, level, rule, bucket) first: the per-timestamp
     # deduplication, the running count and the run counts then share one exchange.
-    bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", bucket_ms)
-    d = deduped_answers(bucketed, ordered.BUCKET)
+    bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", split)
+    d = ordered.Bucketed(deduped_answers(bucketed.df, ordered.BUCKET), bucketed.split)
     wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
     d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto")
     d = d.withColumn("k", F.col("_wrong_upto") - wrong)
@@ -85,20 +85,20 @@ def rule_counts_from(mastery: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
-def rule_counts(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def rule_counts(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """Distinct rules attempted and mastered per actor."""
-    return rule_counts_from(rule_mastery(answers, bucket_ms), level_summary(answers))
+    return rule_counts_from(rule_mastery(answers, split), level_summary(answers))
 
 
-def rule_level_conflicts(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def rule_level_conflicts(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """(actor, rule) pairs answered in several levels whose verdicts disagree."""
-    v = rule_verdicts(rule_mastery(answers, bucket_ms), level_summary(answers))
+    v = rule_verdicts(rule_mastery(answers, split), level_summary(answers))
     return v.where((F.col("levels") >= 2) & (F.col("learned_levels") > 0) & (F.col("learned_levels") < F.col("levels")))
 
 
-def rule_mastery_rates(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def rule_mastery_rates(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """Per (level, rule): actors with a history, how many learned it, and the share."""
-    m = rule_mastery(answers, bucket_ms)
+    m = rule_mastery(answers, split)
     agg = m.groupBy("level_id", "rule_id").agg(
         F.count(F.lit(1)).alias("actors"), F.count_if("learned").alias("learned_actors")
     )

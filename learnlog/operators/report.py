@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlog.functions import actors, days
-from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SCAN_BUCKET_MS, SESSION_TIMEOUT_MS
+from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SESSION_TIMEOUT_MS
 from learnlog.operators import cohorts, mastery, progress, sessions
+from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 from learnlog.runtime import materialize
 from learnlog.schema import REPORT_FLAT_COLUMNS
 
@@ -30,12 +31,12 @@ class ActorMetrics:
     """The per-level, per-rule and per-actor building blocks of the report over
     one set of answers. Each block is computed once and shared."""
 
-    def __init__(self, answers: DataFrame, catalog: DataFrame, timeout_ms: int, bucket_ms: int):
+    def __init__(self, answers: DataFrame, catalog: DataFrame, timeout_ms: int, split: ScanSplit):
         self.answers = answers
         self.catalog = catalog
         self.levels = progress.level_summary(answers)
-        self.mastery = mastery.rule_mastery(answers, bucket_ms)
-        self.sessions = sessions.session_summary(answers, timeout_ms, bucket_ms)
+        self.mastery = mastery.rule_mastery(answers, split)
+        self.sessions = sessions.session_summary(answers, timeout_ms, split)
 
     def flat(self) -> DataFrame:
         """The report's flat columns, one row per actor with answers."""
@@ -86,7 +87,7 @@ def cohort_metrics(
     zone: str = DEFAULT_ZONE,
     tenant: str | None = DEFAULT_TENANT,
     timeout_ms: int = SESSION_TIMEOUT_MS,
-    bucket_ms: int = SCAN_BUCKET_MS,
+    split: ScanSplit = DEFAULT_SPLIT,
     reuse: bool = True,
 ) -> ActorMetrics:
     """Report building blocks over the whole history of the day's cohort.
@@ -97,7 +98,7 @@ def cohort_metrics(
     history = cohorts.cohort_history(answers, day, zone, tenant)
     if reuse:
         history = materialize(history, "cohort_history")
-    return ActorMetrics(history, catalog, timeout_ms, bucket_ms)
+    return ActorMetrics(history, catalog, timeout_ms, split)
 
 
 def daily_learner_report(answers: DataFrame, catalog: DataFrame, day: datetime.date, **kw) -> DataFrame:
@@ -138,10 +139,10 @@ def level_state(answers: DataFrame) -> DataFrame:
 
 def training_duration(answers: DataFrame, day: datetime.date, zone: str = DEFAULT_ZONE,
                       tenant: str | None = DEFAULT_TENANT, timeout_ms: int = SESSION_TIMEOUT_MS,
-                      bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+                      split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """Training time over the whole history of every actor active on the day."""
     history = cohorts.cohort_history(answers, day, zone, tenant)
-    return sessions.session_summary(history, timeout_ms, bucket_ms).select("actor_id", "training_ms")
+    return sessions.session_summary(history, timeout_ms, split).select("actor_id", "training_ms")
 
 
 def backfill_rows(
@@ -152,7 +153,7 @@ def backfill_rows(
     zone: str = DEFAULT_ZONE,
     tenant: str | None = DEFAULT_TENANT,
     timeout_ms: int = SESSION_TIMEOUT_MS,
-    bucket_ms: int = SCAN_BUCKET_MS,
+    split: ScanSplit = DEFAULT_SPLIT,
     reuse: bool = True,
 ) -> DataFrame:
     """Flat report rows for every day in [first_day, last_day] and every actor of that day's cohort.
@@ -170,5 +171,5 @@ def backfill_rows(
     history = answers.join(pairs.select("actor_id").distinct(), "actor_id", "left_semi")
     if reuse:
         history = materialize(history, "backfill_history")
-    figures = ActorMetrics(history, catalog, timeout_ms, bucket_ms).flat()
+    figures = ActorMetrics(history, catalog, timeout_ms, split).flat()
     return pairs.join(figures, "actor_id").select("report_day", *REPORT_FLAT_COLUMNS)

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.defaults import SCAN_BUCKET_MS, SESSION_TIMEOUT_MS
+from learnlog.defaults import SESSION_TIMEOUT_MS
 from learnlog.operators import ordered
+from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 
 _ORDER = ["event_id", "seq"]
 
@@ -22,21 +23,21 @@ def user_events(answers: DataFrame) -> DataFrame:
     return answers.select("seq", "actor_id", "event_id", "ts_ms")
 
 
-def _sessions(answers: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
-    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", bucket_ms)
+def _sessions(answers: DataFrame, timeout_ms: int, split: ScanSplit) -> DataFrame:
+    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", split)
     return ordered.gap_sessions(events, ["actor_id"], "ts_ms", _ORDER, timeout_ms)
 
 
-def event_gaps(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def event_gaps(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """Per answer: gap since the actor's previous answer, the new-session flag and a text marker."""
-    g = _sessions(answers, timeout_ms, bucket_ms)
+    g = _sessions(answers, timeout_ms, split)
     marker = F.concat(F.col("ts_ms").cast("string"), F.when(F.col("new_session") == 1, F.lit(";")).otherwise(F.lit("")))
     return g.select("seq", "actor_id", "ts_ms", "gap_ms", F.col("new_session").cast("int"), marker.alias("marker"))
 
 
-def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """Per answer: session_idx (running count of new-session flags) and the session_id label."""
-    s = _sessions(answers, timeout_ms, bucket_ms)
+    s = _sessions(answers, timeout_ms, split)
     return s.select(
         "seq",
         "actor_id",
@@ -46,9 +47,9 @@ def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_
     )
 
 
-def session_durations(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def session_durations(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """One row per session: start_ms, end_ms, duration_ms and the number of answers."""
-    s = sessionize(answers, timeout_ms, bucket_ms)
+    s = sessionize(answers, timeout_ms, split)
     return (
         s.groupBy("actor_id", "session_idx")
         .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("answers"))
@@ -80,18 +81,18 @@ def summarize_sessions(durations: DataFrame) -> DataFrame:
     )
 
 
-def session_summary(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def session_summary(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
     """Per actor: session_count, avg_session_ms, total_session_ms, training_ms
     (the truncated mean times the count), first_ms, last_ms and last_use_s."""
-    return summarize_sessions(session_durations(answers, timeout_ms, bucket_ms))
+    return summarize_sessions(session_durations(answers, timeout_ms, split))
 
 
-def session_count(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
-    return session_summary(answers, timeout_ms, bucket_ms).select("actor_id", F.col("session_count").alias("sessions"))
+def session_count(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
+    return session_summary(answers, timeout_ms, split).select("actor_id", F.col("session_count").alias("sessions"))
 
 
-def average_session_time(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
-    return session_summary(answers, timeout_ms, bucket_ms).select("actor_id", "avg_session_ms")
+def average_session_time(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
+    return session_summary(answers, timeout_ms, split).select("actor_id", "avg_session_ms")
 
 
 def first_last_activity(answers: DataFrame) -> DataFrame:
@@ -107,16 +108,16 @@ def first_last_activity(answers: DataFrame) -> DataFrame:
 
 
 def session_summary_by_timeout(
-    answers: DataFrame, timeouts_ms: Sequence[int], bucket_ms: int = SCAN_BUCKET_MS
+    answers: DataFrame, timeouts_ms: Sequence[int], split: ScanSplit = DEFAULT_SPLIT
 ) -> DataFrame:
     """session_count, total_session_ms and training_ms per (actor, timeout_ms).
 
     Every answer is scanned once per timeout inside the same (actor, bucket)
     partitions, so the rows are shuffled only once for all timeouts.
     """
-    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", bucket_ms).withColumn(
-        "timeout_ms", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in timeouts_ms]))
-    )
+    rows = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", split)
+    timeouts = F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in timeouts_ms]))
+    events = ordered.Bucketed(rows.df.withColumn("timeout_ms", timeouts), rows.split)
     s = ordered.gap_sessions(events, ["actor_id", "timeout_ms"], "ts_ms", _ORDER, F.col("timeout_ms"))
     durations = (
         s.groupBy("actor_id", "timeout_ms", "session_idx")

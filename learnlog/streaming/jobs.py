@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from learnlog import defaults as D
 from learnlog import schema
 from learnlog.operators import cohorts, ingest, mastery, ordered, report
+from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 from learnlog.sinks.tables import merge_replace, read_table, replace_partitions
 from learnlog.streaming import common
 
@@ -57,7 +58,9 @@ _SESSIONS = "sessions"
 
 def _local_sessions(events: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
     """Sessions of each (actor, time bucket) counted inside the bucket only."""
-    b = ordered.with_bucket(events.select("actor_id", "event_id", "seq", "ts_ms"), ["actor_id"], "ts_ms", bucket_ms)
+    b = events.select("actor_id", "event_id", "seq", "ts_ms").withColumn(
+        ordered.BUCKET, F.floor(F.col("ts_ms") / F.lit(bucket_ms))
+    ).repartition("actor_id", ordered.BUCKET)
     inside = Window.partitionBy("actor_id", ordered.BUCKET).orderBy("ts_ms", "event_id", "seq")
     flag = F.when(F.col("ts_ms") - F.lag("ts_ms").over(inside) > F.lit(timeout_ms), 1).otherwise(0)
     local = b.withColumn("_flag", flag).withColumn(
@@ -128,7 +131,7 @@ def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- mastery --------------------------------------------------------------
 
-def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
+def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, split: ScanSplit = DEFAULT_SPLIT) -> None:
     """Keep `out_dir/mastery` equal to rule_mastery over every answer read so far.
 
     A late answer can change every later step of a rule's automaton, so the
@@ -146,7 +149,7 @@ def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket
         try:
             parts = common.touched_parts(valid)
             history = common.history_of(spark, store, valid, keys, parts)
-            state = mastery.rule_mastery(history, bucket_ms).withColumn("actor_part", common.actor_part())
+            state = mastery.rule_mastery(history, split).withColumn("actor_part", common.actor_part())
             merge_replace(state, f"{out_dir}/mastery", keys, ["actor_part"])
         finally:
             valid.unpersist()
