@@ -37,11 +37,15 @@ def answer_history(answers: DataFrame) -> DataFrame:
     )
 
 
-def rule_mastery(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
-    """final_box, errors and learned per (actor, level, rule)."""
+def rule_mastery(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT, hot=ordered.DETECT) -> DataFrame:
+    """final_box, errors and learned per (actor, level, rule).
+
+    `hot` optionally passes hot keys found beforehand, for example hot actors,
+    whose every rule history is then split by time (see `ordered.with_bucket`).
+    """
     # Partition by (actor, level, rule, bucket) first: the per-timestamp
     # deduplication, the running count and the run counts then share one exchange.
-    bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", split)
+    bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", split, hot)
     d = ordered.Bucketed(deduped_answers(bucketed.df, ordered.BUCKET), bucketed.split)
     wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
     d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto")

@@ -69,14 +69,24 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | N
     return broadcast_if_small(hot, _MAX_BROADCAST_HOT_KEYS)
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], ts: str, split: ScanSplit = DEFAULT_SPLIT) -> Bucketed:
-    """Bucket the rows of hot keys by time; other keys get bucket 0."""
+DETECT = "detect"
+
+
+def with_bucket(df: DataFrame, keys: Sequence[str], ts: str, split: ScanSplit = DEFAULT_SPLIT,
+                hot: DataFrame | None | str = DETECT) -> Bucketed:
+    """Bucket the rows of hot keys by time; other keys get bucket 0.
+
+    `hot` is found from `df` by default. A caller that scans the same rows
+    several times can find it once and pass it in: a DataFrame of hot values of
+    some of the keys (every row matching it is split), or None for no hot key.
+    """
     keys = list(keys)
     bucket_ms = split.bucket_ms
-    hot = hot_keys(df, keys, split.hot_rows)
+    if isinstance(hot, str):
+        hot = hot_keys(df, keys, split.hot_rows)
     if hot is None:
         return Bucketed(df.withColumn(BUCKET, F.lit(0).cast("bigint")).repartition(*keys), False)
-    marked = df.join(hot.withColumn(_HOT, F.lit(True)), keys, "left")
+    marked = df.join(hot.withColumn(_HOT, F.lit(True)), hot.columns, "left")
     bucket = F.when(F.col(_HOT), F.floor(F.col(ts) / F.lit(bucket_ms))).otherwise(F.lit(0).cast("bigint"))
     return Bucketed(marked.withColumn(BUCKET, bucket).drop(_HOT).repartition(*keys, BUCKET), True)
 

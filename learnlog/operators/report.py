@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions import actors, days
 from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SESSION_TIMEOUT_MS
-from learnlog.operators import cohorts, mastery, progress, sessions
+from learnlog.operators import cohorts, mastery, ordered, progress, sessions
 from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 from learnlog.runtime import materialize
 from learnlog.schema import REPORT_FLAT_COLUMNS
@@ -35,8 +35,10 @@ class ActorMetrics:
         self.answers = answers
         self.catalog = catalog
         self.levels = progress.level_summary(answers)
-        self.mastery = mastery.rule_mastery(answers, split)
-        self.sessions = sessions.session_summary(answers, timeout_ms, split)
+        # Hot actors are found once; both ordered scans split their rows by time.
+        hot = ordered.hot_keys(answers, ["actor_id"], split.hot_rows)
+        self.mastery = mastery.rule_mastery(answers, split, hot)
+        self.sessions = sessions.session_summary(answers, timeout_ms, split, hot)
 
     def flat(self) -> DataFrame:
         """The report's flat columns, one row per actor with answers."""

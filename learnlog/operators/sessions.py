@@ -23,8 +23,8 @@ def user_events(answers: DataFrame) -> DataFrame:
     return answers.select("seq", "actor_id", "event_id", "ts_ms")
 
 
-def _sessions(answers: DataFrame, timeout_ms: int, split: ScanSplit) -> DataFrame:
-    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", split)
+def _sessions(answers: DataFrame, timeout_ms: int, split: ScanSplit, hot=ordered.DETECT) -> DataFrame:
+    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", split, hot)
     return ordered.gap_sessions(events, ["actor_id"], "ts_ms", _ORDER, timeout_ms)
 
 
@@ -35,9 +35,13 @@ def event_gaps(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split:
     return g.select("seq", "actor_id", "ts_ms", "gap_ms", F.col("new_session").cast("int"), marker.alias("marker"))
 
 
-def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Per answer: session_idx (running count of new-session flags) and the session_id label."""
-    s = _sessions(answers, timeout_ms, split)
+def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT,
+               hot=ordered.DETECT) -> DataFrame:
+    """Per answer: session_idx (running count of new-session flags) and the session_id label.
+
+    `hot` optionally passes hot actors found beforehand (see `ordered.with_bucket`).
+    """
+    s = _sessions(answers, timeout_ms, split, hot)
     return s.select(
         "seq",
         "actor_id",
@@ -47,9 +51,10 @@ def sessionize(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split:
     )
 
 
-def session_durations(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
+def session_durations(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT,
+                      hot=ordered.DETECT) -> DataFrame:
     """One row per session: start_ms, end_ms, duration_ms and the number of answers."""
-    s = sessionize(answers, timeout_ms, split)
+    s = sessionize(answers, timeout_ms, split, hot)
     return (
         s.groupBy("actor_id", "session_idx")
         .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("answers"))
@@ -81,10 +86,11 @@ def summarize_sessions(durations: DataFrame) -> DataFrame:
     )
 
 
-def session_summary(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
+def session_summary(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT,
+                    hot=ordered.DETECT) -> DataFrame:
     """Per actor: session_count, avg_session_ms, total_session_ms, training_ms
     (the truncated mean times the count), first_ms, last_ms and last_use_s."""
-    return summarize_sessions(session_durations(answers, timeout_ms, split))
+    return summarize_sessions(session_durations(answers, timeout_ms, split, hot))
 
 
 def session_count(answers: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS, split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
