@@ -26,3 +26,6 @@ HOT_KEY_ROWS = 1_000_000
 
 # Row bound under which a small dimension (the level catalog) is broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
+# Row bound under which a day's cohort (one actor id per row) is broadcast to
+# filter the answer table without shuffling it.
+COHORT_BROADCAST_MAX_ROWS = 2_000_000

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, TENANTS
+from learnlog.defaults import COHORT_BROADCAST_MAX_ROWS, DEFAULT_TENANT, DEFAULT_ZONE, TENANTS
 from learnlog.functions import actors, days
+from learnlog.runtime import broadcast_if_small
 
 
 def daily_active_actors(
@@ -26,10 +27,18 @@ def daily_active_actors(
 
 
 def cohort_history(
-    answers: DataFrame, day: datetime.date, zone: str = DEFAULT_ZONE, tenant: str | None = DEFAULT_TENANT
+    answers: DataFrame, day: datetime.date, zone: str = DEFAULT_ZONE, tenant: str | None = DEFAULT_TENANT,
+    broadcast_max_rows: int = COHORT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Every answer, of any date, of the actors in the day's cohort (a left semi-join)."""
-    cohort = daily_active_actors(answers, day, zone, tenant)
+    """Every answer, of any date, of the actors in the day's cohort (a left semi-join).
+
+    A day's cohort is one row per active actor. When a bounded count shows it
+    has at most `broadcast_max_rows` actors it is broadcast, and the answer
+    table is filtered where it is read, without a shuffle; a larger cohort is
+    joined with a shuffle, where adaptive execution splits a hot actor's
+    partition.
+    """
+    cohort = broadcast_if_small(daily_active_actors(answers, day, zone, tenant), broadcast_max_rows)
     return answers.join(cohort, "actor_id", "left_semi").select(*answers.columns)
 
 

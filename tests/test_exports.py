@@ -89,3 +89,15 @@ def test_jdbc_import_covers_far_apart_ids(spark, scratch_dir):
     for n in (3, 1):
         copy = jobs.import_log_table(spark, url.replace(";create=true", ""), "LOGT", target, num_partitions=n)
         assert_same_rows(copy.collect(), log.collect())
+
+
+def test_actor_logs_from_database(spark):
+    from learnlog.sources.jdbc import read_actor_logs
+    url = "jdbc:derby:memory:actorlogs;create=true"
+    # Invented log rows of three actors.
+    rows = [(i, f"g{i}", f"a{i % 3}@lsf", "L", "{}") for i in range(1, 31)]
+    spark.createDataFrame(rows, schema.ANSWER_LOG).write.format("jdbc").option("url", url).option(
+        "dbtable", "LOGA").mode("overwrite").save()
+    wanted = spark.createDataFrame([("a1@lsf",), ("nobody@lsf",)], "actorguid string")
+    got = read_actor_logs(spark, url.replace(";create=true", ""), "LOGA", wanted, num_partitions=4).collect()
+    assert sorted(r.id for r in got) == [i for i in range(1, 31) if i % 3 == 1]
