@@ -154,12 +154,12 @@ def rule_mastery_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def actor_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.actor_progress(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY)
+    return report.actor_progress(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY, reuse=False)
 
 
 def daily_report_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.daily_report_levels(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY)
+    return report.daily_report_levels(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY, reuse=False)
 
 
 def daily_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.daily_report_preview(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY)
+    return report.daily_report_preview(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY, reuse=False)
