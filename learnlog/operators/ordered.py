@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlog.defaults import HOT_KEY_ROWS, SCAN_BUCKET_MS
-from learnlog.runtime import broadcast_if_small
 
 BUCKET = "_scan_bucket"
 _HOT = "_scan_hot"
@@ -60,13 +59,18 @@ class Bucketed:
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
     """Keys with more than `hot_rows` rows, or None when there is none.
 
-    Their number is at most (rows / hot_rows); the list is broadcast when it is
-    checked to be short.
+    Their number is at most (rows / hot_rows). One job counts the keys (a
+    partial aggregation) and fetches at most `_MAX_BROADCAST_HOT_KEYS + 1` hot
+    keys: a list within that bound is broadcast, a longer one stays a
+    DataFrame and is joined with a shuffle.
     """
     hot = df.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(*keys)
-    if hot.isEmpty():
+    found = hot.limit(_MAX_BROADCAST_HOT_KEYS + 1).collect()
+    if not found:
         return None
-    return broadcast_if_small(hot, _MAX_BROADCAST_HOT_KEYS)
+    if len(found) > _MAX_BROADCAST_HOT_KEYS:
+        return hot
+    return F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
 
 
 DETECT = "detect"

@@ -11,8 +11,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.functions import actors, days
 from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SESSION_TIMEOUT_MS
+from learnlog.functions import actors, days
 from learnlog.operators import cohorts, mastery, ordered, progress, sessions
 from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 from learnlog.runtime import materialize
@@ -170,7 +170,9 @@ def backfill_rows(
         .where(F.col("report_day").between(F.lit(first_day), F.lit(last_day)))
         .distinct()
     )
-    history = answers.join(pairs.select("actor_id").distinct(), "actor_id", "left_semi")
+    # Figures depend only on an actor's own answers, so the tenant's answers are
+    # enough; the join with the cohort pairs below keeps the actors in range.
+    history = answers.where(actors.has_tenant(F.col("actor_id"), tenant))
     if reuse:
         history = materialize(history, "backfill_history")
     figures = ActorMetrics(history, catalog, timeout_ms, split).flat()
