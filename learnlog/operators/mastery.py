@@ -9,7 +9,7 @@ collects a history into one row, so a very long history is still spread over
 many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlog.functions.mastery import LAST, box_after_run, run_needed
@@ -50,10 +50,25 @@ def rule_mastery(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT, hot=order
     wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
     d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto")
     d = d.withColumn("k", F.col("_wrong_upto") - wrong)
-    runs = d.groupBy(*_RULE, "k").agg(
+    return mastery_from_runs(run_counts(d, ["k"]))
+
+
+def run_counts(answers: DataFrame, run_keys: list[str]) -> DataFrame:
+    """Right and wrong answers per (actor, level, rule, *run_keys)."""
+    return answers.groupBy(*_RULE, *run_keys).agg(
         F.count_if(F.col("correct")).alias("rights"),
         F.count_if(~F.col("correct")).alias("wrongs"),
     )
+
+
+def mastery_from_runs(runs: DataFrame) -> DataFrame:
+    """final_box, errors and learned from the run table (actor, level, rule, k, rights, wrongs).
+
+    k is the number of wrong answers before a run. The rule is learned at the
+    first run long enough for its k; otherwise the automaton ends after the last
+    run (k = all wrong answers), or in ERROR when no right answer follows the
+    last wrong one.
+    """
     per_rule = runs.groupBy(*_RULE).agg(
         F.sum("wrongs").alias("_w"),
         F.min(F.when(F.col("rights") >= run_needed(F.col("k")), F.col("k"))).alias("_learned_at"),
@@ -68,6 +83,40 @@ def rule_mastery(answers: DataFrame, split: ScanSplit = DEFAULT_SPLIT, hot=order
     )
 
 
+def local_runs(answers: DataFrame, bucket_ms: int) -> DataFrame:
+    """Run counts of each (actor, level, rule, time bucket) counted inside the bucket.
+
+    k_local is the number of wrong answers before a run within its bucket.
+    Adding the wrong answers of the earlier buckets (`runs_from_local`) turns
+    it into the rule's k, and a run that continues across a bucket boundary
+    gets the same k on both sides, so stored local counts can be re-added when
+    only some buckets change.
+    """
+    b = answers.select(*_RULE, "ts_ms", "seq", "correct").withColumn(
+        "bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))
+    ).repartition(*_RULE, "bucket")
+    d = deduped_answers(b, "bucket")
+    wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
+    inside = Window.partitionBy(*_RULE, "bucket").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("k_local", F.coalesce(F.sum(wrong).over(inside), F.lit(0)))
+    return run_counts(d, ["bucket", "k_local"])
+
+
+def runs_from_local(local: DataFrame) -> DataFrame:
+    """The run table of whole histories from their per-bucket local run counts.
+
+    The per-history scan runs over buckets, at most (time span / bucket width)
+    rows per history, never over answers.
+    """
+    per_bucket = local.groupBy(*_RULE, "bucket").agg(F.sum("wrongs").alias("_bucket_wrongs"))
+    earlier = Window.partitionBy(*_RULE).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *_RULE, "bucket", F.coalesce(F.sum("_bucket_wrongs").over(earlier), F.lit(0)).alias("_offset")
+    )
+    placed = local.join(offsets, [*_RULE, "bucket"]).withColumn("k", F.col("_offset") + F.col("k_local"))
+    return placed.groupBy(*_RULE, "k").agg(F.sum("rights").alias("rights"), F.sum("wrongs").alias("wrongs"))
+
+
 def rule_verdicts(mastery: DataFrame, levels: DataFrame) -> DataFrame:
     """Per (actor, rule): the verdict of the level the actor started last.
 

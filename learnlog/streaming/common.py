@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlog import schema
+from learnlog.defaults import DAY_MS
 from learnlog.operators import ingest
 from learnlog.sinks.tables import replace_partitions
 
-# Number of hash parts of the actor id that the stores are partitioned by; a
-# batch rewrites only the parts of the actors it touches.
+# Number of hash parts of the actor id that the state tables are partitioned
+# by; a batch rewrites only the parts of the actors it touches.
 ACTOR_PARTS = 16
 
 
@@ -34,15 +35,23 @@ def actor_part(parts: int = ACTOR_PARTS):
     return F.pmod(F.xxhash64("actor_id"), F.lit(parts)).cast("int")
 
 
-def store_batch(answers: DataFrame, store_path: str, batch_id: int, parts: int = ACTOR_PARTS) -> None:
+def answer_day(ts_ms):
+    """UTC date of an answer, the partition of the answer store."""
+    return F.date_from_unix_date(F.floor(F.col(ts_ms) / F.lit(DAY_MS)).cast("int"))
+
+
+def store_batch(answers: DataFrame, store_path: str, batch_id: int) -> None:
     """Write a batch's valid answers to the answer store, partitioned by
-    (actor part, batch id). Rewriting a batch replaces the same partitions."""
-    out = answers.withColumn("actor_part", actor_part(parts)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    replace_partitions(out, store_path, ["actor_part", "batch_id"])
+    (answer day, batch id). Rewriting a batch replaces the same partitions.
+
+    Most answers of a batch are recent, so a job that needs the stored answers
+    around a batch's answers reads only the days the batch touches."""
+    out = answers.withColumn("answer_day", answer_day("ts_ms")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    replace_partitions(out, store_path, ["answer_day", "batch_id"])
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    s = T.StructType([*schema.ANSWERS.fields, T.StructField("actor_part", T.IntegerType()),
+    s = T.StructType([*schema.ANSWERS.fields, T.StructField("answer_day", T.DateType()),
                       T.StructField("batch_id", T.LongType())])
     return spark.read.schema(s).option("basePath", store_path).parquet(store_path)
 
@@ -52,10 +61,14 @@ def touched_parts(df: DataFrame, parts: int = ACTOR_PARTS) -> list[int]:
     return [r[0] for r in df.select(actor_part(parts)).distinct().collect()]
 
 
-def history_of(spark: SparkSession, store_path: str, keys: DataFrame, key_cols: list[str], parts: list[int]) -> DataFrame:
-    """Stored answers whose `key_cols` appear in `keys`. Only the touched actor
-    parts are scanned."""
-    store = read_store(spark, store_path).where(F.col("actor_part").isin(parts))
+def touched_days(df: DataFrame) -> list:
+    """The answer days a batch touches: at most one per day of the log's span."""
+    return [r[0] for r in df.select(answer_day("ts_ms")).distinct().collect()]
+
+
+def history_of(spark: SparkSession, store_path: str, keys: DataFrame, key_cols: list[str]) -> DataFrame:
+    """All stored answers whose `key_cols` appear in `keys` (a semi-join)."""
+    store = read_store(spark, store_path)
     return store.join(keys.select(*key_cols).distinct(), key_cols, "left_semi").select(*schema.ANSWER_COLUMNS)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from learnlog import defaults as D
 from learnlog import schema
 from learnlog.operators import cohorts, ingest, mastery, ordered, report
-from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
 from learnlog.sinks.tables import merge_replace, read_table, replace_partitions
 from learnlog.streaming import common
 
@@ -92,9 +91,11 @@ def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms:
 
     Per batch: store the answers; recompute the local sessions of the
     (actor, bucket) pairs the batch touches from the stored answers of those
-    pairs; then re-stitch the touched actors' sessions. A late answer that
-    extends or bridges sessions is handled like any other.
+    pairs, reading only the days the batch touches; then re-stitch the touched
+    actors' sessions from their local sessions. A late answer that extends or
+    bridges sessions is handled like any other.
     """
+    _check_bucket(bucket_ms)
     spark = stream.sparkSession
     store = f"{out_dir}/store"
 
@@ -103,9 +104,9 @@ def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms:
         if valid is None:
             return
         try:
-            parts = common.touched_parts(valid)
+            days, parts = common.touched_days(valid), common.touched_parts(valid)
             pairs = valid.select("actor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
-            stored = common.read_store(spark, store).where(F.col("actor_part").isin(parts))
+            stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
             events = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
                 pairs, ["actor_id", "bucket"], "left_semi"
             ).drop("bucket")
@@ -123,6 +124,11 @@ def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms:
     common.run_available(stream, handle, checkpoint)
 
 
+def _check_bucket(bucket_ms: int) -> None:
+    if D.DAY_MS % bucket_ms != 0:
+        raise ValueError("bucket_ms must divide a day, so that a bucket lies inside one answer day")
+
+
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{_SESSIONS}").select(
         "actor_id", "session_idx", "start_ms", "end_ms", "duration_ms", "answers"
@@ -131,26 +137,42 @@ def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- mastery --------------------------------------------------------------
 
-def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, split: ScanSplit = DEFAULT_SPLIT) -> None:
+def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
     """Keep `out_dir/mastery` equal to rule_mastery over every answer read so far.
 
-    A late answer can change every later step of a rule's automaton, so the
-    (actor, level, rule) histories a batch touches are re-run from the stored
-    answers with the distributed run form, and merged by key.
+    The state is the run counts of each (actor, level, rule, time bucket),
+    counted inside the bucket (`mastery.local_runs`). Per batch, the buckets
+    the batch touches are recounted from the stored answers of the days it
+    touches; then the touched histories' verdicts are rebuilt from their
+    bucket counts, whose number is bounded by the buckets, not by the answers.
+    A late wrong answer shifts the run numbers of every later bucket, which
+    the rebuild takes into account.
     """
+    _check_bucket(bucket_ms)
     spark = stream.sparkSession
     store = f"{out_dir}/store"
-    keys = ["actor_id", "level_id", "rule_id"]
+    rule = ["actor_id", "level_id", "rule_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _store_valid(batch, batch_id, store)
         if valid is None:
             return
         try:
-            parts = common.touched_parts(valid)
-            history = common.history_of(spark, store, valid, keys, parts)
-            state = mastery.rule_mastery(history, split).withColumn("actor_part", common.actor_part())
-            merge_replace(state, f"{out_dir}/mastery", keys, ["actor_part"])
+            days, parts = common.touched_days(valid), common.touched_parts(valid)
+            pairs = valid.select(*rule, F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
+            stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
+            touched = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
+                pairs, [*rule, "bucket"], "left_semi"
+            )
+            local = mastery.local_runs(touched, bucket_ms).withColumn("actor_part", common.actor_part())
+            merge_replace(local, f"{out_dir}/local_runs", [*rule, "bucket"], ["actor_part"])
+            runs = (
+                spark.read.parquet(f"{out_dir}/local_runs")
+                .where(F.col("actor_part").isin(parts))
+                .join(valid.select(*rule).distinct(), rule, "left_semi")
+            )
+            state = mastery.mastery_from_runs(mastery.runs_from_local(runs)).withColumn("actor_part", common.actor_part())
+            merge_replace(state, f"{out_dir}/mastery", rule, ["actor_part"])
         finally:
             valid.unpersist()
 
@@ -254,8 +276,7 @@ def start_report_upsert(stream: DataFrame, catalog: DataFrame, out_dir: str, che
         if valid is None:
             return
         try:
-            parts = common.touched_parts(valid)
-            history = common.history_of(spark, store, valid, ["actor_id"], parts)
+            history = common.history_of(spark, store, valid, ["actor_id"])
             rows = report.backfill_rows(history, catalog, first_day, last_day, **kw)
             merge_replace(rows, f"{out_dir}/report", ["report_day", "actor_id"], ["report_day"])
         finally:

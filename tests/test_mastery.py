@@ -78,3 +78,19 @@ def test_rule_counts_take_level_started_last(spark):
     assert (c.known_rules, c.total_rules) == (0, 2)
     conflict = mastery.rule_level_conflicts(df).collect()
     assert [(r.rule_id, r.levels, r.learned_levels, r.counted_as) for r in conflict] == [("r", 2, 1, False)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(histories, st.sampled_from([3_000, 7_000, 20_000]))
+def test_local_runs_rebuild_the_whole_history(spark, hs, bucket_ms):
+    rows, seq = [], 0
+    for i, h in enumerate(hs):
+        for j, ok in enumerate(h):
+            seq += 1
+            rows.append((seq, f"a{i}", "L", "R", ok, None, 5_000 * j))
+    df = answers_df(spark, rows)
+    rebuilt = mastery.mastery_from_runs(mastery.runs_from_local(mastery.local_runs(df, bucket_ms)))
+    got = {r.actor_id: tuple(r)[3:] for r in rebuilt.collect()}
+    for i, h in enumerate(hs):
+        box, errors = automaton(h)
+        assert got[f"a{i}"] == (box, errors, box == 7)
