@@ -56,7 +56,7 @@ _PLAIN_TAILS = {"first_last_activity", "progress_events", "best_level_progress"}
 _LEVEL_TAILS = {"level_progress", "level_completion", "catalog_progress", "global_progress", "level_completion_funnel",
                 "level_progress_upsert"}
 _MASTERY_TAILS = {"rule_mastery", "rule_counts", "rule_level_conflicts", "rule_mastery_rates"}
-_REPORT_TAILS = {"daily_report_preview", "daily_report_flat", "daily_report_csv_export"}
+_REPORT_TAILS = {"daily_report_preview", "daily_report_flat", "daily_report_csv_export", "daily_report_with_names"}
 
 
 def reference_sql(name: str) -> str:

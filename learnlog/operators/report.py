@@ -177,3 +177,14 @@ def backfill_rows(
         history = materialize(history, "backfill_history")
     figures = ActorMetrics(history, catalog, timeout_ms, split).flat()
     return pairs.join(figures, "actor_id").select("report_day", *REPORT_FLAT_COLUMNS)
+
+
+def report_with_names(flat: DataFrame, names: DataFrame) -> DataFrame:
+    """The report's flat columns with each actor's first and last name.
+
+    `names` is the output of `accounts.actor_names`; actors without an account
+    keep NULL names.
+    """
+    return flat.join(names.select("actor_id", "first_name", "last_name"), "actor_id", "left").select(
+        "actor_id", "first_name", "last_name", *REPORT_FLAT_COLUMNS[1:]
+    )

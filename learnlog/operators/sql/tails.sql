@@ -69,3 +69,15 @@ SELECT p.report_day, f.* FROM (
 ) p JOIN figures f ON p.actor_id = f.actor_id
 -- name: level_progress_upsert
 SELECT actor_id, level_id, progress, completed_ms FROM lv
+-- name: daily_report_with_names
+SELECT f.actor_id, n.name AS first_name, n.surname AS last_name,
+       f.training_ms, f.last_use_s, f.global_progress, f.known_rules, f.total_rules
+FROM figures f
+LEFT JOIN (
+    SELECT email, name, surname FROM (
+        SELECT *, row_number() OVER (PARTITION BY email ORDER BY surname ASC NULLS LAST, name ASC NULLS LAST) AS rn
+        FROM learner_accounts
+    ) WHERE rn = 1
+) n ON n.email = CASE WHEN ends_with(f.actor_id, '@partner') THEN left(f.actor_id, length(f.actor_id) - 8)
+                      WHEN ends_with(f.actor_id, '@demo') THEN left(f.actor_id, length(f.actor_id) - 5)
+                      WHEN ends_with(f.actor_id, '@lsf') THEN left(f.actor_id, length(f.actor_id) - 4) END

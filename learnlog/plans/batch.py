@@ -163,3 +163,11 @@ def daily_report_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.daily_report_preview(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir), D.DEFAULT_DAY, reuse=False)
+
+
+def daily_report_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report's flat columns of the default day with learner names attached."""
+    answers = inputs.answers(spark, tables_dir)
+    flat = report.cohort_metrics(answers, inputs.catalog(spark, tables_dir), D.DEFAULT_DAY, reuse=False).flat()
+    names = acc.actor_names(flat.select("actor_id"), inputs.accounts(spark, tables_dir))
+    return report.report_with_names(flat, names)
