@@ -28,17 +28,32 @@ def _sorted_map(entries, key: str):
 
 
 class ActorMetrics:
-    """The per-level, per-rule and per-actor building blocks of the report over
-    one set of answers. Each block is computed once and shared."""
+    """The per-level, per-rule and per-actor building blocks of the report.
 
-    def __init__(self, answers: DataFrame, catalog: DataFrame, timeout_ms: int, split: ScanSplit):
-        self.answers = answers
+    levels    (actor, level): progress, completed_ms, first_ms, best_positive
+    mastery   (actor, level, rule): final_box, errors, learned
+    sessions  per actor: the columns of `sessions.summarize_sessions`
+
+    Built from answers (`of_answers`), or from the same blocks kept up to date
+    elsewhere, for example by a stream. Each block is computed once and shared.
+    """
+
+    def __init__(self, levels: DataFrame, mastery_rows: DataFrame, session_rows: DataFrame, catalog: DataFrame):
+        self.levels = levels
+        self.mastery = mastery_rows
+        self.sessions = session_rows
         self.catalog = catalog
-        self.levels = progress.level_summary(answers)
+
+    @classmethod
+    def of_answers(cls, answers: DataFrame, catalog: DataFrame, timeout_ms: int, split: ScanSplit) -> "ActorMetrics":
         # Hot actors are found once; both ordered scans split their rows by time.
         hot = ordered.hot_keys(answers, ["actor_id"], split.hot_rows)
-        self.mastery = mastery.rule_mastery(answers, split, hot)
-        self.sessions = sessions.session_summary(answers, timeout_ms, split, hot)
+        return cls(
+            progress.level_summary(answers),
+            mastery.rule_mastery(answers, split, hot),
+            sessions.session_summary(answers, timeout_ms, split, hot),
+            catalog,
+        )
 
     def flat(self) -> DataFrame:
         """The report's flat columns, one row per actor with answers."""
@@ -100,7 +115,7 @@ def cohort_metrics(
     history = cohorts.cohort_history(answers, day, zone, tenant)
     if reuse:
         history = materialize(history, "cohort_history")
-    return ActorMetrics(history, catalog, timeout_ms, split)
+    return ActorMetrics.of_answers(history, catalog, timeout_ms, split)
 
 
 def daily_learner_report(answers: DataFrame, catalog: DataFrame, day: datetime.date, **kw) -> DataFrame:
@@ -164,18 +179,13 @@ def backfill_rows(
     and joined to the actor's (day, actor) cohort pairs; the job does not
     recompute the report once per day.
     """
-    pairs = (
-        answers.where(actors.has_tenant(F.col("actor_id"), tenant))
-        .select("actor_id", F.explode(days.active_days(F.col("ts_ms"), zone)).alias("report_day"))
-        .where(F.col("report_day").between(F.lit(first_day), F.lit(last_day)))
-        .distinct()
-    )
+    pairs = cohort_pairs(answers, first_day, last_day, zone, tenant)
     # Figures depend only on an actor's own answers, so the tenant's answers are
     # enough; the join with the cohort pairs below keeps the actors in range.
     history = answers.where(actors.has_tenant(F.col("actor_id"), tenant))
     if reuse:
         history = materialize(history, "backfill_history")
-    figures = ActorMetrics(history, catalog, timeout_ms, split).flat()
+    figures = ActorMetrics.of_answers(history, catalog, timeout_ms, split).flat()
     return pairs.join(figures, "actor_id").select("report_day", *REPORT_FLAT_COLUMNS)
 
 
@@ -188,3 +198,14 @@ def report_with_names(flat: DataFrame, names: DataFrame) -> DataFrame:
     return flat.join(names.select("actor_id", "first_name", "last_name"), "actor_id", "left").select(
         "actor_id", "first_name", "last_name", *REPORT_FLAT_COLUMNS[1:]
     )
+
+
+def cohort_pairs(answers: DataFrame, first_day: datetime.date, last_day: datetime.date,
+                 zone: str = DEFAULT_ZONE, tenant: str | None = DEFAULT_TENANT) -> DataFrame:
+    """Distinct (actor_id, report_day): the days in the range whose cohort holds the actor."""
+    return (
+        answers.where(actors.has_tenant(F.col("actor_id"), tenant))
+        .select("actor_id", F.explode(days.active_days(F.col("ts_ms"), zone)).alias("report_day"))
+        .where(F.col("report_day").between(F.lit(first_day), F.lit(last_day)))
+        .distinct()
+    )

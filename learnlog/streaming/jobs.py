@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from learnlog import defaults as D
 from learnlog import schema
-from learnlog.operators import cohorts, ingest, mastery, ordered, report
-from learnlog.sinks.tables import merge_replace, read_table, replace_partitions
+from learnlog.functions import actors as actors_fn
+from learnlog.operators import cohorts, ingest, mastery, ordered, progress, report
+from learnlog.operators import sessions as sessions_ops
+from learnlog.sinks.tables import merge_replace, read_table, replace_partitions, table_exists
 from learnlog.streaming import common
 
 
@@ -85,18 +87,39 @@ def _stitch(local: DataFrame, timeout_ms: int) -> DataFrame:
              (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"), F.col("answers").cast("bigint").alias("answers"))
 
 
+def update_sessions(valid: DataFrame, out_dir: str, store: str, timeout_ms: int, bucket_ms: int) -> None:
+    """Merge a stored batch's answers into the local-session and session tables.
+
+    The local sessions of the (actor, bucket) pairs the batch touches are
+    recounted from the stored answers of those pairs, reading only the days the
+    batch touches; then the touched actors' sessions are re-stitched from their
+    local sessions.
+    """
+    spark = valid.sparkSession
+    days, parts = common.touched_days(valid), common.touched_parts(valid)
+    pairs = valid.select("actor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
+    stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
+    events = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
+        pairs, ["actor_id", "bucket"], "left_semi"
+    ).drop("bucket")
+    local = _local_sessions(events, timeout_ms, bucket_ms).withColumn("actor_part", common.actor_part())
+    merge_replace(local, f"{out_dir}/{_LOCAL}", ["actor_id", "bucket"], ["actor_part"])
+    local_all = spark.read.parquet(f"{out_dir}/{_LOCAL}").where(F.col("actor_part").isin(parts))
+    actors = valid.select("actor_id").distinct()
+    sessions = _stitch(local_all.join(actors, "actor_id", "left_semi"), timeout_ms).withColumn(
+        "actor_part", common.actor_part()
+    )
+    merge_replace(sessions, f"{out_dir}/{_SESSIONS}", ["actor_id"], ["actor_part"])
+
+
 def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms: int = D.SESSION_TIMEOUT_MS,
                    bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
     """Keep `out_dir/sessions` equal to the sessions of every answer read so far.
 
-    Per batch: store the answers; recompute the local sessions of the
-    (actor, bucket) pairs the batch touches from the stored answers of those
-    pairs, reading only the days the batch touches; then re-stitch the touched
-    actors' sessions from their local sessions. A late answer that extends or
-    bridges sessions is handled like any other.
+    A late answer that extends or bridges sessions is handled like any other:
+    its bucket is recounted and its actor re-stitched.
     """
     _check_bucket(bucket_ms)
-    spark = stream.sparkSession
     store = f"{out_dir}/store"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -104,20 +127,7 @@ def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms:
         if valid is None:
             return
         try:
-            days, parts = common.touched_days(valid), common.touched_parts(valid)
-            pairs = valid.select("actor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
-            stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
-            events = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
-                pairs, ["actor_id", "bucket"], "left_semi"
-            ).drop("bucket")
-            local = _local_sessions(events, timeout_ms, bucket_ms).withColumn("actor_part", common.actor_part())
-            merge_replace(local, f"{out_dir}/{_LOCAL}", ["actor_id", "bucket"], ["actor_part"])
-            local_all = spark.read.parquet(f"{out_dir}/{_LOCAL}").where(F.col("actor_part").isin(parts))
-            actors = valid.select("actor_id").distinct()
-            sessions = _stitch(local_all.join(actors, "actor_id", "left_semi"), timeout_ms).withColumn(
-                "actor_part", common.actor_part()
-            )
-            merge_replace(sessions, f"{out_dir}/{_SESSIONS}", ["actor_id"], ["actor_part"])
+            update_sessions(valid, out_dir, store, timeout_ms, bucket_ms)
         finally:
             valid.unpersist()
 
@@ -137,42 +147,48 @@ def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- mastery --------------------------------------------------------------
 
-def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
-    """Keep `out_dir/mastery` equal to rule_mastery over every answer read so far.
-
-    The state is the run counts of each (actor, level, rule, time bucket),
-    counted inside the bucket (`mastery.local_runs`). Per batch, the buckets
-    the batch touches are recounted from the stored answers of the days it
-    touches; then the touched histories' verdicts are rebuilt from their
-    bucket counts, whose number is bounded by the buckets, not by the answers.
-    A late wrong answer shifts the run numbers of every later bucket, which
-    the rebuild takes into account.
+_RULE = ["actor_id", "level_id", "rule_id"]
+
+
+def update_mastery(valid: DataFrame, out_dir: str, store: str, bucket_ms: int) -> None:
+    """Merge a stored batch's answers into the bucket run counts and the mastery table.
+
+    The buckets the batch touches are recounted from the stored answers of the
+    days it touches; then the touched histories' verdicts are rebuilt from
+    their bucket counts, whose number is bounded by the buckets, not by the
+    answers. A late wrong answer shifts the run numbers of every later bucket,
+    which the rebuild takes into account.
     """
+    spark = valid.sparkSession
+    days, parts = common.touched_days(valid), common.touched_parts(valid)
+    pairs = valid.select(*_RULE, F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
+    stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
+    touched = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
+        pairs, [*_RULE, "bucket"], "left_semi"
+    )
+    local = mastery.local_runs(touched, bucket_ms).withColumn("actor_part", common.actor_part())
+    merge_replace(local, f"{out_dir}/local_runs", [*_RULE, "bucket"], ["actor_part"])
+    runs = (
+        spark.read.parquet(f"{out_dir}/local_runs")
+        .where(F.col("actor_part").isin(parts))
+        .join(valid.select(*_RULE).distinct(), _RULE, "left_semi")
+    )
+    state = mastery.mastery_from_runs(mastery.runs_from_local(runs)).withColumn("actor_part", common.actor_part())
+    merge_replace(state, f"{out_dir}/mastery", _RULE, ["actor_part"])
+
+
+def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
+    """Keep `out_dir/mastery` equal to rule_mastery over every answer read so far,
+    late answers included (see `update_mastery`)."""
     _check_bucket(bucket_ms)
-    spark = stream.sparkSession
     store = f"{out_dir}/store"
-    rule = ["actor_id", "level_id", "rule_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _store_valid(batch, batch_id, store)
         if valid is None:
             return
         try:
-            days, parts = common.touched_days(valid), common.touched_parts(valid)
-            pairs = valid.select(*rule, F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
-            stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
-            touched = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
-                pairs, [*rule, "bucket"], "left_semi"
-            )
-            local = mastery.local_runs(touched, bucket_ms).withColumn("actor_part", common.actor_part())
-            merge_replace(local, f"{out_dir}/local_runs", [*rule, "bucket"], ["actor_part"])
-            runs = (
-                spark.read.parquet(f"{out_dir}/local_runs")
-                .where(F.col("actor_part").isin(parts))
-                .join(valid.select(*rule).distinct(), rule, "left_semi")
-            )
-            state = mastery.mastery_from_runs(mastery.runs_from_local(runs)).withColumn("actor_part", common.actor_part())
-            merge_replace(state, f"{out_dir}/mastery", rule, ["actor_part"])
+            update_mastery(valid, out_dir, store, bucket_ms)
         finally:
             valid.unpersist()
 
@@ -188,30 +204,36 @@ def read_mastery(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- level progress -------------------------------------------------------
 
 def merge_level_progress(answers: DataFrame, table_path: str) -> None:
-    """Merge new answers into the level progress table by (actor, level):
-    progress keeps the greatest value (NULL counts as 0.0) and completed_ms the
-    least time at exactly 1.0. Both are idempotent, so merging the same
-    answers twice changes nothing."""
+    """Merge new answers into the level table by (actor, level).
+
+    progress keeps the greatest value (NULL counts as 0.0), completed_ms the
+    least time at exactly 1.0, first_ms the least time and best_positive the
+    greatest progress above 0. Greatest and least are idempotent, so merging
+    the same answers twice changes nothing.
+    """
     spark = answers.sparkSession
-    new = answers.groupBy("actor_id", "level_id").agg(
-        F.max(F.coalesce("progress", F.lit(0.0))).alias("progress"),
-        F.min(F.when(F.col("progress") == 1.0, F.col("ts_ms"))).alias("completed_ms"),
-    ).withColumn("actor_part", common.actor_part())
+    new = progress.level_summary(answers).withColumn("actor_part", common.actor_part())
     old = read_table(spark, table_path, new.schema)
     if old is not None:
         parts = [r[0] for r in new.select("actor_part").distinct().collect()]
         old = old.where(F.col("actor_part").isin(parts)).select(
-            "actor_id", "level_id", F.col("progress").alias("_p"), F.col("completed_ms").alias("_c")
+            "actor_id", "level_id", *[F.col(c).alias(f"_old_{c}") for c in _LEVEL_FIGURES]
         )
-        new = new.join(old, ["actor_id", "level_id"], "left").select(
+        merged = new.join(old, ["actor_id", "level_id"], "left")
+        new = merged.select(
             "actor_id", "level_id",
-            F.greatest("progress", "_p").alias("progress"),
-            F.least("completed_ms", "_c").alias("completed_ms"),
+            F.greatest("progress", "_old_progress").alias("progress"),
+            F.least("completed_ms", "_old_completed_ms").alias("completed_ms"),
+            F.least("first_ms", "_old_first_ms").alias("first_ms"),
+            F.greatest("best_positive", "_old_best_positive").alias("best_positive"),
             "actor_part",
         )
     merge_replace(new, table_path, ["actor_id", "level_id"], ["actor_part"])
 
 
+_LEVEL_FIGURES = ["progress", "completed_ms", "first_ms", "best_positive"]
+
+
 def start_level_progress(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = common.parsed_batch(batch)
@@ -261,23 +283,55 @@ def read_daily_active(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_report_upsert(stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
                         first_day: datetime.date = D.BACKFILL_FIRST_DAY, last_day: datetime.date = D.BACKFILL_LAST_DAY,
-                        **kw) -> None:
+                        zone: str = D.DEFAULT_ZONE, tenant: str | None = D.DEFAULT_TENANT,
+                        timeout_ms: int = D.SESSION_TIMEOUT_MS, bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
     """Keep `out_dir/report` equal to the backfill over every answer read so far.
 
-    Per batch, the actors with new answers get their figures recomputed from
-    their whole stored history, for every day they are in the cohort of, and
-    their rows are merged by (report_day, actor_id).
+    The stream keeps the report's building blocks as tables: sessions (via
+    local sessions per hour bucket), rule mastery (via run counts per hour
+    bucket), the level table and the (day, actor) cohort pairs. Per batch each
+    block is updated for what the batch touches; then the touched actors'
+    figures are rebuilt from their rows in those tables, never from their raw
+    history, and merged by (report_day, actor_id) for every day the actor is in
+    the cohort of, however late the answer that put it there.
     """
+    _check_bucket(bucket_ms)
     spark = stream.sparkSession
     store = f"{out_dir}/store"
 
+    def part_of(name: str, actors_df: DataFrame, parts: list[int]) -> DataFrame:
+        return (
+            spark.read.parquet(f"{out_dir}/{name}")
+            .where(F.col("actor_part").isin(parts))
+            .join(actors_df, "actor_id", "left_semi")
+            .drop("actor_part")
+        )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _store_valid(batch, batch_id, store)
         if valid is None:
             return
         try:
-            history = common.history_of(spark, store, valid, ["actor_id"])
-            rows = report.backfill_rows(history, catalog, first_day, last_day, **kw)
+            update_sessions(valid, out_dir, store, timeout_ms, bucket_ms)
+            update_mastery(valid, out_dir, store, bucket_ms)
+            merge_level_progress(valid, f"{out_dir}/levels")
+            pairs = report.cohort_pairs(valid, first_day, last_day, zone, tenant).withColumn(
+                "actor_part", common.actor_part()
+            )
+            if not pairs.isEmpty():
+                merge_replace(pairs, f"{out_dir}/pairs", ["actor_id", "report_day"], ["actor_part"])
+            tenant_actors = valid.where(actors_fn.has_tenant(F.col("actor_id"), tenant)).select("actor_id").distinct()
+            parts = common.touched_parts(valid)
+            if not table_exists(spark, f"{out_dir}/pairs"):
+                return
+            metrics = report.ActorMetrics(
+                part_of("levels", tenant_actors, parts),
+                part_of("mastery", tenant_actors, parts),
+                sessions_ops.summarize_sessions(part_of(_SESSIONS, tenant_actors, parts)),
+                catalog,
+            )
+            days_of_actor = part_of("pairs", tenant_actors, parts)
+            rows = days_of_actor.join(metrics.flat(), "actor_id").select("report_day", *schema.REPORT_FLAT_COLUMNS)
             merge_replace(rows, f"{out_dir}/report", ["report_day", "actor_id"], ["report_day"])
         finally:
             valid.unpersist()
