@@ -51,8 +51,3 @@ def active_days(ts_ms: Column, zone: str) -> Column:
         lambda d: (ts_ms > _local_midnight_ms(d, zone)) & (ts_ms < _local_midnight_ms(d, zone) + DAY_MS),
     )
 
-
-def days_between(first: datetime.date, last: datetime.date) -> list[datetime.date]:
-    """Every day from `first` to `last`, both included."""
-    n = (last - first).days
-    return [first + datetime.timedelta(days=i) for i in range(n + 1)]

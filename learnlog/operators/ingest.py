@@ -21,7 +21,6 @@ QUARANTINE = "quarantine"
 
 _ANSWER_STRUCT = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.ANSWERS.fields) + ">"
 _REJECT_STRUCT = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.REJECTS.fields) + ">"
-_JUDGED_FIELDS = schema.ANSWER_COLUMNS + ["raw", "reason"]
 
 
 def _keys() -> list[Column]:

@@ -1,4 +1,4 @@
-"""Rule mastery: the reference's 14 answer sequences, and the distributed run
+"""Rule mastery: 14 known answer sequences with their verdicts, and the distributed run
 form against a plain fold over random histories."""
 
 import pytest
@@ -29,7 +29,7 @@ def _rows(cases):
 
 
 @pytest.mark.parametrize("split", [ScanSplit(1, 0), ScanSplit()])
-def test_reference_vectors(spark, split):
+def test_known_sequences(spark, split):
     df = answers_df(spark, _rows([(i, v[0]) for i, v in enumerate(VECTORS)]))
     got = {r.actor_id: r for r in mastery.rule_mastery(df, split).collect()}
     for i, (answers, learned, box, errors) in enumerate(VECTORS):
