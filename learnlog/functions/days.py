@@ -25,6 +25,17 @@ def inside_day(ts_ms: Column, day: datetime.date, zone: str) -> Column:
     return (ts_ms > F.lit(t0)) & (ts_ms < F.lit(t0 + DAY_MS))
 
 
+def answer_days_of(day: datetime.date, zone: str) -> tuple[datetime.date, datetime.date]:
+    """The UTC answer dates that can hold answers of `day` in `zone`.
+
+    A stored answer table partitioned by UTC answer date is pruned to these
+    folders before the exact time filter runs.
+    """
+    if zone in _UTC_NAMES:
+        return day, day
+    return day - datetime.timedelta(days=1), day + datetime.timedelta(days=1)
+
+
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 

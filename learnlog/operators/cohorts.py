@@ -10,6 +10,9 @@ from learnlog.defaults import COHORT_BROADCAST_MAX_ROWS, DEFAULT_TENANT, DEFAULT
 from learnlog.functions import actors, days
 from learnlog.runtime import broadcast_if_small
 
+# Partition column of a stored answer table: the UTC date of the answer.
+ANSWER_DAY = "answer_day"
+
 
 def daily_active_actors(
     answers: DataFrame, day: datetime.date, zone: str = DEFAULT_ZONE, tenant: str | None = DEFAULT_TENANT
@@ -17,13 +20,14 @@ def daily_active_actors(
     """Distinct actors of the tenant with an answer strictly inside the day.
 
     The day bounds are literals, so on a stored answer table the filter reaches
-    the Parquet scan.
+    the Parquet scan; when the answers carry the `answer_day` partition column
+    of the stored table, only that day's folders are read.
     """
-    return (
-        answers.where(days.inside_day(F.col("ts_ms"), day, zone) & actors.has_tenant(F.col("actor_id"), tenant))
-        .select("actor_id")
-        .distinct()
-    )
+    cond = days.inside_day(F.col("ts_ms"), day, zone) & actors.has_tenant(F.col("actor_id"), tenant)
+    if ANSWER_DAY in answers.columns:
+        first, last = days.answer_days_of(day, zone)
+        cond = F.col(ANSWER_DAY).between(F.lit(first), F.lit(last)) & cond
+    return answers.where(cond).select("actor_id").distinct()
 
 
 def cohort_history(

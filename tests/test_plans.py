@@ -47,3 +47,7 @@ def test_day_filter_reaches_the_scan(spark, data_dir, scratch_dir):
     stored = exports.ingest_log(inputs.answer_log(spark, tables), f"{root}/a", f"{root}/q", "quarantine")
     plan = _plan(cohorts.daily_active_actors(stored, DAY, "UTC", "@lsf"))
     assert "PushedFilters" in plan and "ts_ms" in plan.split("PushedFilters")[1][:300]
+    assert "PartitionFilters" in plan and "answer_day" in plan.split("PartitionFilters")[1][:300]
+    full = cohorts.cohort_history(stored, DAY, "UTC", "@lsf").select("seq", "event_id", "actor_id", "ts_ms")
+    inline = cohorts.cohort_history(inputs.answers(spark, tables, reuse=False), DAY, "UTC", "@lsf")
+    assert sorted(full.collect()) == sorted(inline.select("seq", "event_id", "actor_id", "ts_ms").collect())
