@@ -94,3 +94,12 @@ def test_local_runs_rebuild_the_whole_history(spark, hs, bucket_ms):
     for i, h in enumerate(hs):
         box, errors = automaton(h)
         assert got[f"a{i}"] == (box, errors, box == 7)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.booleans(), min_size=0, max_size=10))
+def test_mastery_is_never_lost(spark, tail):
+    learned = [True, True, True]
+    rows = [(i + 1, "a", "L", "R", ok, None, 1000 * i) for i, ok in enumerate(learned + tail)]
+    r = mastery.rule_mastery(answers_df(spark, rows)).collect()[0]
+    assert (r.learned, r.final_box, r.errors) == (True, 7, 0)

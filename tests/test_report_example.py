@@ -65,3 +65,16 @@ def test_event_gap_flags(spark):
     assert (g[3].gap_ms, g[3].new_session) == (300001, 1)
     assert g[3].marker.endswith(";")
     assert g[5].gap_ms == 0
+
+
+def test_row_order_and_partitioning_change_nothing(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from learnlog.plans import inputs
+    tables = f"{data_dir}/sf0.001"
+    answers = inputs.answers(spark, tables, reuse=False)
+    catalog = inputs.catalog(spark, tables)
+    base = report.cohort_metrics(answers, catalog, DAY, reuse=False).flat().collect()
+    shuffled = answers.orderBy(F.rand(7)).repartition(5)
+    again = report.cohort_metrics(shuffled, catalog, DAY, reuse=False).flat().collect()
+    assert_same_rows(again, base)

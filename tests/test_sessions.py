@@ -83,3 +83,19 @@ def test_partitioning_changes_nothing(spark):
     a = sessions.session_summary(df.repartition(1)).collect()
     b = sessions.session_summary(df.repartition(7), TIMEOUT, ScanSplit(3_600_000, 0)).collect()
     assert_same_rows(a, b)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_bounds_equal_spark_session_window(spark, seed):
+    from pyspark.sql import functions as F
+    rows = _random_rows(seed)
+    df = answers_df(spark, rows)
+    ours = sessions.session_durations(df, TIMEOUT).select("actor_id", "start_ms", "end_ms", "answers").collect()
+    windows = (
+        df.withColumn("t", F.timestamp_millis("ts_ms"))
+        .groupBy("actor_id", F.session_window("t", f"{TIMEOUT // 1000} seconds").alias("w"))
+        .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("answers"))
+        .select("actor_id", "start_ms", "end_ms", "answers")
+        .collect()
+    )
+    assert_same_rows(ours, windows)
