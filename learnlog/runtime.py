@@ -34,6 +34,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
+    """Write `df` as Parquet to a fresh folder under the checkpoint directory;
+    returns a DataFrame reading it back and the folder, which the caller may
+    remove with `remove_stage` once nothing reads it any more."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `stage` created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write `df` as Parquet to a fresh folder under the checkpoint directory
     and return a DataFrame that reads it back.
@@ -43,10 +60,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     lost executor does not force a recomputation from the raw log, and each
     branch reads only the columns it needs.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return stage(df, name)[0]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -101,3 +101,11 @@ def test_actor_logs_from_database(spark):
     wanted = spark.createDataFrame([("a1@lsf",), ("nobody@lsf",)], "actorguid string")
     got = read_actor_logs(spark, url.replace(";create=true", ""), "LOGA", wanted, num_partitions=4).collect()
     assert sorted(r.id for r in got) == [i for i in range(1, 31) if i % 3 == 1]
+
+
+def test_strict_ingest_fails_before_writing(spark, data_dir, scratch_dir):
+    log = inputs.answer_log(spark, f"{data_dir}/sf0.001")
+    answers = os.path.join(scratch_dir, "answers")
+    with pytest.raises(ValueError, match="invalid answer log row"):
+        jobs.ingest_log(log, answers, os.path.join(scratch_dir, "quarantine"), "strict")
+    assert not os.path.exists(answers)
