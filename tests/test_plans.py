@@ -51,3 +51,16 @@ def test_day_filter_reaches_the_scan(spark, data_dir, scratch_dir):
     full = cohorts.cohort_history(stored, DAY, "UTC", "@lsf").select("seq", "event_id", "actor_id", "ts_ms")
     inline = cohorts.cohort_history(inputs.answers(spark, tables, reuse=False), DAY, "UTC", "@lsf")
     assert sorted(full.collect()) == sorted(inline.select("seq", "event_id", "actor_id", "ts_ms").collect())
+
+
+def test_report_over_stored_answers_equals_parsed(spark, data_dir, scratch_dir):
+    from learnlog.sources.tables import read_answers
+    from tests.compare import assert_same_rows
+    tables = f"{data_dir}/sf0.001"
+    root = os.path.join(scratch_dir, "stored")
+    exports.ingest_log(inputs.answer_log(spark, tables), f"{root}/a", f"{root}/q", "quarantine")
+    stored = read_answers(spark, f"{root}/a")
+    catalog = inputs.catalog(spark, tables)
+    a = report.cohort_metrics(stored, catalog, DAY, reuse=False).flat().collect()
+    b = report.cohort_metrics(inputs.answers(spark, tables, reuse=False), catalog, DAY, reuse=False).flat().collect()
+    assert_same_rows(a, b)
