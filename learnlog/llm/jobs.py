@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlog.llm import byte_bpe, mixing, personal_data, token_counts, token_files
+from learnlog.llm import byte_bpe, language, mixing, personal_data, quality, token_counts, token_files
+from learnlog.llm.samples import fold
 from learnlog.runtime import scratch_path
 from learnlog.sources.tables import table_path
 
@@ -59,3 +60,20 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
                         F.sha2(personal_data.joined("base"), 256).alias("base_sha256"), personal_data.joined("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, tables)
+    model = language.fit(docs.where(fold("doc_id", 5) != 0))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(tables, "labels")).where(fold("doc_id", 3) != 1)
+    found = quality.score(docs, quality.fit(docs, labels))
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
+                        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
