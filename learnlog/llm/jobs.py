@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlog.llm import byte_bpe, language, mixing, personal_data, quality, token_counts, token_files
+from learnlog.llm import byte_bpe, language, mixing, ngram_join, personal_data, quality, token_counts, token_files
 from learnlog.llm.samples import fold
 from learnlog.runtime import scratch_path
 from learnlog.sources.tables import table_path
@@ -77,3 +77,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     found = quality.score(docs, quality.fit(docs, labels))
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_link_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return ngram_join.link_groups(documents(spark, tables))
