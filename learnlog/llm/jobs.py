@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlog.llm import byte_bpe, language, mixing, ngram_join, personal_data, quality, token_counts, token_files
+from learnlog.llm import byte_bpe, embedding_dedup, language, mixing, ngram_join, personal_data, quality, token_counts, token_files, top_k
 from learnlog.llm.samples import fold
 from learnlog.runtime import scratch_path
 from learnlog.sources.tables import table_path
@@ -82,3 +82,13 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_link_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return ngram_join.link_groups(documents(spark, tables))
+
+
+def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings of the same label that point the same way."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(table_path(tables, "embeddings")))
+
+
+def embedding_top_k(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return top_k.top_k(spark.read.parquet(table_path(tables, "embeddings")), F.col("vec_id") % 20 == 0, 20)
