@@ -37,7 +37,11 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     # A score is at most the product of both norms.
     reach = int((norm or 0.0) ** 2) + 1
-    state = asked.select("id", F.lit(-reach).cast("long").alias("low"), F.lit(-(-(2 * reach + 1) // BINS)).cast("long").alias("width"), F.lit(k).cast("long").alias("left"))
+    # Widths are powers of the number of bins, so a bin is refined into whole bins.
+    width = 1
+    while width * BINS < 2 * reach + 1:
+        width *= BINS
+    state = asked.select("id", F.lit(-reach).cast("long").alias("low"), F.lit(width).cast("long").alias("width"), F.lit(k).cast("long").alias("left"))
 
     def scored(state: DataFrame, run, kinds: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("part")
@@ -62,7 +66,6 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec
         q, b = np.nonzero((counts > 0) & (above < left))
         yield pa.RecordBatch.from_pydict({"id": own[q], "bin": b.astype(np.int64), "n": counts[q, b]})
 
-    width = -(-(2 * reach + 1) // BINS)
     while True:
         counts = scored(state, histogram, "id long, bin long, n long").groupBy("id", "bin").agg(F.sum("n").alias("n"))
         down = Window.partitionBy("id").orderBy(F.desc("bin"))
@@ -70,11 +73,11 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec
         # The lowest bin that still has fewer than `left` scores above it holds the kth.
         kth = ranked.join(state, "id").where(F.col("above") < F.col("left")).groupBy("id").agg(
             F.min(F.struct("bin", "above")).alias("at"), F.first("low").alias("low"), F.first("left").alias("left"))
-        state = materialize(kth.select("id", (F.col("low") + F.col("at.bin") * width).alias("low"), F.lit(-(-width // BINS)).cast("long").alias("width"),
+        state = materialize(kth.select("id", (F.col("low") + F.col("at.bin") * width).alias("low"), F.lit(max(1, width // BINS)).cast("long").alias("width"),
                                        (F.col("left") - F.col("at.above")).alias("left")), "kth")
         if width == 1:
             break
-        width = -(-width // BINS)
+        width //= BINS
 
     def best(own, ids, scores, low, width, left):
         scores = np.where(ids == own[:, None], np.iinfo(np.int64).min, scores)
