@@ -1,10 +1,12 @@
 """Finding personal data: e-mail and IP addresses, card and phone numbers.
 
-Generators propose every span that looks like one of the four kinds. Spans that
-meet a kind's rule are always reported. Boosted trees judge the others by their
-format and surroundings alone, never by check digits or ranges, so they find
-numbers with a typing error or an unusual form. A kind's threshold is the score
-that nearly all of its rule-abiding spans reach.
+Generators propose every span that looks like one of the four kinds, also in forms
+that are unusual or meant to mislead a search: name (at) host, 10[.]0[.]0[.]1,
+4111.1111.1111.1111, 0049 30 1234567. Spans in the usual form that meet a kind's
+rule are always reported. Boosted trees judge the others by their format and
+surroundings. They learn from usual spans that meet or fail the rule, so an order
+number without a card's check digit stays, however much it looks like a card. A
+kind's threshold is the score that nearly all of its rule-abiding spans reach.
 """
 
 import functools
@@ -13,6 +15,8 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlog.runtime import materialize
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive forms of the rules: a match starts where a run of its characters does,
@@ -23,21 +27,32 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Unusual forms of the same kinds.
+UNUSUAL = {
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]{1,3}(?:[\[(]\.[\])][0-9]{1,3}){3}(?![0-9])",
+    "card": r"(?<![0-9])[0-9]{4}(?:(?:[._/\xA0]| - )[0-9]{4}){3}(?![0-9])",
+    "phone": r"(?<![0-9A-Za-z.-])00[1-9][0-9]{0,2}[\x20().-][\x20().0-9-]{4,}[0-9]",
+}
+# What a text must hold, one of each list, for a span of a kind to be in it: a cheap
+# test, as most texts hold none.
+MARKS = {"email": ["@"], "ip": ["."], "card": [""], "phone": ["+"]}
+UNUSUAL_MARKS = {"email": ["(at)", "[at]", "(AT)", "[AT]"], "ip": ["[.]", "(.)"], "card": [""], "phone": ["00"]}
 # Digits a span needs to be worth judging when it fails its rule.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 9}
-FEATURES = ("kind", "length", "digits", "separators", "groups", "before_word", "after_word", "label_before")
+FEATURES = ("kind", "digits", "checks", "before_word", "after_word", "label_before")
 GROUP = 256
 
-# Bound on the spans that the trees learn from, and on the documents they come from.
+# Bounds on the documents and the spans that the trees learn from.
+TRAINING_TEXTS = 50_000
 TRAINING_SPANS = 20_000
 CONTEXT = 12
 
 
-def spans_of(text: Column, kind: str) -> Column:
-    """All leftmost, non-overlapping matches of a kind as structs (start, end, found),
+def spans_of(text: Column, pattern: str) -> Column:
+    """All leftmost, non-overlapping matches of a pattern as structs (start, end, found),
     counted in characters."""
-    pattern = F.lit(PATTERNS[kind])
-    found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, PATTERNS[kind], -1)
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     both = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("gap"), m.alias("m"), (F.length(g) + F.coalesce(F.length(m), F.lit(0))).alias("n")))
 
     def placed(parts: Column) -> Column:
@@ -75,29 +90,32 @@ def meets_rule(found: Column, kind: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Spans of all kinds: start, rank and end for ordering, kind, valid, features."""
-    def of(rank: int, kind: str) -> Column:
+    """Spans of all kinds: start, rank and end for ordering, kind, usual (the form),
+    valid (usual and meeting the rule), features."""
+    def of(rank: int, kind: str, usual: bool) -> Column:
         def described(s: Column) -> Column:
             left = F.substring(text, F.greatest(s["start"] - CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT)))
             right = F.substring(text, s["end"] + 1, F.lit(2))
-            digits = F.length(F.regexp_replace(s["found"], "[^0-9]", ""))
-            marks = F.length(F.regexp_replace(s["found"], "[A-Za-z0-9]", ""))
-            features = [F.lit(rank), F.length(s["found"]), digits, marks, F.size(F.split(s["found"], "[^A-Za-z0-9]+")),
+            checks = meets_rule(s["found"] if usual else F.regexp_replace(s["found"], r"[\[\]()]|^00", ""), kind)
+            features = [F.lit(rank), F.length(F.regexp_replace(s["found"], "[^0-9]", "")), checks,
                         left.rlike(r"[\p{L}0-9._-]$"), right.rlike(r"^[.-]?[\p{L}0-9]"), left.rlike(r"[:=#]\s*$")]
-            return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-                            meets_rule(s["found"], kind).alias("valid"), F.array(*[f.cast("double") for f in features]).alias("features"))
-        seen = F.contains(text, F.lit({"email": "@", "phone": "+", "ip": "."}.get(kind, "")))
-        worth = lambda s: s["valid"] | (s["features"][2] >= LEAST_DIGITS[kind])
-        return F.when(seen & (text.rlike("[0-9]") if kind != "email" else F.lit(True)), F.filter(F.transform(spans_of(text, kind), described), worth)).otherwise(F.array())
-    return F.concat(*[of(rank, kind) for rank, kind in enumerate(KINDS)])
+            return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), F.lit(usual).alias("usual"),
+                            (checks & F.lit(usual)).alias("valid"), F.array(*[f.cast("double") for f in features]).alias("features"))
+        pattern, marks = (PATTERNS[kind], MARKS[kind]) if usual else (UNUSUAL[kind], UNUSUAL_MARKS[kind])
+        seen = functools.reduce(operator.or_, [F.contains(text, F.lit(m)) for m in marks])
+        worth = lambda s: s["valid"] | (s["features"][1] >= LEAST_DIGITS[kind])
+        if kind != "email":
+            seen = seen & text.rlike("[0-9]" if usual else "[0-9]{4}[^0-9A-Za-z]" if kind == "card" else pattern)
+        return F.when(seen, F.filter(F.transform(spans_of(text, pattern), described), worth)).otherwise(F.array())
+    return F.concat(*[of(rank, kind, usual) for usual in (True, False) for rank, kind in enumerate(KINDS)])
 
 
 def fit(found: DataFrame) -> tuple[list, list[float]]:
     """Boosted trees and a threshold for each kind, from rows of one candidate each.
 
-    The trees tell rule-abiding spans from the rest. Spans without a rule's check
-    digit look the same to them as those with it, which is why a kind's threshold
-    is set by its own rule-abiding spans. A kind without any selects nothing.
+    The trees tell spans that meet their rule from those that fail it. No feature tells
+    usual forms from unusual ones, so these get the scores of the usual spans that they
+    resemble. A kind without any rule-abiding span selects nothing.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
@@ -137,9 +155,9 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     with no spans.
     """
     held = docs.drop("base", "spans").withColumn("_found", candidates(F.coalesce(F.col(text), F.lit(""))))
-    # Whole documents in the order of a hash, until enough spans are seen.
-    sample = held.where(F.size("_found") > 0).select(F.explode("_found").alias("c")).limit(TRAINING_SPANS)
-    trees, thresholds = fit(sample.checkpoint())
+    share = min(1.0, TRAINING_TEXTS / max(1, docs.count()))
+    sample = docs.select(text).sample(share, seed=1).select(F.explode(candidates(F.coalesce(F.col(text), F.lit("")))).alias("c"))
+    trees, thresholds = fit(materialize(sample.where("c.usual").limit(TRAINING_SPANS), "spans"))
     slim = lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
     base = F.filter("_found", lambda s: s["valid"])
     least = F.array(*[F.lit(t) for t in thresholds])

@@ -37,13 +37,21 @@ def rule_abiding(text):
 
 def test_rule_abiding_spans(spark, corpus):
     docs = table(spark, TEXTS).union(corpus.selectExpr("doc_id + 1000", "text"))
-    added = 0
     for row in personal_data.find(docs).collect():
         assert [tuple(s) for s in row.base] == rule_abiding(row.text or ""), (row.text or "")[:80]
         assert set(row.base) <= set(row.spans)
-        added += len(row.spans) - len(row.base)
-        assert row.spans or not re.search(r"\d{16}", row.text or "") or len(row.text) == 5000
-    assert added > 0
+
+
+def test_unusual_forms_are_added_and_order_numbers_stay(spark, corpus):
+    # Made-up addresses and numbers.
+    unusual = ["ask ann.b (at) host.example.org now", "ask ann [at] example [dot] org", "from 10[.]0[.]0[.]1 on", "paid 4539.1488.0343.6467 once", "call 0049 30 901820 soon"]
+    clean = ["order 4539148803436468 sent", "part 4539.1488.0343.6468", "host 10[.]0[.]0[.]999", "number 00493090182011 of 2024-01-01 12:30", "meet (at) noon"]
+    docs = table(spark, unusual + clean).union(corpus.selectExpr("doc_id + 1000", "text"))
+    found = {r.doc_id: r for r in personal_data.find(docs).where("doc_id < 1000").collect()}
+    texts = unusual + clean
+    assert [[texts[i][s.start: s.end] for s in found[i].spans] for i in range(len(texts))] == [
+        ["ann.b (at) host.example.org"], ["ann [at] example [dot] org"], ["10[.]0[.]0[.]1"], ["4539.1488.0343.6467"], ["0049 30 901820"], [], [], [], [], []]
+    assert not any(r.base for r in found.values())
 
 
 def test_redaction_and_odd_tables(spark):
