@@ -8,12 +8,13 @@ together, and a pair of nodes is left as soon as the largest overlap that it cou
 hold is too small. Links are decided on the sets themselves.
 """
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.llm.graph import components
@@ -180,7 +181,7 @@ def link_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
     classes = materialize(full.groupBy(*same).agg(F.min("doc_id").alias("representative_id")), "classes")
     distinct = full.join(classes.select(F.col("representative_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    keyed = distinct.select("doc_id", F.explode("bands").alias("band")).repartition("band")
+    keyed = distinct.select("doc_id", F.explode("bands").alias("band")).where("band is not null").repartition("band")
     centres = keyed.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     near = keyed.join(centres, "band").select(F.col("doc_id").alias("a"), "b").where("a > b").distinct()
     clusters = components(near).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster")
@@ -192,7 +193,9 @@ def link_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
     counts = sized.groupBy("cluster", "size_class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = materialize(sized.join(counts, ["cluster", "size_class"])
                           .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).drop("blocks"), "members")
-    texts = materialize(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).join(members, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    with early_filter(docs.sparkSession):
+        own = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+        texts = materialize(own.join(members.where("size_class >= 0"), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     # First every block meets itself and the first block of its own and the next class.
     # Blocks that are one component by then needn't meet any more.
@@ -211,6 +214,25 @@ def link_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
         "doc_id", "n_shingles", F.coalesce("representative_id", "doc_id").alias("representative_id"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+@contextmanager
+def early_filter(spark: SparkSession):
+    """Lets joins drop rows before they are shuffled, by a bloom filter of the other
+    side's keys, for tables of any size. The filter has a fixed size: beyond some
+    million keys it drops fewer rows, never a row that has a match. Spark only makes
+    one for a side that has a condition of its own.
+    """
+    wanted = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+              "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _pairs(blocks: DataFrame, wanted) -> DataFrame:
     """Pairs of blocks of a cluster in the same or neighbouring size classes, numbered by `unit`."""
     ends = ["low", "high"] if "low" in blocks.columns else []
