@@ -42,16 +42,21 @@ _SPARK_TYPES = {"ruleId": "string", "exerciseId": "string", "correct": "boolean"
 _JSON_SPACE = " \t\n\r"
 
 
-_CORRUPT = "_corrupt_record"
-PAYLOAD_SCHEMA = ", ".join(f"{name} variant" for name in FIELD_COLUMNS) + f", {_CORRUPT} string"
+PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in FIELD_COLUMNS) + ">>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_document(raw: Column) -> Column:
     """The payload's five fields as a struct of VARIANTs when it is a well-formed
-    JSON object, else NULL."""
-    is_object = F.ltrim(raw, F.lit(_JSON_SPACE)).startswith("{")
-    doc = F.from_json(raw, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return F.when(is_object, doc)
+    JSON object, else NULL.
+
+    The parser stops after the first value of a text, so the text is read as the
+    only element of an array: anything after the object then makes it malformed.
+    """
+    is_object = F.ltrim(raw, F.lit(_JSON_SPACE)).startswith("{") & F.rtrim(raw, F.lit(_JSON_SPACE)).endswith("}")
+    found = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
+    only = F.transform(F.array(found), lambda docs: F.when(F.size(docs) == 1, F.get(docs, F.lit(0))))
+    return F.when(is_object, only[0])
 
 
 def bind_payload(raw: Column, body: Callable[[Column, Column], Column]) -> Column:
@@ -61,8 +66,7 @@ def bind_payload(raw: Column, body: Callable[[Column, Column], Column]) -> Colum
     well-formed JSON object) and `types` a struct holding, per field, its JSON
     type name: NULL when absent, 'VOID' for a JSON null.
     """
-    def with_doc(parsed: Column) -> Column:
-        doc = F.when(parsed[_CORRUPT].isNull(), parsed)
+    def with_doc(doc: Column) -> Column:
         types = F.struct(*[F.schema_of_variant(doc[name]).alias(name) for name in FIELD_COLUMNS])
         return F.transform(F.array(F.struct(doc.alias("doc"), types.alias("types"))), lambda b: body(b["doc"], b["types"]))[0]
 

@@ -76,16 +76,16 @@ def daily_active_counts(answers: DataFrame, zone: str = DEFAULT_ZONE, tenants: S
 
 
 def approx_daily_active_counts(
-    answers: DataFrame, zone: str = DEFAULT_ZONE, tenants: Sequence[str] = TENANTS, rsd: float = 0.01
+    answers: DataFrame, zone: str = DEFAULT_ZONE, tenants: Sequence[str] = TENANTS, lg_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active actors per (day, tenant).
+    """HyperLogLog sketch estimate of distinct active actors per (day, tenant).
 
-    With a 1% relative standard deviation a 5% error bound is five standard
-    deviations; small counts are exact in the sparse representation. The
-    sketch is merged map-side, so no actor list is shuffled.
+    2 ** 14 buckets give a relative standard deviation below 1%, and small counts
+    are kept as a list of hashes, nearly exact. Sketches are merged map-side, so
+    no actor list is shuffled.
     """
     return (
         active_pairs(answers, zone, tenants)
         .groupBy("day", "tenant")
-        .agg(F.greatest(F.approx_count_distinct("actor_id", rsd), F.lit(1)).cast("bigint").alias("approx_active_actors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", lg_k)).alias("approx_active_actors"))
     )
