@@ -18,11 +18,9 @@ DEFAULT_DAY = datetime.date(2024, 1, 16)
 BACKFILL_FIRST_DAY = datetime.date(2024, 1, 1)
 BACKFILL_LAST_DAY = datetime.date(2024, 3, 31)
 
-# Ordered scans (sessions, the mastery running count) split a key into time
-# buckets of this width when it holds more than HOT_KEY_ROWS rows, so a very
-# active key is spread over thousands of tasks; other keys are scanned whole.
+# Ordered scans (sessions, the mastery running count) split every key into time
+# buckets of this width, so a very active key is spread over many tasks.
 SCAN_BUCKET_MS = 3_600_000
-HOT_KEY_ROWS = 1_000_000
 
 # Row bound under which a small dimension (the level catalog) is broadcast.
 BROADCAST_MAX_ROWS = 1_000_000

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from learnlog.defaults import DAY_MS
 
+# 0001-01-01 and 9999-12-31 as days since 1970-01-01.
+FIRST_DATE, LAST_DATE = -719_162, 2_932_896
+
 _UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT"}
 
 
@@ -36,6 +39,20 @@ def answer_days_of(day: datetime.date, zone: str) -> tuple[datetime.date, dateti
     return day - datetime.timedelta(days=1), day + datetime.timedelta(days=1)
 
 
+def utc_date(ts_ms: Column) -> Column:
+    """UTC date of an instant, NULL outside the years 1 to 9999, which a date can name.
+
+    Log times are any integer: one in micro- or nanoseconds lies far outside."""
+    day = F.floor(ts_ms / DAY_MS)
+    return F.when(day.between(FIRST_DATE, LAST_DATE), F.date_from_unix_date(day.try_cast("int")))
+
+
+def stored_day(ts_ms: Column) -> Column:
+    """The partition of a stored answer table that holds an answer: its UTC date,
+    or 9999-12-31 for a time that no date names."""
+    return F.coalesce(utc_date(ts_ms), F.lit(datetime.date.max))
+
+
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
@@ -49,12 +66,13 @@ def active_days(ts_ms: Column, zone: str) -> Column:
     """Array of the days (DATE) whose window strictly contains the answer time.
 
     In UTC this is the answer's date, or nothing at exact midnight. In other
-    zones the local date and the day before are both candidates.
+    zones the local date and the day before are both candidates. A time outside
+    the years 1 to 9999 lies in no day.
     """
+    date = utc_date(ts_ms)
     if zone in _UTC_NAMES:
-        d = F.date_from_unix_date(F.floor(ts_ms / DAY_MS).cast("int"))
-        return F.when(F.pmod(ts_ms, F.lit(DAY_MS)) != 0, F.array(d)).otherwise(F.array().cast("array<date>"))
-    utc_ntz = F.timestamp_add("MILLISECOND", ts_ms, _epoch_ntz())
+        return F.when(date.isNotNull() & (F.pmod(ts_ms, F.lit(DAY_MS)) != 0), F.array(date)).otherwise(F.array().cast("array<date>"))
+    utc_ntz = F.timestamp_add("MILLISECOND", F.when(date.isNotNull(), ts_ms), _epoch_ntz())
     local = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz))
     candidates = F.array(F.date_sub(local, 1), local)
     return F.filter(

@@ -2,97 +2,34 @@
 
 A plain `Window.partitionBy(key).orderBy(time)` sends every row of a key to a
 single task. One load-test account can hold a large share of the log, so the
-scans here first find the hot keys (more than `hot_rows` rows, counted with a
-partial aggregation) and split only those into time buckets:
+scans here cut every key into time buckets:
 
 1. within each (key, bucket), a window does the ordered work on a bounded slice;
 2. per key, a window over the small table of per-bucket summaries (one row per
    bucket) gives what every bucket needs from the buckets before it, and a join
    on (key, bucket) brings it back.
 
-Ordinary keys form a single bucket. When no key is hot the scan is a plain
-window per key and the bucket table is skipped. Everything is ordinary
-windows, aggregates and joins, so it spills and scales out; a hot key's bucket
-table has at most (time span / bucket width) rows.
+Everything is ordinary windows, aggregates and joins, so it spills and scales
+out; a key's bucket table has at most (time span / bucket width) rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlog.defaults import HOT_KEY_ROWS, SCAN_BUCKET_MS
+from learnlog.defaults import SCAN_BUCKET_MS
 
 BUCKET = "_scan_bucket"
-_HOT = "_scan_hot"
-# Bound on the number of hot keys that is broadcast; beyond it the hot-key
-# list is joined with a shuffle.
-_MAX_BROADCAST_HOT_KEYS = 100_000
 
 
-@dataclass(frozen=True)
-class ScanSplit:
-    """How ordered scans split hot keys: keys with more than `hot_rows` rows are
-    cut into time buckets `bucket_ms` wide."""
+def with_bucket(df: DataFrame, keys: Sequence[str], ts: str, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+    """Add each row's time bucket and hash-partition by (keys, bucket) once.
 
-    bucket_ms: int = SCAN_BUCKET_MS
-    hot_rows: int = HOT_KEY_ROWS
-
-
-DEFAULT_SPLIT = ScanSplit()
-
-
-class Bucketed:
-    """Rows with a bucket column, hash-partitioned by (keys, bucket) once.
-
-    `split` tells whether any key was split into several buckets. Later steps
-    group, window or join on (keys, bucket) or a superset of it, so they need no
-    further exchange of the rows.
+    Later steps group, window or join on (keys, bucket) or a superset of it, so
+    they need no further exchange of the rows.
     """
-
-    def __init__(self, df: DataFrame, split: bool):
-        self.df = df
-        self.split = split
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """Keys with more than `hot_rows` rows, or None when there is none.
-
-    Their number is at most (rows / hot_rows). One job counts the keys (a
-    partial aggregation) and fetches at most `_MAX_BROADCAST_HOT_KEYS + 1` hot
-    keys: a list within that bound is broadcast, a longer one stays a
-    DataFrame and is joined with a shuffle.
-    """
-    hot = df.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(*keys)
-    found = hot.limit(_MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not found:
-        return None
-    if len(found) > _MAX_BROADCAST_HOT_KEYS:
-        return hot
-    return F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
-
-
-DETECT = "detect"
-
-
-def with_bucket(df: DataFrame, keys: Sequence[str], ts: str, split: ScanSplit = DEFAULT_SPLIT,
-                hot: DataFrame | None | str = DETECT) -> Bucketed:
-    """Bucket the rows of hot keys by time; other keys get bucket 0.
-
-    `hot` is found from `df` by default. A caller that scans the same rows
-    several times can find it once and pass it in: a DataFrame of hot values of
-    some of the keys (every row matching it is split), or None for no hot key.
-    """
-    keys = list(keys)
-    bucket_ms = split.bucket_ms
-    if isinstance(hot, str):
-        hot = hot_keys(df, keys, split.hot_rows)
-    if hot is None:
-        return Bucketed(df.withColumn(BUCKET, F.lit(0).cast("bigint")).repartition(*keys), False)
-    marked = df.join(hot.withColumn(_HOT, F.lit(True)), hot.columns, "left")
-    bucket = F.when(F.col(_HOT), F.floor(F.col(ts) / F.lit(bucket_ms))).otherwise(F.lit(0).cast("bigint"))
-    return Bucketed(marked.withColumn(BUCKET, bucket).drop(_HOT).repartition(*keys, BUCKET), True)
+    return df.withColumn(BUCKET, F.floor(F.col(ts) / F.lit(bucket_ms))).repartition(*keys, BUCKET)
 
 
 def _earlier_buckets(keys: Sequence[str]) -> Window:
@@ -100,7 +37,7 @@ def _earlier_buckets(keys: Sequence[str]) -> Window:
 
 
 def gap_sessions(
-    rows: Bucketed, keys: Sequence[str], ts: str, order: Sequence[str], timeout_ms: int | Column
+    df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], timeout_ms: int | Column
 ) -> DataFrame:
     """Add `gap_ms` (time since the key's previous row in (ts, *order) order,
     NULL for its first row), `new_session` (1 when the gap exceeds the timeout)
@@ -113,18 +50,10 @@ def gap_sessions(
     bucket) and the number of sessions opened before it.
     """
     keys = list(keys)
-    df = rows.df
     timeout = timeout_ms if isinstance(timeout_ms, Column) else F.lit(timeout_ms)
     inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_gap = F.col(ts) - F.lag(ts).over(inside)
-    if not rows.split:
-        flag = F.when(local_gap > timeout, F.lit(1)).otherwise(F.lit(0))
-        return (
-            df.withColumn("gap_ms", local_gap)
-            .withColumn("new_session", flag)
-            .withColumn("session_idx", F.sum("new_session").over(running))
-        )
     local = df.withColumn("_local_gap", local_gap).withColumn(
         "_local_flag", F.when(F.col("_local_gap") > timeout, F.lit(1)).otherwise(F.lit(0))
     ).withColumn("_local_opened", F.sum("_local_flag").over(running))
@@ -151,17 +80,15 @@ def gap_sessions(
     )
 
 
-def running_sum(rows: Bucketed, keys: Sequence[str], ts: str, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
+def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
     """Add `out`: the inclusive running sum of `value` per key in (ts, *order) order.
 
-    `rows` must be bucketed by these keys or a subset of them.
+    `df` must be bucketed by these keys or a subset of them.
     """
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
     inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if not rows.split:
-        return rows.df.withColumn(out, F.sum(value).over(inside))
-    local = rows.df.withColumn("_scan_value", value).withColumn("_local_sum", F.sum("_scan_value").over(inside))
+    local = df.withColumn("_scan_value", value).withColumn("_local_sum", F.sum("_scan_value").over(inside))
     totals = local.groupBy(*keys, BUCKET).agg(F.sum("_scan_value").alias("_bucket_total"))
     offsets = totals.select(
         *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(_earlier_buckets(keys)), F.lit(0)).alias("_bucket_offset")

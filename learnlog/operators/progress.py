@@ -68,24 +68,28 @@ def global_progress_from(actors: DataFrame, levels: DataFrame, catalog: DataFram
 
     `levels` holds (actor_id, level_id, best_positive). The sum runs over
     catalog levels only and is divided by the number of catalog entries,
-    duplicates included; an empty catalog gives NULL. The sum is taken in
-    decimal so that it does not depend on row order.
+    duplicates included; an empty catalog gives NULL. The sum is taken in level
+    order, so that it does not depend on row order; an actor's list of levels is
+    no longer than the catalog.
     """
     best = levels.where(F.col("best_positive").isNotNull()).select(
         "actor_id", "level_id", F.col("best_positive").alias("best_progress")
     )
     on_catalog = catalog_progress(best, catalog)
-    sums = on_catalog.groupBy("actor_id").agg(F.sum(F.col("best_progress").cast("decimal(38,17)")).alias("_sum"))
+    by_level = F.array_sort(F.collect_list(F.struct("level_id", "best_progress")))
+    sums = on_catalog.groupBy("actor_id").agg(by_level.alias("_levels")).select(
+        "actor_id", F.aggregate("_levels", F.lit(0.0), lambda total, level: total + level["best_progress"]).alias("_sum")
+    )
     entries = catalog_size(catalog).select("entries").scalar()
-    total = F.coalesce(F.col("_sum").cast("double"), F.lit(0.0))
+    total = F.coalesce("_sum", F.lit(0.0))
     return actors.join(sums, "actor_id", "left").select(
         "actor_id", F.try_divide(total, entries.cast("double")).alias("global_progress")
     )
 
 
 def global_progress(answers: DataFrame, catalog: DataFrame) -> DataFrame:
-    actors = answers.select("actor_id").distinct()
-    return global_progress_from(actors, level_summary(answers), catalog)
+    levels = level_summary(answers)
+    return global_progress_from(levels.select("actor_id").distinct(), levels, catalog)
 
 
 def level_completion_funnel(answers: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SESSION_TIMEOUT_MS
+from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SCAN_BUCKET_MS, SESSION_TIMEOUT_MS
 from learnlog.functions import actors, days
-from learnlog.operators import cohorts, mastery, ordered, progress, sessions
-from learnlog.operators.ordered import DEFAULT_SPLIT, ScanSplit
+from learnlog.operators import cohorts, mastery, progress, sessions
 from learnlog.runtime import materialize
 from learnlog.schema import REPORT_FLAT_COLUMNS
 
@@ -45,13 +44,11 @@ class ActorMetrics:
         self.catalog = catalog
 
     @classmethod
-    def of_answers(cls, answers: DataFrame, catalog: DataFrame, timeout_ms: int, split: ScanSplit) -> "ActorMetrics":
-        # Hot actors are found once; both ordered scans split their rows by time.
-        hot = ordered.hot_keys(answers, ["actor_id"], split.hot_rows)
+    def of_answers(cls, answers: DataFrame, catalog: DataFrame, timeout_ms: int, bucket_ms: int) -> "ActorMetrics":
         return cls(
             progress.level_summary(answers),
-            mastery.rule_mastery(answers, split, hot),
-            sessions.session_summary(answers, timeout_ms, split, hot),
+            mastery.rule_mastery(answers, bucket_ms),
+            sessions.session_summary(answers, timeout_ms, bucket_ms),
             catalog,
         )
 
@@ -104,7 +101,7 @@ def cohort_metrics(
     zone: str = DEFAULT_ZONE,
     tenant: str | None = DEFAULT_TENANT,
     timeout_ms: int = SESSION_TIMEOUT_MS,
-    split: ScanSplit = DEFAULT_SPLIT,
+    bucket_ms: int = SCAN_BUCKET_MS,
     reuse: bool = True,
 ) -> ActorMetrics:
     """Report building blocks over the whole history of the day's cohort.
@@ -115,7 +112,7 @@ def cohort_metrics(
     history = cohorts.cohort_history(answers, day, zone, tenant)
     if reuse:
         history = materialize(history, "cohort_history")
-    return ActorMetrics.of_answers(history, catalog, timeout_ms, split)
+    return ActorMetrics.of_answers(history, catalog, timeout_ms, bucket_ms)
 
 
 def daily_learner_report(answers: DataFrame, catalog: DataFrame, day: datetime.date, **kw) -> DataFrame:
@@ -156,10 +153,10 @@ def level_state(answers: DataFrame) -> DataFrame:
 
 def training_duration(answers: DataFrame, day: datetime.date, zone: str = DEFAULT_ZONE,
                       tenant: str | None = DEFAULT_TENANT, timeout_ms: int = SESSION_TIMEOUT_MS,
-                      split: ScanSplit = DEFAULT_SPLIT) -> DataFrame:
+                      bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Training time over the whole history of every actor active on the day."""
     history = cohorts.cohort_history(answers, day, zone, tenant)
-    return sessions.session_summary(history, timeout_ms, split).select("actor_id", "training_ms")
+    return sessions.session_summary(history, timeout_ms, bucket_ms).select("actor_id", "training_ms")
 
 
 def backfill_rows(
@@ -170,7 +167,7 @@ def backfill_rows(
     zone: str = DEFAULT_ZONE,
     tenant: str | None = DEFAULT_TENANT,
     timeout_ms: int = SESSION_TIMEOUT_MS,
-    split: ScanSplit = DEFAULT_SPLIT,
+    bucket_ms: int = SCAN_BUCKET_MS,
     reuse: bool = True,
 ) -> DataFrame:
     """Flat report rows for every day in [first_day, last_day] and every actor of that day's cohort.
@@ -180,12 +177,12 @@ def backfill_rows(
     recompute the report once per day.
     """
     pairs = cohort_pairs(answers, first_day, last_day, zone, tenant)
-    # Figures depend only on an actor's own answers, so the tenant's answers are
-    # enough; the join with the cohort pairs below keeps the actors in range.
-    history = answers.where(actors.has_tenant(F.col("actor_id"), tenant))
+    # Figures depend only on an actor's own answers, so the histories of the actors in range are enough.
+    in_range = pairs.select("actor_id").distinct()
+    history = answers.where(actors.has_tenant(F.col("actor_id"), tenant)).join(in_range, "actor_id", "left_semi")
     if reuse:
         history = materialize(history, "backfill_history")
-    figures = ActorMetrics.of_answers(history, catalog, timeout_ms, split).flat()
+    figures = ActorMetrics.of_answers(history, catalog, timeout_ms, bucket_ms).flat()
     return pairs.join(figures, "actor_id").select("report_day", *REPORT_FLAT_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from learnlog import defaults as D
 from learnlog.operators import accounts as acc
-from learnlog.operators import cohorts, ingest, mastery, progress, report, sessions
+from learnlog.operators import cohorts, mastery, progress, report, sessions
 from learnlog.plans import inputs
 from learnlog.sources import catalog as cat
 
@@ -19,10 +19,6 @@ def parse_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_interactions(inputs.answer_log(spark, tables_dir))
 
 
-def validate_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.validate_interactions(inputs.answer_log(spark, tables_dir))
-
-
 def load_level_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.catalog(spark, tables_dir)
 
@@ -100,6 +96,10 @@ def session_summary_by_timeout(spark: SparkSession, tables_dir: str) -> DataFram
     return sessions.session_summary_by_timeout(inputs.answers(spark, tables_dir), [300_000, 21_600_000])
 
 
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_length_histogram(inputs.answers(spark, tables_dir, reuse=False), [60_000, 300_000, 1_800_000])
+
+
 def progress_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.progress_events(inputs.answers(spark, tables_dir, reuse=False))
 

@@ -1,17 +1,40 @@
 """Streaming jobs over a folder of tables: each streams the folder's answer_log
-to the end into a fresh output folder and returns the final table."""
+to its end and returns the final table.
+
+A job keeps its tables and its checkpoint in a folder of the warehouse that
+belongs to the log, so a later call goes on where the last one ended.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlog.plans import inputs
-from learnlog.runtime import scratch_path
+from learnlog.sinks.tables import hadoop_path, table_exists
+from learnlog.sources.tables import table_path
 from learnlog.streaming import common, jobs
 
+# Files that a log stored as one file is cut into, one for each batch.
+ARRIVALS = 2
+
 
 def _run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str, str]:
-    root = scratch_path(spark, name)
-    stream = common.answer_log_stream(spark, tables_dir, file_glob="answer_log.parquet")
-    return stream, f"{root}/out", f"{root}/checkpoint"
+    """The log as a stream, and the job's folders for its tables and its checkpoint.
+
+    A log that is a folder grows by files and is streamed as it is. A single file
+    is fixed: it is cut by arrival order into several files first, and another
+    version of it starts anew.
+    """
+    log = table_path(tables_dir, "answer_log")
+    fs, path = hadoop_path(spark, log)
+    status = fs.getFileStatus(path)
+    root = inputs.output_root(spark, tables_dir, name)
+    if status.isDirectory():
+        return common.answer_log_stream(spark, log, max_files_per_trigger=1000), f"{root}/out", f"{root}/checkpoint"
+    version = f"{status.getLen()}-{status.getModificationTime()}"
+    arrivals = f"{inputs.output_root(spark, tables_dir, 'arrivals')}/{version}"
+    if not table_exists(spark, f"{arrivals}/_SUCCESS"):
+        inputs.answer_log(spark, tables_dir).repartitionByRange(ARRIVALS, "id").write.mode("overwrite").parquet(arrivals)
+    stream = common.answer_log_stream(spark, arrivals, max_files_per_trigger=1)
+    return stream, f"{root}/{version}/out", f"{root}/{version}/checkpoint"
 
 
 def streaming_answer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

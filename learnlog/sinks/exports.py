@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlog.schema import REPORT_FLAT_COLUMNS
-from learnlog.sinks.tables import replace_partitions
+from learnlog.sinks.tables import replace_days, table_exists
 
 # The report's JSON field names.
 REPORT_JSON = T.StructType([
@@ -58,13 +58,16 @@ def report_as_json_fields(report: DataFrame) -> DataFrame:
 
 def write_report_json(report: DataFrame, path: str, day: datetime.date) -> str:
     """Write the report as JSON Lines under `path/report_day=YYYY-MM-DD`, replacing
-    that day's folder only. Null values are left out of the objects."""
+    that day's rows only. Null values are left out of the objects."""
     out = report_as_json_fields(report).withColumn("report_day", F.lit(day))
-    replace_partitions(out, path, ["report_day"], fmt="json", ignoreNullFields="true", encoding="UTF-8")
+    replace_days(out, path, "report_day", [day], fmt="json", ignoreNullFields="true", encoding="UTF-8")
     return f"{path.rstrip('/')}/report_day={day.isoformat()}"
 
 
 def read_report_json(spark: SparkSession, day_path: str) -> DataFrame:
+    """The rows of one day's folder; none when a day without rows never had one."""
+    if not table_exists(spark, day_path):
+        return spark.createDataFrame([], REPORT_JSON)
     return spark.read.schema(REPORT_JSON).json(day_path)
 
 
@@ -76,7 +79,7 @@ def write_report_csv(flat: DataFrame, path: str, export_date: datetime.date, mod
     """
     out = flat.select(*REPORT_FLAT_COLUMNS).withColumn("export_date", F.lit(export_date))
     if mode == "replace_partition":
-        replace_partitions(out, path, ["export_date"], fmt="csv", **CSV_OPTIONS)
+        replace_days(out, path, "export_date", [export_date], fmt="csv", **CSV_OPTIONS)
     elif mode in ("append", "error", "errorifexists", "ignore"):
         out.write.format("csv").mode(mode).options(**CSV_OPTIONS).partitionBy("export_date").save(path)
     else:

@@ -4,16 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from learnlog import schema
-from learnlog.defaults import DAY_MS
+from learnlog.functions.days import stored_day
 from learnlog.operators import ingest
 from learnlog.sinks.tables import replace_partitions
 
-# Number of hash parts of the actor id that the state tables are partitioned
-# by; a batch rewrites only the parts of the actors it touches.
-ACTOR_PARTS = 16
+_ANSWERS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.ANSWERS)
 
 
 def answer_log_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -31,45 +28,23 @@ def answer_log_stream(spark: SparkSession, source_dir: str, file_glob: str | Non
     return reader.parquet(source_dir)
 
 
-def actor_part(parts: int = ACTOR_PARTS):
-    return F.pmod(F.xxhash64("actor_id"), F.lit(parts)).cast("int")
-
-
-def answer_day(ts_ms):
-    """UTC date of an answer, the partition of the answer store."""
-    return F.date_from_unix_date(F.floor(F.col(ts_ms) / F.lit(DAY_MS)).cast("int"))
-
-
 def store_batch(answers: DataFrame, store_path: str, batch_id: int) -> None:
     """Write a batch's valid answers to the answer store, partitioned by
     (answer day, batch id). Rewriting a batch replaces the same partitions.
 
     Most answers of a batch are recent, so a job that needs the stored answers
     around a batch's answers reads only the days the batch touches."""
-    out = answers.withColumn("answer_day", answer_day("ts_ms")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    out = answers.withColumn("answer_day", stored_day(F.col("ts_ms"))).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     replace_partitions(out, store_path, ["answer_day", "batch_id"])
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    s = T.StructType([*schema.ANSWERS.fields, T.StructField("answer_day", T.DateType()),
-                      T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(s).option("basePath", store_path).parquet(store_path)
-
-
-def touched_parts(df: DataFrame, parts: int = ACTOR_PARTS) -> list[int]:
-    """The actor parts a batch touches: at most `parts` small integers."""
-    return [r[0] for r in df.select(actor_part(parts)).distinct().collect()]
-
-
-def touched_days(df: DataFrame) -> list:
-    """The answer days a batch touches: at most one per day of the log's span."""
-    return [r[0] for r in df.select(answer_day("ts_ms")).distinct().collect()]
-
+def stored_around(valid: DataFrame, store_path: str) -> DataFrame:
+    """The stored answers, of any batch, of the days that a stored batch touches.
 
-def history_of(spark: SparkSession, store_path: str, keys: DataFrame, key_cols: list[str]) -> DataFrame:
-    """All stored answers whose `key_cols` appear in `keys` (a semi-join)."""
-    store = read_store(spark, store_path)
-    return store.join(keys.select(*key_cols).distinct(), key_cols, "left_semi").select(*schema.ANSWER_COLUMNS)
+    The days are at most one per day of the log's span; only their folders are listed."""
+    days = [r[0] for r in valid.select(stored_day(F.col("ts_ms"))).distinct().collect()]
+    reader = valid.sparkSession.read.schema(f"{_ANSWERS}, answer_day date, batch_id bigint").option("basePath", store_path)
+    return reader.parquet(*[f"{store_path}/answer_day={day.isoformat()}" for day in days]).select(*schema.ANSWER_COLUMNS)
 
 
 def parsed_batch(batch: DataFrame) -> DataFrame:

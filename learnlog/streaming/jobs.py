@@ -12,7 +12,8 @@ from learnlog import schema
 from learnlog.functions import actors as actors_fn
 from learnlog.operators import cohorts, ingest, mastery, ordered, progress, report
 from learnlog.operators import sessions as sessions_ops
-from learnlog.sinks.tables import merge_replace, read_table, replace_partitions, table_exists
+from learnlog.sinks.state import read_state, write_state
+from learnlog.sinks.tables import read_table, replace_partitions
 from learnlog.streaming import common
 
 
@@ -53,8 +54,9 @@ def _store_valid(batch: DataFrame, batch_id: int, store: str) -> DataFrame | Non
 
 # ---- sessions -------------------------------------------------------------
 
-_LOCAL = "local_sessions"
-_SESSIONS = "sessions"
+_ACTOR_BUCKET = ["actor_id", "bucket"]
+_LOCAL_SESSIONS = "actor_id string, bucket bigint, start_ms bigint, end_ms bigint, answers bigint"
+_SESSIONS = "actor_id string, session_idx bigint, start_ms bigint, end_ms bigint, duration_ms bigint, answers bigint"
 
 
 def _local_sessions(events: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
@@ -87,8 +89,8 @@ def _stitch(local: DataFrame, timeout_ms: int) -> DataFrame:
              (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"), F.col("answers").cast("bigint").alias("answers"))
 
 
-def update_sessions(valid: DataFrame, out_dir: str, store: str, timeout_ms: int, bucket_ms: int) -> None:
-    """Merge a stored batch's answers into the local-session and session tables.
+def update_sessions(valid: DataFrame, batch_id: int, out_dir: str, store: str, timeout_ms: int, bucket_ms: int) -> None:
+    """Bring the local-session and session tables up to date with a stored batch.
 
     The local sessions of the (actor, bucket) pairs the batch touches are
     recounted from the stored answers of those pairs, reading only the days the
@@ -96,20 +98,13 @@ def update_sessions(valid: DataFrame, out_dir: str, store: str, timeout_ms: int,
     local sessions.
     """
     spark = valid.sparkSession
-    days, parts = common.touched_days(valid), common.touched_parts(valid)
-    pairs = valid.select("actor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
-    stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
-    events = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
-        pairs, ["actor_id", "bucket"], "left_semi"
-    ).drop("bucket")
-    local = _local_sessions(events, timeout_ms, bucket_ms).withColumn("actor_part", common.actor_part())
-    merge_replace(local, f"{out_dir}/{_LOCAL}", ["actor_id", "bucket"], ["actor_part"])
-    local_all = spark.read.parquet(f"{out_dir}/{_LOCAL}").where(F.col("actor_part").isin(parts))
-    actors = valid.select("actor_id").distinct()
-    sessions = _stitch(local_all.join(actors, "actor_id", "left_semi"), timeout_ms).withColumn(
-        "actor_part", common.actor_part()
-    )
-    merge_replace(sessions, f"{out_dir}/{_SESSIONS}", ["actor_id"], ["actor_part"])
+    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")
+    pairs = valid.select("actor_id", bucket).distinct()
+    events = common.stored_around(valid, store).select("*", bucket).join(pairs, _ACTOR_BUCKET, "left_semi").drop("bucket")
+    write_state(_local_sessions(events, timeout_ms, bucket_ms), f"{out_dir}/local_sessions", _LOCAL_SESSIONS, _ACTOR_BUCKET, batch_id)
+    local = read_state(spark, f"{out_dir}/local_sessions", _LOCAL_SESSIONS, _ACTOR_BUCKET, batch_id + 1,
+                       valid.select("actor_id").distinct())
+    write_state(_stitch(local, timeout_ms), f"{out_dir}/sessions", _SESSIONS, ["actor_id"], batch_id)
 
 
 def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms: int = D.SESSION_TIMEOUT_MS,
@@ -127,7 +122,7 @@ def start_sessions(stream: DataFrame, out_dir: str, checkpoint: str, timeout_ms:
         if valid is None:
             return
         try:
-            update_sessions(valid, out_dir, store, timeout_ms, bucket_ms)
+            update_sessions(valid, batch_id, out_dir, store, timeout_ms, bucket_ms)
         finally:
             valid.unpersist()
 
@@ -140,18 +135,18 @@ def _check_bucket(bucket_ms: int) -> None:
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{_SESSIONS}").select(
-        "actor_id", "session_idx", "start_ms", "end_ms", "duration_ms", "answers"
-    )
+    return read_state(spark, f"{out_dir}/sessions", _SESSIONS, ["actor_id"])
 
 
 # ---- mastery --------------------------------------------------------------
 
 _RULE = ["actor_id", "level_id", "rule_id"]
+_LOCAL_RUNS = "actor_id string, level_id string, rule_id string, bucket bigint, k_local bigint, rights bigint, wrongs bigint"
+_MASTERY = "actor_id string, level_id string, rule_id string, final_box int, errors int, learned boolean"
 
 
-def update_mastery(valid: DataFrame, out_dir: str, store: str, bucket_ms: int) -> None:
-    """Merge a stored batch's answers into the bucket run counts and the mastery table.
+def update_mastery(valid: DataFrame, batch_id: int, out_dir: str, store: str, bucket_ms: int) -> None:
+    """Bring the bucket run counts and the mastery table up to date with a stored batch.
 
     The buckets the batch touches are recounted from the stored answers of the
     days it touches; then the touched histories' verdicts are rebuilt from
@@ -160,21 +155,13 @@ def update_mastery(valid: DataFrame, out_dir: str, store: str, bucket_ms: int) -
     which the rebuild takes into account.
     """
     spark = valid.sparkSession
-    days, parts = common.touched_days(valid), common.touched_parts(valid)
-    pairs = valid.select(*_RULE, F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")).distinct()
-    stored = common.read_store(spark, store).where(F.col("answer_day").isin(days))
-    touched = stored.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))).join(
-        pairs, [*_RULE, "bucket"], "left_semi"
-    )
-    local = mastery.local_runs(touched, bucket_ms).withColumn("actor_part", common.actor_part())
-    merge_replace(local, f"{out_dir}/local_runs", [*_RULE, "bucket"], ["actor_part"])
-    runs = (
-        spark.read.parquet(f"{out_dir}/local_runs")
-        .where(F.col("actor_part").isin(parts))
-        .join(valid.select(*_RULE).distinct(), _RULE, "left_semi")
-    )
-    state = mastery.mastery_from_runs(mastery.runs_from_local(runs)).withColumn("actor_part", common.actor_part())
-    merge_replace(state, f"{out_dir}/mastery", _RULE, ["actor_part"])
+    keys = [*_RULE, "bucket"]
+    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket")
+    touched = common.stored_around(valid, store).select("*", bucket).join(valid.select(*_RULE, bucket).distinct(), keys, "left_semi")
+    write_state(mastery.local_runs(touched, bucket_ms), f"{out_dir}/local_runs", _LOCAL_RUNS, keys, batch_id)
+    runs = read_state(spark, f"{out_dir}/local_runs", _LOCAL_RUNS, keys, batch_id + 1, valid.select(*_RULE).distinct())
+    verdicts = mastery.mastery_from_runs(mastery.runs_from_local(runs))
+    write_state(verdicts, f"{out_dir}/mastery", _MASTERY, _RULE, batch_id)
 
 
 def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket_ms: int = D.SCAN_BUCKET_MS) -> None:
@@ -188,7 +175,7 @@ def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket
         if valid is None:
             return
         try:
-            update_mastery(valid, out_dir, store, bucket_ms)
+            update_mastery(valid, batch_id, out_dir, store, bucket_ms)
         finally:
             valid.unpersist()
 
@@ -196,42 +183,30 @@ def start_mastery_state(stream: DataFrame, out_dir: str, checkpoint: str, bucket
 
 
 def read_mastery(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/mastery").select(
-        "actor_id", "level_id", "rule_id", "final_box", "errors", "learned"
-    )
+    return read_state(spark, f"{out_dir}/mastery", _MASTERY, _RULE)
 
 
 # ---- level progress -------------------------------------------------------
 
-def merge_level_progress(answers: DataFrame, table_path: str) -> None:
-    """Merge new answers into the level table by (actor, level).
+_LEVEL = ["actor_id", "level_id"]
+_LEVELS = "actor_id string, level_id string, progress double, completed_ms bigint, first_ms bigint, best_positive double"
+
+
+def merge_level_progress(answers: DataFrame, batch_id: int, table_path: str) -> None:
+    """Merge a batch's answers into the level table by (actor, level).
 
     progress keeps the greatest value (NULL counts as 0.0), completed_ms the
     least time at exactly 1.0, first_ms the least time and best_positive the
     greatest progress above 0. Greatest and least are idempotent, so merging
     the same answers twice changes nothing.
     """
-    spark = answers.sparkSession
-    new = progress.level_summary(answers).withColumn("actor_part", common.actor_part())
-    old = read_table(spark, table_path, new.schema)
-    if old is not None:
-        parts = [r[0] for r in new.select("actor_part").distinct().collect()]
-        old = old.where(F.col("actor_part").isin(parts)).select(
-            "actor_id", "level_id", *[F.col(c).alias(f"_old_{c}") for c in _LEVEL_FIGURES]
-        )
-        merged = new.join(old, ["actor_id", "level_id"], "left")
-        new = merged.select(
-            "actor_id", "level_id",
-            F.greatest("progress", "_old_progress").alias("progress"),
-            F.least("completed_ms", "_old_completed_ms").alias("completed_ms"),
-            F.least("first_ms", "_old_first_ms").alias("first_ms"),
-            F.greatest("best_positive", "_old_best_positive").alias("best_positive"),
-            "actor_part",
-        )
-    merge_replace(new, table_path, ["actor_id", "level_id"], ["actor_part"])
-
-
-_LEVEL_FIGURES = ["progress", "completed_ms", "first_ms", "best_positive"]
+    new = progress.level_summary(answers)
+    old = read_state(answers.sparkSession, table_path, _LEVELS, _LEVEL, batch_id, new.select(*_LEVEL))
+    merged = new.unionByName(old).groupBy(*_LEVEL).agg(
+        F.max("progress").alias("progress"), F.min("completed_ms").alias("completed_ms"),
+        F.min("first_ms").alias("first_ms"), F.max("best_positive").alias("best_positive"),
+    )
+    write_state(merged, table_path, _LEVELS, _LEVEL, batch_id)
 
 
 def start_level_progress(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -240,7 +215,7 @@ def start_level_progress(stream: DataFrame, out_dir: str, checkpoint: str) -> No
         try:
             valid = ingest.valid_answers(rows)
             if not valid.isEmpty():
-                merge_level_progress(valid, f"{out_dir}/level_progress")
+                merge_level_progress(valid, batch_id, f"{out_dir}/level_progress")
         finally:
             rows.unpersist()
 
@@ -248,11 +223,16 @@ def start_level_progress(stream: DataFrame, out_dir: str, checkpoint: str) -> No
 
 
 def read_level_progress(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/level_progress").select("actor_id", "level_id", "progress", "completed_ms")
+    levels = read_state(spark, f"{out_dir}/level_progress", _LEVELS, _LEVEL)
+    return levels.select("actor_id", "level_id", "progress", "completed_ms")
 
 
 # ---- daily active actors --------------------------------------------------
 
+_DAY_TENANT = ["day", "tenant"]
+_ACTIVE = "day date, tenant string, active_actors bigint"
+
+
 def start_daily_active(stream: DataFrame, out_dir: str, checkpoint: str, zone: str = D.DEFAULT_ZONE,
                        tenants=D.TENANTS) -> None:
     """Distinct active actors per (day, tenant), kept by Structured Streaming.
@@ -270,17 +250,23 @@ def start_daily_active(stream: DataFrame, out_dir: str, checkpoint: str, zone: s
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_replace(batch, f"{out_dir}/daily_active", ["day", "tenant"], ["day"])
+        write_state(batch, f"{out_dir}/daily_active", _ACTIVE, _DAY_TENANT, batch_id)
 
     common.run_available(counts, handle, checkpoint, output_mode="update")
 
 
 def read_daily_active(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/daily_active").select("day", "tenant", "active_actors")
+    return read_state(spark, f"{out_dir}/daily_active", _ACTIVE, _DAY_TENANT)
 
 
 # ---- incremental report ---------------------------------------------------
 
+_PAIR = ["actor_id", "report_day"]
+_PAIRS = "actor_id string, report_day date"
+_REPORT = ("report_day date, actor_id string, training_ms bigint, last_use_s bigint, global_progress double, "
+           "known_rules bigint, total_rules bigint")
+
+
 def start_report_upsert(stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
                         first_day: datetime.date = D.BACKFILL_FIRST_DAY, last_day: datetime.date = D.BACKFILL_LAST_DAY,
                         zone: str = D.DEFAULT_ZONE, tenant: str | None = D.DEFAULT_TENANT,
@@ -299,40 +285,31 @@ def start_report_upsert(stream: DataFrame, catalog: DataFrame, out_dir: str, che
     spark = stream.sparkSession
     store = f"{out_dir}/store"
 
-    def part_of(name: str, actors_df: DataFrame, parts: list[int]) -> DataFrame:
-        return (
-            spark.read.parquet(f"{out_dir}/{name}")
-            .where(F.col("actor_part").isin(parts))
-            .join(actors_df, "actor_id", "left_semi")
-            .drop("actor_part")
-        )
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _store_valid(batch, batch_id, store)
         if valid is None:
             return
         try:
-            update_sessions(valid, out_dir, store, timeout_ms, bucket_ms)
-            update_mastery(valid, out_dir, store, bucket_ms)
-            merge_level_progress(valid, f"{out_dir}/levels")
-            pairs = report.cohort_pairs(valid, first_day, last_day, zone, tenant).withColumn(
-                "actor_part", common.actor_part()
-            )
-            if not pairs.isEmpty():
-                merge_replace(pairs, f"{out_dir}/pairs", ["actor_id", "report_day"], ["actor_part"])
-            tenant_actors = valid.where(actors_fn.has_tenant(F.col("actor_id"), tenant)).select("actor_id").distinct()
-            parts = common.touched_parts(valid)
-            if not table_exists(spark, f"{out_dir}/pairs"):
-                return
+            update_sessions(valid, batch_id, out_dir, store, timeout_ms, bucket_ms)
+            update_mastery(valid, batch_id, out_dir, store, bucket_ms)
+            merge_level_progress(valid, batch_id, f"{out_dir}/levels")
+            pairs = report.cohort_pairs(valid, first_day, last_day, zone, tenant)
+            write_state(pairs, f"{out_dir}/pairs", _PAIRS, _PAIR, batch_id)
+            touched = valid.where(actors_fn.has_tenant(F.col("actor_id"), tenant)).select("actor_id").distinct()
+
+            def state(name: str, columns: str, keys: list[str]) -> DataFrame:
+                return read_state(spark, f"{out_dir}/{name}", columns, keys, batch_id + 1, touched)
+
+            levels = state("levels", _LEVELS, _LEVEL).persist()
             metrics = report.ActorMetrics(
-                part_of("levels", tenant_actors, parts),
-                part_of("mastery", tenant_actors, parts),
-                sessions_ops.summarize_sessions(part_of(_SESSIONS, tenant_actors, parts)),
+                levels,
+                state("mastery", _MASTERY, _RULE),
+                sessions_ops.summarize_sessions(state("sessions", _SESSIONS, ["actor_id"])),
                 catalog,
             )
-            days_of_actor = part_of("pairs", tenant_actors, parts)
-            rows = days_of_actor.join(metrics.flat(), "actor_id").select("report_day", *schema.REPORT_FLAT_COLUMNS)
-            merge_replace(rows, f"{out_dir}/report", ["report_day", "actor_id"], ["report_day"])
+            rows = state("pairs", _PAIRS, _PAIR).join(metrics.flat(), "actor_id")
+            write_state(rows, f"{out_dir}/report", _REPORT, _PAIR, batch_id)
+            levels.unpersist()
         finally:
             valid.unpersist()
 
@@ -340,4 +317,4 @@ def start_report_upsert(stream: DataFrame, catalog: DataFrame, out_dir: str, che
 
 
 def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/report").select("report_day", *schema.REPORT_FLAT_COLUMNS)
+    return read_state(spark, f"{out_dir}/report", _REPORT, _PAIR)

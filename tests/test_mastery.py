@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.mastery import fold_answers
 from learnlog.operators import mastery
-from learnlog.operators.ordered import ScanSplit
+from learnlog.defaults import SCAN_BUCKET_MS
 from tests.fixtures import answers_df, automaton
 
 VECTORS = [
@@ -28,10 +28,10 @@ def _rows(cases):
     return rows
 
 
-@pytest.mark.parametrize("split", [ScanSplit(1, 0), ScanSplit()])
-def test_known_sequences(spark, split):
+@pytest.mark.parametrize("bucket_ms", [1, SCAN_BUCKET_MS])
+def test_known_sequences(spark, bucket_ms):
     df = answers_df(spark, _rows([(i, v[0]) for i, v in enumerate(VECTORS)]))
-    got = {r.actor_id: r for r in mastery.rule_mastery(df, split).collect()}
+    got = {r.actor_id: r for r in mastery.rule_mastery(df, bucket_ms).collect()}
     for i, (answers, learned, box, errors) in enumerate(VECTORS):
         r = got[f"actor{i}"]
         assert (r.learned, r.final_box, r.errors) == (learned, box, errors), answers
@@ -62,7 +62,7 @@ def test_run_form_equals_fold(spark, hs):
         for j, ok in enumerate(h):
             seq += 1
             rows.append((seq, f"a{i}", "L", "R", ok, None, 5_000 * j))
-    got = {r.actor_id: r for r in mastery.rule_mastery(answers_df(spark, rows), ScanSplit(7_000, 0)).collect()}
+    got = {r.actor_id: r for r in mastery.rule_mastery(answers_df(spark, rows), 7_000).collect()}
     for i, h in enumerate(hs):
         box, errors = automaton(h)
         r = got[f"a{i}"]

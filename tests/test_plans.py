@@ -3,8 +3,7 @@ whole key, and day filters pushed into the scan of a stored answer table."""
 
 import os
 
-from learnlog.operators import cohorts, mastery, ordered, report, sessions
-from learnlog.operators.ordered import ScanSplit
+from learnlog.operators import cohorts, mastery, report, sessions
 from learnlog.plans import exports, inputs
 from tests.fixtures import DAY
 
@@ -22,10 +21,9 @@ def test_report_plan_has_no_python_and_no_cartesian(spark, data_dir):
         assert node not in plan
 
 
-def test_hot_keys_scan_in_buckets(spark, data_dir):
+def test_ordered_scans_run_in_buckets(spark, data_dir):
     answers = inputs.answers(spark, f"{data_dir}/sf0.001", reuse=False)
-    split = ScanSplit(3_600_000, 1)
-    for df in (sessions.sessionize(answers, 300_000, split), mastery.rule_mastery(answers, split)):
+    for df in (sessions.sessionize(answers), mastery.rule_mastery(answers)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         windows = [line for line in plan.splitlines() if "windowspecdefinition" in line and "ts_ms" in line]
         assert windows
@@ -33,14 +31,6 @@ def test_hot_keys_scan_in_buckets(spark, data_dir):
             assert "_scan_bucket" in line, line
 
 
-def test_hot_key_detection(spark, data_dir):
-    answers = inputs.answers(spark, f"{data_dir}/sf0.001", reuse=False)
-    hot = ordered.hot_keys(answers, ["actor_id"], 100)
-    assert hot is not None
-    assert "loadprobe.bot@qa-probe.example@lsf" in [r.actor_id for r in hot.collect()]
-    assert ordered.hot_keys(answers, ["actor_id"], 10**9) is None
-
-
 def test_day_filter_reaches_the_scan(spark, data_dir, scratch_dir):
     tables = f"{data_dir}/sf0.001"
     root = os.path.join(scratch_dir, "ingest")

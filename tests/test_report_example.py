@@ -3,7 +3,7 @@
 import pytest
 
 from learnlog.operators import cohorts, report, sessions
-from learnlog.operators.ordered import ScanSplit
+from learnlog.defaults import SCAN_BUCKET_MS
 from tests.compare import assert_same_rows
 from tests.fixtures import DAY, WORKED, answers_df, catalog_df
 
@@ -21,18 +21,18 @@ def test_cohort_excludes_midnight_and_other_tenants(spark):
     assert sorted(r.actor_id for r in everyone) == ["a@edu", "c@partner", "d@edu"]
 
 
-@pytest.mark.parametrize("split", [ScanSplit(), ScanSplit(1_000, 1)])
-def test_flat_report(spark, split):
-    got = _metrics(spark, split=split).flat().collect()
+@pytest.mark.parametrize("bucket_ms", [1_000, SCAN_BUCKET_MS])
+def test_flat_report(spark, bucket_ms):
+    got = _metrics(spark, bucket_ms=bucket_ms).flat().collect()
     assert_same_rows(got, [
         ("a@edu", 300000, 1705449600, 0.5, 1, 3),
         ("d@edu", 0, 1705363205, 0.0, 0, 1),
     ])
 
 
-@pytest.mark.parametrize("split", [ScanSplit(), ScanSplit(1_000, 1)])
-def test_level_rows(spark, split):
-    got = _metrics(spark, split=split).level_rows().collect()
+@pytest.mark.parametrize("bucket_ms", [1_000, SCAN_BUCKET_MS])
+def test_level_rows(spark, bucket_ms):
+    got = _metrics(spark, bucket_ms=bucket_ms).level_rows().collect()
     assert_same_rows(got, [
         ("a@edu", "1", "r1", 1.0, 1705363801001, True),
         ("a@edu", "2", "r2", 0.5, None, False),

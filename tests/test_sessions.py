@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from learnlog.operators import sessions
-from learnlog.operators.ordered import ScanSplit
+from learnlog.defaults import SCAN_BUCKET_MS
 from tests.compare import assert_same_rows
 from tests.fixtures import answers_df
 
@@ -45,11 +45,11 @@ def _random_rows(seed, n=300):
     return rows
 
 
-@pytest.mark.parametrize("split", [ScanSplit(1, 0), ScanSplit(600_000, 0), ScanSplit(3_600_000, 50), ScanSplit()])
+@pytest.mark.parametrize("bucket_ms", [1, 600_000, SCAN_BUCKET_MS])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_durations_match_brute_force(spark, seed, split):
+def test_durations_match_brute_force(spark, seed, bucket_ms):
     rows = _random_rows(seed)
-    got = sessions.session_durations(answers_df(spark, rows), TIMEOUT, split).collect()
+    got = sessions.session_durations(answers_df(spark, rows), TIMEOUT, bucket_ms).collect()
     assert_same_rows(got, brute_sessions(rows, TIMEOUT))
 
 
@@ -57,7 +57,7 @@ def test_durations_match_brute_force(spark, seed, split):
 @given(st.lists(st.integers(min_value=0, max_value=2_000_000), min_size=1, max_size=40))
 def test_gaps_law(spark, stamps):
     rows = [(i + 1, "a", "L", "R", True, None, ts) for i, ts in enumerate(stamps)]
-    got = sessions.sessionize(answers_df(spark, rows), TIMEOUT, ScanSplit(250_000, 0)).collect()
+    got = sessions.sessionize(answers_df(spark, rows), TIMEOUT, 250_000).collect()
     ordered = sorted(got, key=lambda r: (r.ts_ms, str(r.seq), r.seq))
     assert ordered[0].session_idx == 0
     for prev, cur in zip(ordered, ordered[1:]):
@@ -81,7 +81,7 @@ def test_partitioning_changes_nothing(spark):
     rows = _random_rows(4)
     df = answers_df(spark, rows)
     a = sessions.session_summary(df.repartition(1)).collect()
-    b = sessions.session_summary(df.repartition(7), TIMEOUT, ScanSplit(3_600_000, 0)).collect()
+    b = sessions.session_summary(df.repartition(7), TIMEOUT, 60_000).collect()
     assert_same_rows(a, b)
 
 
