@@ -1,14 +1,17 @@
 """Sessions against a plain-Python sessionization, with buckets small enough
 that sessions and ties cross bucket boundaries."""
 
+import datetime
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from learnlog.operators import sessions
-from learnlog.defaults import SCAN_BUCKET_MS
+from learnlog.plans import inputs
+from learnlog.defaults import SCAN_BUCKET_MS, TENANTS
 from tests.compare import assert_same_rows
 from tests.fixtures import answers_df
 
@@ -99,3 +102,15 @@ def test_bounds_equal_spark_session_window(spark, seed):
         .collect()
     )
     assert_same_rows(ours, windows)
+
+
+def test_length_histogram_counts_every_session(spark, data_dir):
+    answers = inputs.answers(spark, f"{data_dir}/sf0.001", reuse=False)
+    expected = Counter()
+    for r in sessions.session_durations(answers, TIMEOUT).collect():
+        day = (datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=r.start_ms)).date()
+        for tenant in TENANTS:
+            if r.actor_id.endswith(tenant):
+                expected[TIMEOUT, tenant, day, r.duration_ms // 60_000] += 1
+    got = sessions.session_length_histogram(answers, [TIMEOUT]).collect()
+    assert_same_rows(got, [(*key, n) for key, n in expected.items()])
