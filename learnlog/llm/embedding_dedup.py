@@ -1,14 +1,10 @@
-"""Near-duplicate embeddings found through a flat graph of neighbours.
+"""Near-duplicate embeddings: all pairs of vectors within range, none left out.
 
-Vectors are dealt to overlapping shards around centroids. Every shard builds a
-robust-pruned graph of its vectors; a vector's neighbour lists from all its
-shards are united. Each vector then searches its own shard: greedily from the
-medoid to its surroundings, and from there on through every neighbour within
-range. Links are decided on the cosine in double precision.
+Vectors are dealt to shards by their nearest centroid. A vector is also compared
+with every other shard that could hold a vector within range, so each pair within
+range meets in exactly one shard. Links are decided on the cosine in double precision.
 """
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +19,10 @@ COSINE = 0.98
 # Bound on the vectors that centroids are fitted on, and on the centroids of a label.
 SAMPLE = 20_000
 CENTROIDS = 256
-SHARD = 1_000
-OVERLAP = 3
-DEGREE, BEAM, ALPHA = 24, 12, 1.2
+# Vectors of a label for each centroid. Larger shards need fewer copies of a vector.
+SHARD = 8_000
+# Vectors that come to a shard's comparison at a time, and bound on the cosines held.
+BLOCK, COSINES = 2_048, 4_000_000
 
 
 def centroids(sample: np.ndarray, count: int, rounds: int = 6) -> np.ndarray:
@@ -40,74 +37,66 @@ def centroids(sample: np.ndarray, count: int, rounds: int = 6) -> np.ndarray:
     return centres
 
 
-def robust_prune(similar: np.ndarray, order: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA) -> list[int]:
-    """Neighbours from `order` (nearest first): each drops later ones that are nearer
-    to it, by the factor alpha, than to the vector itself. `similar` holds the cosines
-    of the vector (row 0) and the candidates (rows from 1)."""
-    distance = 1 - similar
-    alive, kept = np.ones(len(order), bool), []
-    while alive.any() and len(kept) < degree:
-        i = int(alive.argmax())
-        kept.append(int(order[i]))
-        alive &= alpha * distance[i + 1, 1:] > distance[0, 1:]
-        alive[i] = False
-    return kept
-
-
-def build(vectors: np.ndarray, pool: int = 48) -> list[list[int]]:
-    """The pruned neighbours of each row of unit vectors."""
-    lists = []
-    for start in range(0, len(vectors), 512):
-        similar = vectors[start: start + 512] @ vectors.T
-        similar[np.arange(len(similar)), np.arange(start, start + len(similar))] = -2
-        near = np.argpartition(-similar, min(pool, len(vectors) - 1), axis=1)[:, :pool]
-        for row, candidates in zip(range(start, start + len(similar)), near):
-            order = candidates[np.argsort(-similar[row - start, candidates], kind="stable")]
-            order = order[order != row]
-            own = vectors[[row, *order]]
-            lists.append(robust_prune(own @ own.T, order))
-    return lists
-
-
-def range_search(vectors: np.ndarray, lists: list[np.ndarray], medoid: int, row: int, cosine: float) -> np.ndarray:
-    """Rows within range of `row`: a greedy search leads from the medoid to its
-    surroundings, which then grow by all neighbours of rows in range."""
-    seen = np.zeros(len(vectors), bool)
-    target = vectors[row]
-    seen[medoid] = seen[row] = True
-    beam = [(-float(vectors[medoid] @ target), medoid)]
-    best, found = [-beam[0][0]], [medoid]
-    while beam:
-        away, at = heapq.heappop(beam)
-        if len(best) >= BEAM and -away < best[0]:
-            break
-        new = lists[at][~seen[lists[at]]]
-        seen[new] = True
-        found.extend(new.tolist())
-        for s, n in zip((vectors[new] @ target).tolist(), new.tolist()):
-            if len(best) < BEAM or s > best[0]:
-                heapq.heappush(beam, (-s, n))
-                (heapq.heappush if len(best) < BEAM else heapq.heappushpop)(best, s)
-    found = np.array([*found, row])
-    front = within = found[vectors[found] @ target >= cosine]
-    seen[:] = False
-    seen[within] = True
-    while len(front):
-        new = np.unique(np.concatenate([lists[i] for i in front]))
-        new = new[~seen[new]]
-        seen[new] = True
-        front = new[vectors[new] @ target >= cosine]
-        within = np.concatenate([within, front])
-    return within[within != row]
-
-
-def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+def shards_in_range(units: np.ndarray, centres: np.ndarray, cosine: float) -> list[list[int]]:
+    """The shard of each unit vector, that of its nearest centroid, and after it the
+    shards whose vectors it has to be compared with.
+
+    A vector of shard s lies on the side of centroid s of the plane halfway between s
+    and any other centroid. Vectors within range are at most `reach` apart, so only a
+    vector that is no further than this from the plane can have one behind it. Of two
+    shards that are to be compared, one sends its vectors to the other.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * cosine))
+    scores, every = units @ centres.T, np.arange(len(centres))
+    home = scores.argmax(axis=1)
+    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    near = scores.max(axis=1, keepdims=True) - scores <= reach * apart[home] + 1e-9
+    sends = (every > home[:, None]) == ((every + home[:, None]) % 2 == 0)
+    return [[int(h), *np.flatnonzero(n).tolist()] for h, n in zip(home, near & sends & (every != home[:, None]))]
+
+
+class Shard:
+    """The vectors of one shard met so far, with their links and groups."""
+
+    def __init__(self, width: int):
+        self.units, self.ids = np.zeros((0, width)), np.zeros(0, np.int64)
+        self.copies, self.links, self.root = (np.zeros(0, np.int64) for _ in range(3))
+
+    def compare(self, units: np.ndarray, ids: np.ndarray, copies: np.ndarray, own: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """Add the vectors that are the shard's `own`, and compare all given ones with
+        the shard's earlier vectors. Returns the links and one linked vector (or
+        itself) of those from other shards, which have to come last."""
+        before = len(self.ids)
+        self.units, self.ids = np.concatenate([self.units, units[own]]), np.concatenate([self.ids, ids[own]])
+        self.copies, self.links = np.concatenate([self.copies, copies[own]]), np.concatenate([self.links, copies[own] - 1])
+        self.root = np.concatenate([self.root, np.arange(before, len(self.ids))])
+        # A vector of the shard meets those before it, so that each pair counts once.
+        until = np.where(own, before + np.cumsum(own) - 1, len(self.ids))
+        links, linked = np.zeros(len(ids), np.int64), ids.copy()
+        step = max(1, COSINES // max(1, len(self.ids)))
+        for start in range(0, len(ids), step):
+            part = slice(start, start + step)
+            within = (units[part] @ self.units.T >= cosine) & (np.arange(len(self.ids)) < until[part, None])
+            for i in np.flatnonzero(within.any(axis=1)):
+                found, row = np.flatnonzero(within[i]), start + i
+                links[row] = self.copies[found].sum()
+                self.links[found] += copies[row]
+                linked[row] = self.ids[found[0]]
+                roots = self.root[np.append(found, until[row])] if own[row] else self.root[found]
+                if (roots != roots[0]).any():
+                    self.root[np.isin(self.root, roots)] = roots.min()
+        self.links[before:] += links[own]
+        return links[~own], linked[~own]
+
+
+def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_id", vector: str = "embedding", label: str = "label",
+                    shard: int = SHARD) -> DataFrame:
     """One row for each row of `vectors`: vec_id, n_links (other vectors linked
     directly), component_id (smallest key reachable, itself included) and kept.
 
     Vectors link within a label that is not null. Those that are null, empty or zero or
     hold null or non-finite components link with nothing. Equal vectors are searched
-    once and counted as often as they occur.
+    once and counted as often as they occur. `shard` is the size of shards aimed at.
     """
     values = F.col(vector).cast("array<double>")
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(label).cast("long").alias("label"), values.alias("v"))
@@ -120,7 +109,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
     sample: dict[int, list] = {}
     for r in bounded_sample(classes, "id", SAMPLE).select("label", "id", "v").collect():
         sample.setdefault(r.label, []).append(r.v)
-    centres = {l: centroids(_unit(np.array(v)), min(CENTROIDS, -(-sizes[l] // SHARD))) for l, v in sample.items()}
+    centres = {l: centroids(_unit(np.array(v)), min(CENTROIDS, -(-sizes[l] // shard))) for l, v in sample.items()}
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches):
@@ -129,45 +118,33 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_
             for l in np.unique(labels):
                 part = batch.filter(pa.array(labels == l))
                 units = _unit(np.array(part.column("v").to_pylist()))
-                near = np.argsort(-(units @ shared.value[l].T), axis=1)[:, :OVERLAP] if l in shared.value else np.zeros((len(units), 1), int)
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("label", "id", "copies", "v")] + [pa.array(near.tolist(), pa.list_(pa.int64()))],
+                near = shards_in_range(units, shared.value[l], cosine) if l in shared.value else [[0]] * len(units)
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("label", "id", "copies", "v")] + [pa.array(near, pa.list_(pa.int64()))],
                                                  ["label", "id", "copies", "v", "shards"])
 
     dealt = classes.select("label", "id", "copies", "v").mapInArrow(assign, "label long, id long, copies long, v array<double>, shards array<long>")
-    placed = materialize(dealt.select("label", "id", "copies", "v", F.posexplode("shards").alias("place", "shard")), "shards")
-    shards = materialize(pack(placed, ["label", "shard"], ["id", "copies", "place"], "v", most=1 << 40), "packed")
-
-    def neighbours(batches):
-        for r in _rows(batches):
-            ids = integers(r["id"])
-            yield pa.RecordBatch.from_pydict({"id": ids, "near": pa.array([ids[n].tolist() for n in build(_unit(matrix(r["v"], len(ids))))], pa.list_(pa.int64()))})
-
-    # A vector is in OVERLAP shards at most, so its united list stays short.
-    united = (shards.mapInArrow(neighbours, "id long, near array<long>").groupBy("id")
-              .agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    lists = placed.select("label", "shard", "id").join(united, "id").groupBy("label", "shard").agg(F.collect_list(F.struct("id", "near")).alias("lists"))
+    placed = dealt.select("label", "id", "copies", "v", F.posexplode("shards").alias("place", "shard")).withColumn("guest", F.when(F.col("place") > 0, 1).otherwise(0))
 
     def search(batches):
+        at, held = None, None
         for r in _rows(batches):
-            ids, copies, place = (integers(r[c]) for c in ("id", "copies", "place"))
+            if (r["label"], r["shard"]) != at:
+                if held:
+                    yield _found(held.ids, held.ids[held.root], held.links)
+                at, held = (r["label"], r["shard"]), None
+            guest, ids, copies = (integers(r[c]) for c in ("guest", "id", "copies"))
             units = _unit(matrix(r["v"], len(ids)))
-            at = {int(v): i for i, v in enumerate(ids)}
-            near = [np.zeros(0, int)] * len(ids)
-            for x in r["lists"]:
-                near[at[x["id"]]] = np.array([at[n] for n in x["near"] if n in at], int)
-            medoid = int((units @ units.mean(axis=0)).argmax())
-            root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-            for i in np.flatnonzero(place == 0):
-                found = range_search(units, near, medoid, i, cosine)
-                links[i] = copies[found].sum() + copies[i] - 1
-                own = np.unique(root[[i, *found]])
-                if len(own) > 1:
-                    root[np.isin(root, own)] = own[0]
-            yield pa.RecordBatch.from_pydict({"id": ids, "root": ids[root], "n": links, "first": place == 0})
-
-    searched = materialize(shards.join(lists, ["label", "shard"]).mapInArrow(search, "id long, root long, n long, first boolean"), "searched")
+            held = held or Shard(units.shape[1])
+            links, linked = held.compare(units, ids, copies, guest == 0, cosine)
+            yield _found(ids[guest == 1], linked, links)
+        if held:
+            yield _found(held.ids, held.ids[held.root], held.links)
+
+    # A shard's packed rows follow each other in one partition, its own vectors first.
+    packed = pack(placed, ["label", "shard"], ["guest", "id", "copies"], "v", most=BLOCK)
+    searched = materialize(packed.mapInArrow(search, "id long, root long, n long"), "searched")
     groups = components(searched.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    results = (searched.where("first").select("id", F.col("n").alias("n_links")).join(groups, searched["id"] == groups["node"], "left")
+    results = (searched.groupBy("id").agg(F.sum("n").alias("n_links")).join(groups, F.col("id") == groups["node"], "left")
                .select("id", "n_links", F.coalesce("component", "id").alias("component_id")))
     named = classes.select("label", "print", "v", "id").join(results, "id").drop("id")
     linked = full.join(named, ["label", "print", "v"]).select("vec_id", "n_links", "component_id")
@@ -180,5 +157,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _found(ids: np.ndarray, root: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"id": ids, "root": root, "n": links})
+
+
 def _rows(batches):
     return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))

@@ -38,6 +38,36 @@ def test_near_duplicates(spark, rows):
             assert (found[r[0]].n_links, found[r[0]].component_id, found[r[0]].kept) == (0, r[0], True)
 
 
+def groups_of(linked):
+    """The smallest row that each row is connected with."""
+    group = np.arange(len(linked))
+    while True:
+        least = np.array([group[[i, *np.flatnonzero(row)]].min() for i, row in enumerate(linked)])
+        least = least[least]
+        if (least == group).all():
+            return group
+        group = least
+
+
+@pytest.mark.parametrize("shard", [500, 8000])
+def test_all_links_of_a_group_larger_than_a_shard(spark, shard):
+    # Made-up vectors: near copies that mostly link, and random ones.
+    rng = np.random.default_rng(6)
+    made = np.concatenate([rng.normal(size=16) + rng.normal(scale=0.1, size=(5500, 16)), rng.normal(size=(500, 16))])
+    check_exact(spark, made, shard)
+
+
+def check_exact(spark, made, shard):
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    found = sorted(near_duplicates(frame.repartition(4), shard=shard).collect())
+    units = made / np.linalg.norm(made, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > len(made)
+    assert [r.n_links for r in found] == linked.sum(axis=1).tolist()
+    assert [r.component_id for r in found] == groups_of(linked).tolist()
+
+
 def test_top_k(spark, rows):
     frame = spark.createDataFrame(rows, KINDS).repartition(5)
     good = [r for r in rows if r[1] and None not in r[1] and np.isfinite(r[1]).all()]
