@@ -57,6 +57,14 @@ def test_all_links_of_a_group_larger_than_a_shard(spark, shard):
     check_exact(spark, made, shard)
 
 
+def test_links_between_dense_groups(spark):
+    # Made-up vectors: two tight groups whose members are all within range of each other.
+    rng = np.random.default_rng(7)
+    centre, aside = np.eye(16)[0], np.eye(16)[1] * 0.17
+    made = np.concatenate([c + rng.normal(scale=0.001, size=(300, 16)) for c in (centre, centre + aside)])
+    check_exact(spark, made, 8000)
+
+
 def check_exact(spark, made, shard):
     frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
     found = sorted(near_duplicates(frame.repartition(4), shard=shard).collect())
