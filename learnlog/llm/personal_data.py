@@ -3,10 +3,11 @@
 Generators propose every span that looks like one of the four kinds, also in forms
 that are unusual or meant to mislead a search: name (at) host, 10[.]0[.]0[.]1,
 4111.1111.1111.1111, 0049 30 1234567. Spans in the usual form that meet a kind's
-rule are always reported. Boosted trees judge the others by their format and
-surroundings. They learn from usual spans that meet or fail the rule, so an order
-number without a card's check digit stays, however much it looks like a card. A
-kind's threshold is the score that nearly all of its rule-abiding spans reach.
+rule are always reported. An unusual one has to meet the rule as well, and boosted
+trees judge it by its surroundings: 0049 30 1234567 is a phone number after "call", but
+not after "part no.". The trees learn where usual spans meet or fail the rule, from
+all documents; what a name says about a number is given to them beforehand. A kind's
+threshold is the score that nearly all of its rule-abiding spans reach.
 """
 
 import functools
@@ -40,13 +41,19 @@ MARKS = {"email": ["@"], "ip": ["."], "card": [""], "phone": ["+"]}
 UNUSUAL_MARKS = {"email": ["(at)", "[at]", "(AT)", "[AT]"], "ip": ["[.]", "(.)"], "card": [""], "phone": ["00"]}
 # Digits a span needs to be worth judging when it fails its rule.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 9}
-FEATURES = ("kind", "digits", "checks", "before_word", "after_word", "label_before")
+# What surrounds a span. None of it depends on the span's digits, which the rule judges.
+FEATURES = ("kind", "named", "before_word", "after_word", "label_before")
 GROUP = 256
+CONTEXT = 32
 
-# Bounds on the documents and the spans that the trees learn from.
-TRAINING_TEXTS = 50_000
-TRAINING_SPANS = 20_000
-CONTEXT = 12
+# Words right before a span that name it as personal data, or a number as something else.
+_NUMBER = r"(?:[\s.:#-]*(?:no|nr|num|number|nummer|num[eé]ro|n[uú]mero|n°|nº))?[\s.:=#-]*$"
+NAMED_PERSONAL = r"(?i)(?<!\p{L})(?:call|phone|tel|telephone|telefon|t[eé]l[eé]phone|tel[eé]fono|mobile|cell|handy|fax|card|karte|kreditkarte|carte|tarjeta|visa|mastercard|ip)" + _NUMBER
+NAMED_OTHERWISE = (r"(?i)(?<!\p{L})(?:part|order|item|article|product|model|serial|invoice|ticket|tracking|reference|ref|version|build|sku|isbn|ean"
+                   r"|teil|teile|bestell|bestellung|artikel|rechnung|rechnungs|serien|pi[eè]ce|commande|facture|pieza|pedido|art[ií]culo|factura)" + _NUMBER)
+# Weight of what names say, against all spans of a kind, and the number of spans from
+# which a kind has more than half of its full weight.
+PRIOR, FEW = 0.1, 100
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -89,45 +96,54 @@ def meets_rule(found: Column, kind: str) -> Column:
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
 
-def candidates(text: Column) -> Column:
-    """Spans of all kinds: start, rank and end for ordering, kind, usual (the form),
-    valid (usual and meeting the rule), features."""
+def candidates(text: Column, forms: tuple[bool, ...] = (True, False)) -> Column:
+    """Spans of all kinds in usual (True) and unusual forms: start, rank and end for
+    ordering, kind, digits (their number), checks (meeting the rule), valid (that in the
+    usual form), features."""
     def of(rank: int, kind: str, usual: bool) -> Column:
         def described(s: Column) -> Column:
             left = F.substring(text, F.greatest(s["start"] - CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT)))
             right = F.substring(text, s["end"] + 1, F.lit(2))
             checks = meets_rule(s["found"] if usual else F.regexp_replace(s["found"], r"[\[\]()]|^00", ""), kind)
-            features = [F.lit(rank), F.length(F.regexp_replace(s["found"], "[^0-9]", "")), checks,
-                        left.rlike(r"[\p{L}0-9._-]$"), right.rlike(r"^[.-]?[\p{L}0-9]"), left.rlike(r"[:=#]\s*$")]
-            return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), F.lit(usual).alias("usual"),
+            named = F.lit(0) if kind == "email" else F.when(left.rlike(NAMED_PERSONAL), 1).when(left.rlike(NAMED_OTHERWISE), -1).otherwise(0)
+            features = [F.lit(rank), named, left.rlike(r"[\p{L}0-9._-]$"), right.rlike(r"^[.-]?[\p{L}0-9]"), left.rlike(r"[:=#]\s*$")]
+            return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"),
+                            F.length(F.regexp_replace(s["found"], "[^0-9]", "")).alias("digits"), checks.alias("checks"),
                             (checks & F.lit(usual)).alias("valid"), F.array(*[f.cast("double") for f in features]).alias("features"))
         pattern, marks = (PATTERNS[kind], MARKS[kind]) if usual else (UNUSUAL[kind], UNUSUAL_MARKS[kind])
         seen = functools.reduce(operator.or_, [F.contains(text, F.lit(m)) for m in marks])
-        worth = lambda s: s["valid"] | (s["features"][1] >= LEAST_DIGITS[kind])
+        worth = lambda s: s["valid"] | (s["digits"] >= LEAST_DIGITS[kind])
         if kind != "email":
             seen = seen & text.rlike("[0-9]" if usual else "[0-9]{4}[^0-9A-Za-z]" if kind == "card" else pattern)
         return F.when(seen, F.filter(F.transform(spans_of(text, pattern), described), worth)).otherwise(F.array())
-    return F.concat(*[of(rank, kind, usual) for usual in (True, False) for rank, kind in enumerate(KINDS)])
+    return F.concat(*[of(rank, kind, usual) for usual in forms for rank, kind in enumerate(KINDS)])
 
 
 def fit(found: DataFrame) -> tuple[list, list[float]]:
-    """Boosted trees and a threshold for each kind, from rows of one candidate each.
+    """Boosted trees and a threshold for each kind, from rows of one usual candidate each.
 
-    The trees tell spans that meet their rule from those that fail it. No feature tells
-    usual forms from unusual ones, so these get the scores of the usual spans that they
-    resemble. A kind without any rule-abiding span selects nothing.
+    The trees tell the surroundings of spans that meet their rule from those of spans
+    that fail it. Spans with equal surroundings are counted, so all of them take part
+    however many there are, and every common kind weighs the same. A kind without any
+    rule-abiding span has the threshold that spans reach that are not named otherwise.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    rows = found.select(F.col("c.rank").alias("rank"), F.col("c.valid").cast("double").alias("label"), F.col("c.features").alias("f"))
-    kinds = {r["label"] for r in rows.select("label").distinct().collect()}
-    if len(kinds) < 2:
-        return [], [float("inf")] * len(KINDS)
-    model = GBTClassifier(featuresCol="v", labelCol="label", maxIter=8, maxDepth=3, seed=1).fit(rows.withColumn("v", array_to_vector("f")).select("v", "label"))
+    counted = materialize(found.groupBy(F.col("c.valid").cast("double").alias("label"), F.col("c.features").alias("f")).agg(F.count("*").alias("n")), "surroundings")
+    totals = {int(r["rank"]): r["n"] for r in counted.groupBy(F.col("f")[0].alias("rank")).agg(F.sum("n").alias("n")).collect()}
+    total = F.array(*[F.lit(float(FEW + totals.get(k, 0))) for k in range(len(KINDS))])
+    before = [F.struct(F.lit(float(named >= 0)).alias("label"), F.array(*[F.lit(float(x)) for x in (k, named, 0, 0, after_label)]).alias("f"), F.lit(PRIOR).alias("w"))
+              for k in range(len(KINDS)) for named in (-1, 0, 1) for after_label in (0, 1)]
+    rows = (counted.select("label", "f", (F.col("n") / total[F.col("f")[0].cast("int")]).alias("w"))
+            .union(found.sparkSession.range(1).select(F.inline(F.array(*before)))))
+    model = GBTClassifier(featuresCol="v", labelCol="label", weightCol="w", maxIter=8, maxDepth=5, seed=1).fit(rows.withColumn("v", array_to_vector("f")).select("v", "label", "w"))
     trees = [(w, _tree(t._java_obj.rootNode() if hasattr(t, "_java_obj") else t.rootNode())) for w, t in zip(model.treeWeights, model.trees)]
-    low = {r["rank"]: r["low"] for r in rows.where("label = 1").groupBy("rank").agg(F.percentile_approx(score(trees, F.col("f")), 0.02).alias("low")).collect()}
-    return trees, [low.get(rank, float("inf")) for rank in range(len(KINDS))]
+    lowest = lambda some: {r["rank"]: r["low"] for r in some.collect()}
+    rank, reached = F.col("f")[0].cast("int").alias("rank"), score(trees, F.col("f"))
+    fallback = lowest(found.sparkSession.range(1).select(F.inline(F.array(*before))).where("label = 1").groupBy(rank).agg(F.min(reached).alias("low")))
+    low = lowest(counted.where("label = 1").groupBy(rank).agg(F.percentile(reached, 0.02, F.col("n")).alias("low")))
+    return trees, [low.get(k, fallback[k]) for k in range(len(KINDS))]
 
 
 def _tree(node):
@@ -155,13 +171,11 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     with no spans.
     """
     held = docs.drop("base", "spans").withColumn("_found", candidates(F.coalesce(F.col(text), F.lit(""))))
-    share = min(1.0, TRAINING_TEXTS / max(1, docs.count()))
-    sample = docs.select(text).sample(share, seed=1).select(F.explode(candidates(F.coalesce(F.col(text), F.lit("")))).alias("c"))
-    trees, thresholds = fit(materialize(sample.where("c.usual").limit(TRAINING_SPANS), "spans"))
+    trees, thresholds = fit(docs.select(F.explode(candidates(F.coalesce(F.col(text), F.lit("")), (True,))).alias("c")))
     slim = lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
     base = F.filter("_found", lambda s: s["valid"])
     least = F.array(*[F.lit(t) for t in thresholds])
-    added = F.filter("_found", lambda s: ~s["valid"] & (score(trees, s["features"]) >= least[s["rank"]])
+    added = F.filter("_found", lambda s: ~s["valid"] & s["checks"] & (score(trees, s["features"]) >= least[s["rank"]])
                      & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return (held.withColumn("base", F.array_sort(F.transform(base, slim)))
             .withColumn("spans", F.array_sort(F.concat("base", F.transform(added, slim)))).drop("_found"))

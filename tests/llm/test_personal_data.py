@@ -54,6 +54,14 @@ def test_unusual_forms_are_added_and_order_numbers_stay(spark, corpus):
     assert not any(r.base for r in found.values())
 
 
+def test_surroundings_decide_on_equal_digits(spark, corpus):
+    # Made-up numbers.
+    pairs = [("call 0012-345678901 soon", "part no. 0012-345678901"), ("card 4539.1488.0343.6467", "order no: 4539.1488.0343.6467"), ("via 10[.]0[.]0[.]1", "version 10[.]0[.]0[.]1")]
+    docs = table(spark, [t for pair in pairs for t in pair]).union(corpus.selectExpr("doc_id + 1000", "text"))
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find(docs).where("doc_id < 1000").collect()}
+    assert found == {0: ["phone"], 1: [], 2: ["card"], 3: [], 4: ["ip"], 5: []}
+
+
 def test_redaction_and_odd_tables(spark):
     docs = table(spark, ["write to a@b.example now", None, "clean"], spans=["x", "y", "z"])
     texts = {r.doc_id: r.text for r in personal_data.redact(personal_data.find(docs)).collect()}
