@@ -62,6 +62,14 @@ def test_surroundings_decide_on_equal_digits(spark, corpus):
     assert found == {0: ["phone"], 1: [], 2: ["card"], 3: [], 4: ["ip"], 5: []}
 
 
+def test_rare_kinds_and_tables_without_failing_spans(spark):
+    # Made-up addresses and numbers: one kind fills the table, the others are unusual only.
+    texts = ["ask ann (at) host.example.org", "call 0049 30 901820 soon", "paid 4539.1488.0343.6467 once"]
+    docs = table(spark, texts).union(spark.range(1000, 31000).selectExpr("id", "concat('from 10.0.0.', id % 250, ' on')"))
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find(docs).where("doc_id < 1000").collect()}
+    assert found == {0: ["email"], 1: ["phone"], 2: ["card"]}
+
+
 def test_redaction_and_odd_tables(spark):
     docs = table(spark, ["write to a@b.example now", None, "clean"], spans=["x", "y", "z"])
     texts = {r.doc_id: r.text for r in personal_data.redact(personal_data.find(docs)).collect()}
