@@ -117,9 +117,10 @@ def path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The best language of each word: the highest sum of scores (words x languages)
     less `penalty` for every change between neighbours."""
     best = int(scores.sum(axis=0).argmax())
-    # No stretch of words gains more than one change costs: one language is best throughout.
+    # Two stretches share one change, more need more changes: if no stretch gains more than
+    # half of what a change costs, one language is best throughout.
     gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [best]], axis=0, dtype=float)])
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty:
+    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty / 2:
         return np.full(len(scores), best)
     current, cameby = scores[0].astype(float), np.empty(scores.shape, np.int16)
     stay = np.arange(scores.shape[1])
