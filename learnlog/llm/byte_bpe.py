@@ -56,12 +56,24 @@ def build_tokenizer(ranks: dict[bytes, int]):
     return tokenizer
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+def token_table(version: int, data: bytes) -> list[bytes]:
+    """The bytes of every id."""
+    if version not in _tables:
+        ranks = read_ranks(data)
+        table = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            table[rank] = token
+        _tables[version] = table
+    return _tables[version]
+
+
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", offsets: bool = False) -> DataFrame:
     """`docs` with the columns n_tokens and ids (little-endian unsigned 32-bit
     integers) of each whole text, replacing columns of these names.
 
     A null text counts as an empty one: no tokens and empty ids. Names of special
-    tokens inside a text are ordinary text.
+    tokens inside a text are ordinary text. With `offsets`, the column starts says at
+    which character of the text each token starts.
     """
     data = read_bytes(ranks_path)
     shared = docs.sparkSession.sparkContext.broadcast(data)
@@ -76,13 +88,14 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
         for batch in batches:
             for part, texts in slices(batch, text):
                 ids = [b"".join(found) for found in _encoders[version].encode([CHUNK.findall(t) for t in texts])]
+                more = [pa.array([_starts(x, token_table(version, shared.value)) for x in ids], pa.list_(pa.int32()))] if offsets else []
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    [*part.schema.names, "n_tokens", "ids"])
+                    [*part.columns, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), *more],
+                    [*part.schema.names, "n_tokens", "ids", *["starts"][:len(more)]])
 
-    kept = docs.drop("n_tokens", "ids")
+    kept = docs.drop("n_tokens", "ids", *["starts"][:offsets])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, f"{fields}, n_tokens long, ids binary")
+    return kept.mapInArrow(run, f"{fields}, n_tokens long, ids binary{', starts array<int>' if offsets else ''}")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -97,13 +110,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     version = hash(data)
 
     def run(batches):
-        if version not in _tables:
-            ranks = read_ranks(shared.value)
-            table = [b""] * (max(ranks.values()) + 1)
-            for token, rank in ranks.items():
-                table[rank] = token
-            _tables[version] = table
-        of = _tables[version].__getitem__
+        of = token_table(version, shared.value).__getitem__
         for batch in batches:
             ids = batch.column("ids").to_pylist()
             yield pa.RecordBatch.from_arrays(
@@ -117,13 +124,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def decoded_text(decoded="decoded"):
     """The decoded bytes as text."""
-    return F.decode(F.col(decoded), "UTF-8")
+    return F.make_valid_utf8(F.col(decoded).cast("string"))
 
 
 def token_starts(ids: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Where each token of a text starts, in characters. A token that continues a
     character split over several tokens starts at that character."""
-    names = {rank: token for token, rank in ranks.items()}
+    return _starts(ids, {rank: token for token, rank in ranks.items()})
+
+
+def _starts(ids: bytes, names: dict[int, bytes] | list[bytes]) -> list[int]:
     tokens = [names[i] for i in np.frombuffer(ids, "<u4").tolist()]
     leads = (np.frombuffer(b"".join(tokens), np.uint8) & 0xC0) != 0x80
     begins = np.cumsum([0, *map(len, tokens)])[:-1]

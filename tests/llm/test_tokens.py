@@ -83,6 +83,17 @@ def test_token_starts_of_split_characters():
     assert byte_bpe.token_starts(np.array(list("aé😀".encode()), "<u4").tobytes(), ranks) == [0, 1, 1, 2, 2, 2, 2]
 
 
+def test_offsets_and_ids_cut_inside_a_character(spark, docs):
+    path = f"{FOLDER}/byte_bpe_multi_50k.tiktoken"
+    ranks = byte_bpe.read_ranks(read_bytes(path))
+    for row in byte_bpe.encode(docs.where("doc_id < 1100"), path, offsets=True).collect():
+        assert row.starts == byte_bpe.token_starts(row.ids, ranks)
+    # The first three of four bytes of a character, one id each.
+    cut = np.array([ranks[bytes([b])] for b in b"a" + "😀".encode()[:3]], "<u4").tobytes()
+    decoded = byte_bpe.decode(spark.createDataFrame([(bytearray(cut),)], "ids binary"), path)
+    assert decoded.select(byte_bpe.decoded_text()).first()[0] == "a\ufffd"
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     assert token_counts.count_tokens(none, f"{FOLDER}/piece_bpe_32k.model").count() == 0
