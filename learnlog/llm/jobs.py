@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlog.llm import byte_bpe, embedding_dedup, language, mixing, ngram_join, personal_data, quality, token_counts, token_files, top_k
+from learnlog.llm import (byte_bpe, embedding_dedup, exact_dedup, language, lexical_search, mixing, ngram_join, personal_data, quality,
+                          token_counts, token_files, top_k, whitening)
 from learnlog.llm.samples import fold
 from learnlog.runtime import scratch_path
 from learnlog.sources.tables import table_path
@@ -92,3 +93,22 @@ def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_top_k(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     return top_k.top_k(spark.read.parquet(table_path(tables, "embeddings")), F.col("vec_id") % 20 == 0, 20)
+
+
+def embedding_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The 32 strongest components of every embedding, whitened."""
+    rows = spark.read.parquet(table_path(tables, "embeddings"))
+    return whitening.whiten(rows, whitening.fit(rows))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.search(documents(spark, tables), spark.read.parquet(table_path(tables, "benchmark")))
+
+
+def document_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the one that stays for its text, by a new index of all documents."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = exact_dedup.open_index(spark, scratch_path(spark, "digest-index"), buckets)
+    found = exact_dedup.deduplicate(documents(spark, tables), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
