@@ -3,6 +3,7 @@ itself be an e-mail address, so an id can hold two '@'. Suffixes are compared
 as exact text: no trimming and no case folding."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +30,14 @@ def login_of(actor_id: Column, suffixes: Sequence[str]) -> Column:
         cond = actor_id.endswith(F.lit(s))
         expr = F.when(cond, stripped) if expr is None else expr.when(cond, stripped)
     return expr
+
+
+def folded(text: Column) -> Column:
+    """The text without outer spaces (U+0020) and with A to Z in lower case."""
+    return F.translate(F.btrim(text, F.lit(" ")), ascii_uppercase, ascii_lowercase)
+
+
+def folded_login(actor_id: Column, suffixes: Sequence[str]) -> Column:
+    """The folded actor id without its tenant suffix, if it has one, folded again."""
+    own = folded(actor_id)
+    return folded(F.coalesce(login_of(own, [s.lower() for s in suffixes]), own))

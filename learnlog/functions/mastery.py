@@ -20,12 +20,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NEVER, ERROR, ONE, TWO, THREE, FOUR, FIVE, LAST = range(8)
+# The most right answers in a row that any number of errors asks for.
+LONGEST_RUN = 6
 
 
 def run_needed(k: Column) -> Column:
     """Right answers in a row that reach LAST after k wrong answers: 3 with no
     error, then 2, 3, 4, 5 and 6 from five errors on."""
-    return F.when(k == 0, F.lit(3)).otherwise(F.least(k + 1, F.lit(6)))
+    return F.when(k == 0, F.lit(3)).otherwise(F.least(k + 1, F.lit(LONGEST_RUN)))
 
 
 def box_after_run(errors: Column, run_length: Column) -> Column:

@@ -42,7 +42,9 @@ _SPARK_TYPES = {"ruleId": "string", "exerciseId": "string", "correct": "boolean"
 _JSON_SPACE = " \t\n\r"
 
 
-PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in FIELD_COLUMNS) + ">>"
+# An element that follows the payload, so that its end is seen.
+END_MARK = "end of payload"
+PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in FIELD_COLUMNS) + ", _end: string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -51,14 +53,26 @@ def parse_document(raw: Column) -> Column:
     JSON object, else NULL.
 
     The parser stops after the first value of a text, so the text is read as the
-    only element of an array: anything after the object then makes it malformed.
+    first element of an array whose second and last one is known: anything after
+    the object, a closing bracket included, keeps that one from its place.
     """
     is_object = F.ltrim(raw, F.lit(_JSON_SPACE)).startswith("{") & F.rtrim(raw, F.lit(_JSON_SPACE)).endswith("}")
-    found = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
-    only = F.transform(F.array(found), lambda docs: F.when(F.size(docs) == 1, F.get(docs, F.lit(0))))
+    found = F.from_json(F.concat(F.lit("["), raw, F.lit(f',{{"_end": "{END_MARK}"}}]')), PAYLOAD_SCHEMA, STRICT_JSON)
+    whole = lambda docs: (F.size(docs) == 2) & (F.get(docs, F.lit(1))["_end"] == END_MARK)
+    only = F.transform(F.array(found), lambda docs: F.when(whole(docs), F.get(docs, F.lit(0))))
     return F.when(is_object, only[0])
 
 
+def bind_types(doc: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Evaluate `body(doc, types)` with the document evaluated once; `types` is described
+    at `bind_payload`."""
+    def with_doc(doc: Column) -> Column:
+        types = F.struct(*[F.schema_of_variant(doc[name]).alias(name) for name in FIELD_COLUMNS])
+        return F.transform(F.array(F.struct(doc.alias("doc"), types.alias("types"))), lambda b: body(b["doc"], b["types"]))[0]
+
+    return F.transform(F.array(doc), with_doc)[0]
+
+
 def bind_payload(raw: Column, body: Callable[[Column, Column], Column]) -> Column:
     """Evaluate `body(doc, types)` with the payload parsed exactly once.
 
@@ -66,11 +80,28 @@ def bind_payload(raw: Column, body: Callable[[Column, Column], Column]) -> Colum
     well-formed JSON object) and `types` a struct holding, per field, its JSON
     type name: NULL when absent, 'VOID' for a JSON null.
     """
-    def with_doc(doc: Column) -> Column:
-        types = F.struct(*[F.schema_of_variant(doc[name]).alias(name) for name in FIELD_COLUMNS])
-        return F.transform(F.array(F.struct(doc.alias("doc"), types.alias("types"))), lambda b: body(b["doc"], b["types"]))[0]
+    return bind_types(parse_document(raw), body)
+
+
+# What a quoted value must look like to be read as the value that it quotes.
+QUOTED = {
+    "timestamp": r"^-?(0|[1-9][0-9]*)$",
+    "progress": r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$",
+    "correct": r"^(true|false)$",
+}
+
 
-    return F.transform(F.array(parse_document(raw)), with_doc)[0]
+def unquoted(doc: Column, types: Column) -> Column:
+    """The payload fields with quoted numbers and booleans replaced by what they quote.
+    Other text, and text in fields that hold text, stays as it is."""
+    fields = []
+    for name in FIELD_COLUMNS:
+        value = doc[name]
+        if name in QUOTED:
+            text = F.try_variant_get(value, "$", "string")
+            value = F.when((types[name] == "STRING") & text.rlike(QUOTED[name]), F.try_parse_json(text)).otherwise(value)
+        fields.append(value.alias(name))
+    return F.when(doc.isNotNull(), F.struct(*fields))
 
 
 def _is_number(type_name: Column) -> Column:

@@ -103,3 +103,38 @@ def valid_answers(rows: DataFrame) -> DataFrame:
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """Quarantine columns of the rows of `judged` that have a reason."""
     return rows.where(F.col("reason").isNotNull()).select(*schema.REJECT_COLUMNS)
+
+
+def repaired_answers(rejects: DataFrame) -> DataFrame:
+    """The rejected rows that are valid answers once quoted numbers and booleans are read
+    as what they quote, with their canonical columns. Rows with any other fault are absent."""
+    log = rejects.select(F.col("seq").alias("id"), F.col("event_id").alias("guid"), F.col("actor_id").alias("actorguid"),
+                         F.col("level_id").alias("levelguid"), F.col("raw").alias("interaction"))
+    raw = F.col("interaction")
+
+    def judge(doc, types):
+        reason = payload.reject_reason(raw, doc, types, F.col("levelguid"))
+        return F.when(reason.isNull(), F.array(_answer(doc, types))).otherwise(F.array().cast(f"array<{_ANSWER_STRUCT}>"))
+
+    return log.select(F.inline(payload.bind_payload(raw, lambda doc, types: payload.bind_types(payload.unquoted(doc, types), judge))))
+
+
+ACCEPTED = "accepted"
+OUTCOMES = (ACCEPTED, "null_payload", "malformed_json", "missing_field", "wrong_type", "missing_level")
+
+
+def outcome_counts() -> list[Column]:
+    """Aggregates over the rows of `judged`: per outcome the number of rows and their least and greatest seq."""
+    found = []
+    for outcome in OUTCOMES:
+        own = F.coalesce(F.col("reason"), F.lit(ACCEPTED)) == outcome
+        seq = F.when(own, F.col("seq"))
+        found += [F.count_if(own).alias(f"{outcome}_rows"), F.min(seq).alias(f"{outcome}_first"), F.max(seq).alias(f"{outcome}_last")]
+    return found
+
+
+def ledger_rows(counts: dict) -> list[tuple]:
+    """(outcome, rows, share, first_seq, last_seq) for every outcome, from the results of `outcome_counts`."""
+    total = sum(counts.get(f"{o}_rows") or 0 for o in OUTCOMES)
+    rows = {o: counts.get(f"{o}_rows") or 0 for o in OUTCOMES}
+    return [(o, rows[o], rows[o] / total if total else None, counts.get(f"{o}_first"), counts.get(f"{o}_last")) for o in OUTCOMES]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlog.defaults import SCAN_BUCKET_MS
-from learnlog.functions.mastery import LAST, box_after_run, run_needed
+from learnlog.functions.mastery import LAST, LONGEST_RUN, box_after_run, run_needed
 from learnlog.operators import ordered
 from learnlog.operators.progress import level_summary
 
@@ -39,14 +39,31 @@ def answer_history(answers: DataFrame) -> DataFrame:
 
 def rule_mastery(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """final_box, errors and learned per (actor, level, rule)."""
+    return mastery_from_runs(run_counts(_with_wrongs_before(answers, bucket_ms), ["k"]))
+
+
+def _with_wrongs_before(answers: DataFrame, bucket_ms: int) -> DataFrame:
+    """The answers of each history, one per timestamp, with k, the wrong ones before each."""
     # Partition by (actor, level, rule, bucket) first: the per-timestamp
     # deduplication, the running count and the run counts then share one exchange.
     bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", bucket_ms)
     d = deduped_answers(bucketed, ordered.BUCKET)
     wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
     d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto")
-    d = d.withColumn("k", F.col("_wrong_upto") - wrong)
-    return mastery_from_runs(run_counts(d, ["k"]))
+    return d.withColumn("k", F.col("_wrong_upto") - wrong)
+
+
+def mastery_times(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+    """learned_ms per (actor, level, rule): the time of the answer that first reaches the
+    last box. Histories that never reach it are absent.
+
+    A run of right answers decides within its first six, so only these are kept of each
+    run, already where the answers are read, however long the run is.
+    """
+    rights = _with_wrongs_before(answers, bucket_ms).where("correct").select(*_RULE, "k", "ts_ms")
+    place = F.row_number().over(Window.partitionBy(*_RULE, "k").orderBy("ts_ms"))
+    first = rights.withColumn("place", place).where(F.col("place") <= LONGEST_RUN)
+    return first.where(F.col("place") == run_needed(F.col("k"))).groupBy(*_RULE).agg(F.min("ts_ms").alias("learned_ms"))
 
 
 def run_counts(answers: DataFrame, run_keys: list[str]) -> DataFrame:

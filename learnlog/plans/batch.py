@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from learnlog import defaults as D
 from learnlog.operators import accounts as acc
-from learnlog.operators import cohorts, ingest, mastery, progress, report, sessions
+from learnlog.operators import cohorts, completion_time, difficulty, ingest, mastery, progress, report, retention, sessions, timeline
 from learnlog.plans import inputs
 from learnlog.sources import catalog as cat
 
@@ -171,3 +171,24 @@ def daily_report_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = report.cohort_metrics(answers, inputs.catalog(spark, tables_dir), D.DEFAULT_DAY, reuse=False).flat()
     names = acc.actor_names(flat.select("actor_id"), inputs.accounts(spark, tables_dir))
     return report.report_with_names(flat, names)
+
+
+def exercise_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return difficulty.exercise_difficulty(inputs.answers(spark, tables_dir, reuse=False))
+
+
+def learner_progress_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.learner_progress_timeline(inputs.answers(spark, tables_dir), inputs.catalog(spark, tables_dir))
+
+
+def learner_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.learner_retention(inputs.answers(spark, tables_dir, reuse=False), D.BACKFILL_FIRST_DAY, D.BACKFILL_LAST_DAY)
+
+
+def level_completion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completion_time.level_completion_time(inputs.answers(spark, tables_dir, reuse=False))
+
+
+def account_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = inputs.answer_log(spark, tables_dir).select(F.col("actorguid").alias("actor_id"))
+    return acc.account_reconciliation(log, inputs.accounts(spark, tables_dir))

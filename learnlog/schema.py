@@ -41,6 +41,15 @@ REJECTS = T.StructType([
 ])
 REJECT_COLUMNS = [f.name for f in REJECTS.fields]
 
+# What became of a log's rows: one row per outcome.
+LEDGER = T.StructType([
+    T.StructField("outcome", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("share", T.DoubleType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+])
+
 # Level catalog export documents.
 LEVEL_EXPORTS = T.StructType([
     T.StructField("export_name", T.StringType()),
