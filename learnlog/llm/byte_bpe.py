@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.llm.piece_cache import PieceCache, read_bytes, slices
+from learnlog.llm.piece_cache import PieceCache, read_bytes, slices, worker_cache
 
 # Contractions, words, numbers and signs with the space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,7 +23,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # white space, so a text may be cut there.
 WHITE = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+$")
-_encoders: dict[int, PieceCache] = {}
 _tables: dict[int, list[bytes]] = {}
 
 
@@ -79,15 +78,16 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", offsets: bool =
     shared = docs.sparkSession.sparkContext.broadcast(data)
     version = hash(data)
 
+    def encoder():
+        tokenizer = build_tokenizer(read_ranks(shared.value))
+        return PieceCache(lambda chunks: [
+            np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+
     def run(batches):
-        if version not in _encoders:
-            _encoders.clear()
-            tokenizer = build_tokenizer(read_ranks(shared.value))
-            _encoders[version] = PieceCache(lambda chunks: [
-                np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        cache = worker_cache(("byte-level ids", version), encoder)
         for batch in batches:
             for part, texts in slices(batch, text):
-                ids = [b"".join(found) for found in _encoders[version].encode([CHUNK.findall(t) for t in texts])]
+                ids = [b"".join(found) for found in cache.encode([CHUNK.findall(t) for t in texts])]
                 more = [pa.array([_starts(x, token_table(version, shared.value)) for x in ids], pa.list_(pa.int32()))] if offsets else []
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), *more],

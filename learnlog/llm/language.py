@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlog.llm.piece_cache import PieceCache, slices
-from learnlog.llm.samples import bounded_sample
+from learnlog.llm.piece_cache import PieceCache, slices, worker_cache
+from learnlog.llm.samples import sample_of_each
 
 # First and last code point of the letters of each script.
 SCRIPTS = (
@@ -25,9 +25,9 @@ SCRIPTS = (
 )
 UNKNOWN = "und"
 
-# Bounds on the texts that a model learns from and on the trigrams it keeps.
-TRAINING_TEXTS = 4_000
-TRIGRAMS = 200_000
+# Bounds on the texts that a model learns from and on the trigrams it keeps, for each language.
+TRAINING_TEXTS = 1_000
+TRIGRAMS = 50_000
 SWITCH_PENALTY = 12.0
 # What a language not written in a word's script loses on that word.
 OTHER_SCRIPT = 20.0
@@ -83,7 +83,8 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Learn every language of `lang` from about `texts` rows; null labels and texts are left out."""
+    """Learn every language of `lang` from about `texts` of its rows; null labels and texts
+    are left out. Without any the model knows no language."""
     def count(batches):
         words, counts = {}, Counter()
         for batch in batches:
@@ -97,9 +98,14 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
         yield pa.RecordBatch.from_pydict({"lang": pa.array([k[0] for k in counts], pa.string()), "gram": pa.array([k[1] for k in counts], pa.string()),
                                           "n": pa.array(counts.values(), pa.int64())})
 
-    sample = bounded_sample(docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()), key, texts)
-    counts = sample.select(text, F.col(lang).cast("string").alias(lang)).mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "lang", "gram").limit(TRIGRAMS).collect()
+    labelled = docs.select(key, text, F.col(lang).cast("string").alias(lang)).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    counts = (sample_of_each(labelled, key, lang, texts).select(text, lang).mapInArrow(count, "lang string, gram string, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    most_frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    # At most TRIGRAMS rows for each language.
+    rows = counts.withColumn("place", most_frequent).where(F.col("place") <= TRIGRAMS).orderBy("lang", "place").collect()
+    if not rows:
+        return LanguageModel([], {}, np.zeros((0, 0)), np.zeros(0), [])
     languages, grams = sorted({r.lang for r in rows}), {}
     for r in rows:
         grams.setdefault(r.gram, len(grams))
@@ -109,7 +115,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
         table[grams[r.gram], languages.index(r.lang)] += r.n
         scripts[languages.index(r.lang)][script_of(r.gram[1])] += r.n
     totals = table.sum(axis=0)
-    return LanguageModel(languages, grams, np.log(table / totals), np.log(0.5 / totals) if languages else totals,
+    return LanguageModel(languages, grams, np.log(table / totals), np.log(0.5 / totals),
                          [{s for s, n in c.items() if n >= 0.01 * c.total()} for c in scripts])
 
 
@@ -136,9 +142,6 @@ def path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     return out
 
 
-_caches: dict[int, PieceCache] = {}
-
-
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """`docs` with the columns lang_pred, lang_score (the share of letters in words of that
     language, 0 to 1) and lang_spans, replacing columns of these names.
@@ -153,7 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     span = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())]))
 
     def label(words: np.ndarray, languages: list[str]):
-        if not languages or not words[:, 0].any():
+        if not words[:, 0].any():
             return UNKNOWN, 0.0, []
         chosen = path(words[:, 1:])
         letters = np.bincount(chosen, words[:, 0], len(languages))
@@ -163,10 +166,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     def run(batches):
         known = shared.value
-        if (version, len(known.grams)) not in _caches:
-            _caches.clear()
-            _caches[version, len(known.grams)] = PieceCache(known.words)
-        cache, width = _caches[version, len(known.grams)], len(known.languages) + 1
+        if not known.languages:
+            for batch in batches:
+                nothing = [pa.array([v] * batch.num_rows, t) for v, t in ((UNKNOWN, pa.string()), (0.0, pa.float64()), ([], span))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *nothing], [*batch.schema.names, "lang_pred", "lang_score", "lang_spans"])
+            return
+        cache, width = worker_cache(("languages", version, len(known.grams)), lambda: PieceCache(known.words)), len(known.languages) + 1
         for batch in batches:
             for part, texts in slices(batch, text):
                 found = [label(np.frombuffer(b"".join(words), np.float32).reshape(-1, width), known.languages)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.llm.graph import components
-from learnlog.llm.piece_cache import PieceCache, slices
+from learnlog.llm.piece_cache import PieceCache, slices, worker_cache
 from learnlog.runtime import materialize
 
 WORDS = 5
@@ -41,9 +41,6 @@ def _hash_words(words: list[bytes]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(w) for w in words]
 
 
-_words = PieceCache(_hash_words)
-
-
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
@@ -56,7 +53,8 @@ def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
     is one shingle; one without words has none.
     """
     out = []
-    for found in _words.encode([t.encode("utf-8", "surrogatepass").lower().split() for t in texts]):
+    cache = worker_cache("shingles", lambda: PieceCache(_hash_words))
+    for found in cache.encode([t.encode("utf-8", "surrogatepass").lower().split() for t in texts]):
         own = np.fromiter(found, np.uint64)
         if not len(own):
             out.append(own)

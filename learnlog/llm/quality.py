@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.llm.piece_cache import PieceCache, slices
+from learnlog.llm.piece_cache import PieceCache, slices, worker_cache
 from learnlog.llm.samples import bounded_sample
 
 BITS = 18
+PIECE = 64
 # Bound on the labelled texts that a model learns from.
 TRAINING_TEXTS = 8_000
 REPEATED = np.uint64(0x9E3779B97F4A7C15)
@@ -27,9 +28,13 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 
 def describe(word: str) -> bytes:
     """Hashes of a word in lower case and of its shape: letters, capitals, digits and
-    signs, with runs cut to one."""
-    shape = re.sub(r"(.)\1+", r"\1", "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64]))
-    return np.array([_hash(word.lower()), _hash("shape " + shape)], np.uint64).tobytes()
+    signs, with runs cut to one. A text without white space is one long word: every
+    PIECE characters of a word are described for themselves."""
+    found = []
+    for part in (word[i: i + PIECE] for i in range(0, len(word), PIECE)):
+        shape = re.sub(r"(.)\1+", r"\1", "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in part))
+        found += [_hash(part.lower()), _hash("shape " + shape)]
+    return np.array(found, np.uint64).tobytes()
 
 
 def _hash(text: str) -> int:
@@ -37,9 +42,6 @@ def _hash(text: str) -> int:
     return zlib.crc32(data) << 32 | zlib.adler32(data[::-1])
 
 
-_words = PieceCache(lambda words: map(describe, words))
-
-
 def features(words: np.ndarray) -> np.ndarray:
     """Sorted numbers of a text's indicators, from its words' hashes (words x 2)."""
     if not len(words):
@@ -55,9 +57,10 @@ def features(words: np.ndarray) -> np.ndarray:
 
 def text_features(batches, text: str):
     """Each slice of the batches with the features of its texts."""
+    cache = worker_cache("word features", lambda: PieceCache(lambda words: map(describe, words)))
     for batch in batches:
         for part, texts in slices(batch, text):
-            yield part, [features(np.frombuffer(b"".join(w), np.uint64).reshape(-1, 2)) for w in _words.encode([t.split() for t in texts])]
+            yield part, [features(np.frombuffer(b"".join(w), np.uint64).reshape(-1, 2)) for w in cache.encode([t.split() for t in texts])]
 
 
 @dataclass

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlog.llm.piece_cache import PieceCache, read_bytes, slices
+from learnlog.llm.piece_cache import PieceCache, read_bytes, slices, worker_cache
 
 # Size of the broadcast table, and the share of a partition's words that makes a
 # word a candidate for it: at most 1 / share candidates leave a partition.
@@ -23,7 +23,6 @@ FREQUENT_SHARE = 1 / 20_000
 MAX_COUNTED = 400_000
 
 SPACE_LED = re.compile(" *[^ ]+| +$")
-_caches: dict[int, PieceCache] = {}
 
 
 def words_of(text: str) -> list[str]:
@@ -76,13 +75,11 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", key: str
     version = hash((model, tuple(common)))
 
     def count(batches):
-        if version not in _caches:
-            _caches.clear()
-            held, frequent = shared.value
-            _caches[version] = PieceCache(lambda words: _lengths(held, words), frequent)
+        held, frequent = shared.value
+        cache = worker_cache(("token counts", version), lambda: PieceCache(lambda words: _lengths(held, words), frequent))
         for batch in batches:
             for part, texts in slices(batch, text):
-                totals = [sum(n) for n in _caches[version].encode([words_of(t) for t in texts])]
+                totals = [sum(n) for n in cache.encode([words_of(t) for t in texts])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(totals, pa.int64())],
                     [key, "n_bytes", "n_tokens"])
