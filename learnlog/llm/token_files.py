@@ -11,18 +11,20 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlog.llm.piece_cache import PieceCache, read_bytes, slices
+from learnlog.llm.piece_cache import PieceCache, read_bytes, slices, worker_cache
 
 # A block closes with the document that fills it.
 BLOCK_IDS = 262_144
 
 BLOCKS = ("shard int, shard_start long, first_doc long, last_doc long, n_ids long, bits int, "
           "doc_ids binary, doc_ends binary, packed binary")
-_encoders: dict[int, PieceCache] = {}
+# What a worker remembers of words: a corpus has far more of them than other pieces.
+WORD_BYTES = 160_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -46,17 +48,41 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return planes.astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
-def word_encoder(tokenizer) -> PieceCache:
-    """A cache of each word's ids. A full stop or comma after a letter is a word of
-    its own, so a new word such as "tree." is put together from known ones."""
-    bare = PieceCache(lambda words: [
-        np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+def plain(text: str) -> str:
+    """The text with spaces for ends of lines.
+
+    The tokenizer lower-cases texts, so Latin ones are lower-cased first: fewer words
+    differ then. Other letters are left to the tokenizer, which has its own rules for them.
+    """
+    try:
+        text.encode("latin-1")
+        text = text.lower()
+    except UnicodeEncodeError:
+        pass
+    return text.replace("\n", " ")
+
+
+def encode_words(texts: list[str], cache: PieceCache) -> list[np.ndarray]:
+    """The ids of each text, put together from those of its words.
+
+    Arrow finds the distinct words, so only these are looked up one by one."""
+    words = pc.split_pattern(pa.array(map(plain, texts), pa.large_string()), " ")
+    numbered = words.flatten().dictionary_encode()
+    (known,) = map(list, cache.encode([numbered.dictionary.to_pylist()]))
+    ids = np.frombuffer(b"".join(known), "<u4")
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    at = numbered.indices.to_numpy()
+    counts, firsts = sizes[at], (np.cumsum(sizes) - sizes)[at]
+    ends = np.cumsum(counts)
+    # The places in `ids` of every word of the texts, one after another.
+    joined = ids[np.repeat(firsts - ends + counts, counts) + np.arange(counts.sum())]
+    last = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(words).to_numpy())]
+    return np.split(joined, last[:-1])
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [b"".join(parts) for parts in bare.encode(
-            [[w[:-1], w[-1]] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else [w] for w in words])]
 
-    return PieceCache(encode)
+def word_cache(tokenizer) -> PieceCache:
+    return PieceCache(lambda words: [
+        np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], max_bytes=WORD_BYTES)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -74,9 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.uint32(end_id).tobytes()
 
     def encode(batches):
-        if version not in _encoders:
-            _encoders.clear()
-            _encoders[version] = word_encoder(_load(shared.value))
+        cache = worker_cache(("token files", version), lambda: word_cache(_load(shared.value)))
         shard, shard_start = TaskContext.get().partitionId(), 0
         keys, parts, held = [], [], 0
 
@@ -88,10 +112,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             for part, texts in slices(batch, text):
-                words = [t.replace("\n", " ").split(" ") for t in texts]
-                for doc, found in zip(part.column(key).to_pylist(), _encoders[version].encode(words)):
+                for doc, found in zip(part.column(key).to_pylist(), encode_words(texts, cache)):
                     keys.append(doc)
-                    parts.append(b"".join(found) + end)
+                    parts.append(found.tobytes() + end)
                     held += len(parts[-1]) // 4
                     if held >= BLOCK_IDS:
                         yield block()

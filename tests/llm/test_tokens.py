@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from learnlog.llm import byte_bpe, token_counts, token_files
-from learnlog.llm.piece_cache import PieceCache, read_bytes
+from learnlog.llm.piece_cache import PieceCache, read_bytes, worker_cache
 from tests.llm.conftest import table
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -36,11 +36,19 @@ def test_counts_equal_the_library(docs):
 
 def test_cache_stays_bounded_and_right():
     seen = []
-    cache = PieceCache(lambda pieces: [seen.append(p) or len(p) for p in pieces], {"the": 3}, max_entries=4)
-    for words in (["the", "a", "bb"], ["ccc", "dddd", "the"], ["a", "x" * 200]):
+    cache = PieceCache(lambda pieces: [seen.append(p) or len(p) for p in pieces], {"the": 3}, max_bytes=20_000)
+    for i in range(300):
+        words = ["the", "often", f"once {i}", "x" * 200]
         assert [list(n) for n in cache.encode([words])] == [[len(w) for w in words]]
-        assert len(cache._known) <= 4
-    assert "the" not in seen
+        assert len(cache._known) + len(cache._before) < 140
+    assert "the" not in seen and seen.count("often") == 1 and seen.count("x" * 200) == 300
+
+
+def test_a_worker_keeps_the_cache_of_one_job():
+    first = worker_cache("a", lambda: PieceCache(list))
+    assert worker_cache("a", lambda: PieceCache(list)) is first
+    worker_cache("b", lambda: PieceCache(list))
+    assert worker_cache("a", lambda: PieceCache(list)) is not first
 
 
 def test_files_hold_the_library_ids_in_order(spark, docs, scratch_dir):
