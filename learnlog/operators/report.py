@@ -34,7 +34,7 @@ class ActorMetrics:
     sessions  per actor: the columns of `sessions.summarize_sessions`
 
     Built from answers (`of_answers`), or from the same blocks kept up to date
-    elsewhere, for example by a stream. Each block is computed once and shared.
+    elsewhere, for example by a stream. The figures read each block several times.
     """
 
     def __init__(self, levels: DataFrame, mastery_rows: DataFrame, session_rows: DataFrame, catalog: DataFrame):
@@ -45,10 +45,11 @@ class ActorMetrics:
 
     @classmethod
     def of_answers(cls, answers: DataFrame, catalog: DataFrame, timeout_ms: int, bucket_ms: int) -> "ActorMetrics":
+        """The blocks are far smaller than the answers and are staged, so each is computed once."""
         return cls(
-            progress.level_summary(answers),
-            mastery.rule_mastery(answers, bucket_ms),
-            sessions.session_summary(answers, timeout_ms, bucket_ms),
+            materialize(progress.level_summary(answers), "levels"),
+            materialize(mastery.rule_mastery(answers, bucket_ms), "mastery"),
+            materialize(sessions.session_summary(answers, timeout_ms, bucket_ms), "sessions"),
             catalog,
         )
 
