@@ -12,8 +12,8 @@ many tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlog.defaults import SCAN_BUCKET_MS
-from learnlog.functions.mastery import LAST, LONGEST_RUN, box_after_run, run_needed
+from learnlog.defaults import DAY_MS, SCAN_BUCKET_MS
+from learnlog.functions.mastery import LAST, LONGEST_RUN, NEVER, box_after_run, run_needed
 from learnlog.operators import ordered
 from learnlog.operators.progress import level_summary
 
@@ -169,3 +169,30 @@ def rule_mastery_rates(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> D
         F.count(F.lit(1)).alias("actors"), F.count_if("learned").alias("learned_actors")
     )
     return agg.withColumn("learned_share", F.col("learned_actors") / F.col("actors"))
+
+
+def boxes_before(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+    """Every answer of each history, one per timestamp, with box, the box that the answers
+    before it lead to, and gap_ms, the time since the answer before it (NULL for the first)."""
+    d = _with_wrongs_before(answers, bucket_ms)
+    d = ordered.gap_sessions(d.select(*_RULE, ordered.BUCKET, "ts_ms", "correct", "k"), _RULE, "ts_ms", [], 0)
+    d = ordered.running_sum(d, [*_RULE, "k"], "ts_ms", [], F.lit(1), "place")
+    # The place in a run of right answers tells where the rule is learned.
+    learns = (F.col("correct") & (F.col("place") == run_needed(F.col("k")))).cast("int")
+    d = ordered.running_sum(d.withColumn("learns", learns), _RULE, "ts_ms", [], "learns", "learned_upto")
+    box = (F.when(F.col("gap_ms").isNull(), NEVER).when(F.col("learned_upto") > F.col("learns"), LAST)
+           .otherwise(box_after_run(F.col("k"), F.col("place") - 1)))
+    return d.select(*_RULE, "ts_ms", "correct", box.cast("int").alias("box"), "gap_ms")
+
+
+def mastery_recall(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+    """How often learners answer right, by mastery box and whole days since the answer before.
+
+    answers, learners and right_share per (box, pause_days). pause_days is NULL for first
+    answers, which are the ones in box 0. A rule practised in two levels has two histories.
+    """
+    pause = F.floor(F.col("gap_ms") / F.lit(DAY_MS)).alias("pause_days")
+    per_actor = boxes_before(answers, bucket_ms).groupBy("box", pause, "actor_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if("correct").alias("rights"))
+    return per_actor.groupBy("box", "pause_days").agg(
+        F.sum("answers").alias("answers"), F.count(F.lit(1)).alias("learners"), (F.sum("rights") / F.sum("answers")).alias("right_share"))

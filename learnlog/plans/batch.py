@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from learnlog import defaults as D
 from learnlog.operators import accounts as acc
-from learnlog.operators import cohorts, completion_time, difficulty, ingest, mastery, progress, report, retention, sessions, timeline
+from learnlog.operators import (
+    cohorts, completion_time, concurrency, difficulty, ingest, mastery, progress, report, retention, rule_order, sessions, timeline,
+)
 from learnlog.plans import inputs
 from learnlog.sources import catalog as cat
 
@@ -192,3 +194,15 @@ def level_completion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = inputs.answer_log(spark, tables_dir).select(F.col("actorguid").alias("actor_id"))
     return acc.account_reconciliation(log, inputs.accounts(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_sessions(sessions.session_durations(inputs.answers(spark, tables_dir)))
+
+
+def mastery_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mastery.mastery_recall(inputs.answers(spark, tables_dir))
+
+
+def rule_mastery_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_order.rule_mastery_order(inputs.answers(spark, tables_dir, reuse=False))
