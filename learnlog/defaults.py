@@ -17,6 +17,7 @@ DEFAULT_ZONE = "UTC"
 DEFAULT_DAY = datetime.date(2024, 1, 16)
 BACKFILL_FIRST_DAY = datetime.date(2024, 1, 1)
 BACKFILL_LAST_DAY = datetime.date(2024, 3, 31)
+RISK_CUTOFF = datetime.date(2024, 3, 1)
 
 # Ordered scans (sessions, the mastery running count) split every key into time
 # buckets of this width, so a very active key is spread over many tasks.

@@ -15,6 +15,7 @@ from learnlog.defaults import SCAN_BUCKET_MS, SESSION_TIMEOUT_MS, TENANTS
 from learnlog.functions.actors import tenants_of
 from learnlog.functions.days import utc_date
 from learnlog.operators import ordered
+from learnlog.sinks.by_actor import HOUR
 
 _ORDER = ["event_id", "seq"]
 
@@ -25,7 +26,11 @@ def user_events(answers: DataFrame) -> DataFrame:
 
 
 def _sessions(answers: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
-    events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", bucket_ms)
+    if HOUR in answers.columns:
+        # A table laid out by actor and hour has its slices in place.
+        events = answers.select(*user_events(answers).columns, F.col(HOUR).alias(ordered.BUCKET))
+    else:
+        events = ordered.with_bucket(user_events(answers), ["actor_id"], "ts_ms", bucket_ms)
     return ordered.gap_sessions(events, ["actor_id"], "ts_ms", _ORDER, timeout_ms)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from learnlog import defaults as D
 from learnlog.operators import accounts as acc
 from learnlog.operators import (
-    cohorts, completion_time, concurrency, difficulty, ingest, mastery, progress, report, retention, rule_order, sessions, timeline,
+    cohorts, completion_time, concurrency, difficulty, dropout, ingest, mastery, progress, report, retention, rule_order, sessions,
+    timeline,
 )
 from learnlog.plans import inputs
 from learnlog.sources import catalog as cat
@@ -206,3 +207,7 @@ def mastery_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_mastery_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rule_order.rule_mastery_order(inputs.answers(spark, tables_dir, reuse=False))
+
+
+def learner_dropout_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dropout.learner_dropout_risk(inputs.answers(spark, tables_dir, reuse=False), D.RISK_CUTOFF)

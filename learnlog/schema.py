@@ -78,3 +78,8 @@ LEVEL_REPORT = T.StructType([
 REPORT_FLAT_COLUMNS = [
     "actor_id", "training_ms", "last_use_s", "global_progress", "known_rules", "total_rules",
 ]
+
+
+def dated(rows: T.StructType, day: str) -> T.StructType:
+    """The schema of rows that are stored in a partition for each `day`."""
+    return T.StructType([*rows.fields, T.StructField(day, T.DateType())])

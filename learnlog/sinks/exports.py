@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlog.schema import REPORT_FLAT_COLUMNS
-from learnlog.sinks.tables import replace_days, table_exists
+from learnlog.sinks.tables import replace_values, table_exists
 
 # The report's JSON field names.
 REPORT_JSON = T.StructType([
@@ -60,7 +60,7 @@ def write_report_json(report: DataFrame, path: str, day: datetime.date) -> str:
     """Write the report as JSON Lines under `path/report_day=YYYY-MM-DD`, replacing
     that day's rows only. Null values are left out of the objects."""
     out = report_as_json_fields(report).withColumn("report_day", F.lit(day))
-    replace_days(out, path, "report_day", [day], fmt="json", ignoreNullFields="true", encoding="UTF-8")
+    replace_values(out, path, "report_day", [day], fmt="json", ignoreNullFields="true", encoding="UTF-8")
     return f"{path.rstrip('/')}/report_day={day.isoformat()}"
 
 
@@ -79,7 +79,7 @@ def write_report_csv(flat: DataFrame, path: str, export_date: datetime.date, mod
     """
     out = flat.select(*REPORT_FLAT_COLUMNS).withColumn("export_date", F.lit(export_date))
     if mode == "replace_partition":
-        replace_days(out, path, "export_date", [export_date], fmt="csv", **CSV_OPTIONS)
+        replace_values(out, path, "export_date", [export_date], fmt="csv", **CSV_OPTIONS)
     elif mode in ("append", "error", "errorifexists", "ignore"):
         out.write.format("csv").mode(mode).options(**CSV_OPTIONS).partitionBy("export_date").save(path)
     else:
