@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from learnlog.llm.vectors import integers, matrix, pack, usable
 from learnlog.runtime import materialize
 
-BLOCK = 2048
-QUERY_BLOCK = 512
-BINS = 256
+# Bytes of vectors that one task holds of the queries, and that it meets of the candidates.
+BLOCK_BYTES = 8 << 20
+# Bound on the scores held at a time, and on the tasks of a pass.
+SCORES, TASKS = 4_000_000, 10_000
+# Only bins near the kth score are sent, so many of them cost no more than a few.
+BINS = 1 << 16
+# The score of a query with itself, which doesn't count.
+NONE = -(1 << 62)
 
 
 def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -26,15 +31,21 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec
     product, exact below 2 ** 53. Rows that `is_query` (a condition) selects are
     queries; candidates are all rows with another key. Vectors that are null or empty
     or hold null or non-finite components take no part; all others have the same
-    length. A query with fewer than k candidates gets all of them.
+    length. A query with fewer than k candidates gets all of them. Of rows that share
+    a query's key, the one with the least vector asks.
+
+    A pass moves the candidates once for each block of queries, and the queries once for
+    each block of candidates. Blocks are as large as a task can hold, so that few are needed.
     """
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = materialize(vectors.where(usable(vector)).select(F.col(key).cast("long").alias("id"), whole.alias("v"), is_query.alias("query")), "vectors")
-    n, norm = rows.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
-    blocks = max(1, -(-n // BLOCK))
+    n, norm, length = rows.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))), F.max(F.size("v"))).first()
+    asked = rows.where("query").groupBy("id").agg(F.min("v").alias("v"))
+    most = max(1, BLOCK_BYTES // (8 * (length or 1)))
+    # A table that few blocks hold is still spread over all cores.
+    blocks = max(1, -(-n // most), min(-(-n // 1024), 2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    parts = max(1, -(-asked.count() // most))
     candidates = materialize(pack(rows.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")), ["block"], ["id"], "v"), "candidates")
-    asked = rows.where("query").select("id", "v")
-    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     # A score is at most the product of both norms.
     reach = int((norm or 0.0) ** 2) + 1
     # Widths are powers of the number of bins, so a bin is refined into whole bins.
@@ -42,29 +53,45 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec
     while width * BINS < 2 * reach + 1:
         width *= BINS
     state = asked.select("id", F.lit(-reach).cast("long").alias("low"), F.lit(width).cast("long").alias("width"), F.lit(k).cast("long").alias("left"))
+    own = ["id", "low", "width", "left"]
 
     def scored(state: DataFrame, run, kinds: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("part")
-        queries = pack(asked.join(state, "id").select(block, "id", "low", "width", "left", "v"), ["part"], ["id", "low", "width", "left"], "v")
-        sent = queries.withColumnsRenamed({"id": "q_id", "v": "q_v"}).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        """`run` on the scores of every block of queries with every block of candidates."""
+        every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+        part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")
+        queries = pack(asked.join(state, "id").select(part, *own, "v"), ["part"], own, "v").withColumn("block", every(blocks)).withColumn("side", F.lit(0))
+        met = candidates.withColumn("part", every(parts)).withColumn("side", F.lit(1))
+        both = queries.unionByName(met, allowMissingColumns=True).withColumn("unit", F.col("part") * blocks + F.col("block"))
+        tasks = min(blocks * parts, TASKS)
 
         def each(batches):
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    r = batch.slice(i, 1).to_pylist()[0]
-                    ids, own = integers(r["id"]), integers(r["q_id"])
-                    scores = (matrix(r["q_v"], len(own)) @ matrix(r["v"], len(ids)).T).astype(np.int64)
-                    yield from run(own, ids, scores, *[integers(r[c])[:, None] for c in ("low", "width", "left")])
-        return candidates.join(sent, "block").repartition("block", "part").mapInArrow(each, kinds)
+            at, held = None, []
+            for r in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+                if r["unit"] != at:
+                    at, held = r["unit"], []
+                ids = integers(r["id"])
+                found = matrix(r["v"], len(ids))
+                if r["side"] == 0:
+                    held.append((ids, found, *[integers(r[c])[:, None] for c in own[1:]]))
+                    continue
+                step = max(1, SCORES // len(ids))
+                for asking in held:
+                    for start in range(0, len(asking[0]), step):
+                        q_ids, q_v, *bounds = [x[start: start + step] for x in asking]
+                        scores = (q_v @ found.T).astype(np.int64)
+                        scores[q_ids[:, None] == ids] = NONE
+                        yield run(q_ids, ids, scores, *bounds)
+        spread = both.repartitionById(tasks, F.pmod("unit", F.lit(tasks)).cast("int"))
+        return spread.sortWithinPartitions("unit", "side").mapInArrow(each, kinds)
 
     def histogram(own, ids, scores, low, width, left):
-        bins = (scores - low) // width
-        inside = (bins >= 0) & (bins < BINS) & (ids != own[:, None])
-        counts = np.bincount((bins + np.arange(len(own))[:, None] * BINS)[inside], minlength=len(own) * BINS).reshape(-1, BINS)
-        # Bins below a block's own kth score can't hold the kth of all.
-        above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
-        q, b = np.nonzero((counts > 0) & (above < left))
-        yield pa.RecordBatch.from_pydict({"id": own[q], "bin": b.astype(np.int64), "n": counts[q, b]})
+        # Scores below a block's own kth can't hold the kth of all.
+        scores = np.where(scores < low + width * BINS, scores, NONE)
+        if scores.shape[1] > k:
+            scores = np.partition(scores, -k, axis=1)[:, -k:]
+        q, at = np.nonzero(scores >= low)
+        bins, n = np.unique(q * BINS + ((scores - low) // width)[q, at], return_counts=True)
+        return pa.RecordBatch.from_pydict({"id": own[bins // BINS], "bin": bins % BINS, "n": n})
 
     while True:
         counts = scored(state, histogram, "id long, bin long, n long").groupBy("id", "bin").agg(F.sum("n").alias("n"))
@@ -80,11 +107,12 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 64, key: str = "vec
         width //= BINS
 
     def best(own, ids, scores, low, width, left):
-        scores = np.where(ids == own[:, None], np.iinfo(np.int64).min, scores)
-        for i, row in enumerate(scores):
-            found = np.flatnonzero(row >= low[i])
-            found = found[np.lexsort((ids[found], -row[found]))][:k]
-            yield pa.RecordBatch.from_pydict({"query_id": np.full(len(found), own[i]), "vec_id": ids[found], "score": row[found]})
+        q, at = np.nonzero(scores >= low)
+        order = np.lexsort((ids[at], -scores[q, at], q))
+        q, at = q[order], at[order]
+        first = np.arange(len(q)) - np.searchsorted(q, q) < k
+        q, at = q[first], at[first]
+        return pa.RecordBatch.from_pydict({"query_id": own[q], "vec_id": ids[at], "score": scores[q, at]})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (scored(state, best, "query_id long, vec_id long, score long").withColumn("rank", rank)

@@ -76,7 +76,11 @@ def check_exact(spark, made, shard):
     assert [r.component_id for r in found] == groups_of(linked).tolist()
 
 
-def test_top_k(spark, rows):
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_BYTES": 40_000, "SCORES": 5_000, "TASKS": 7, "BINS": 64}])
+def test_top_k(spark, rows, limits, monkeypatch):
+    """One block of queries and one histogram, then many blocks and refined histograms."""
+    for name, value in limits.items():
+        monkeypatch.setattr(f"learnlog.llm.top_k.{name}", value)
     frame = spark.createDataFrame(rows, KINDS).repartition(5)
     good = [r for r in rows if r[1] and None not in r[1] and np.isfinite(r[1]).all()]
     ids, whole = np.array([r[0] for r in good]), np.floor(np.array([r[1] for r in good], float) * 64).astype(int)
