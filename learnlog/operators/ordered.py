@@ -37,12 +37,14 @@ def _earlier_buckets(keys: Sequence[str]) -> Window:
 
 
 def gap_sessions(
-    df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], timeout_ms: int | Column
+    df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], timeout_ms: int | Column, end: str | None = None
 ) -> DataFrame:
     """Add `gap_ms` (time since the key's previous row in (ts, *order) order,
     NULL for its first row), `new_session` (1 when the gap exceeds the timeout)
     and `session_idx` (running count of new sessions, from 0). The timeout may
     be a column, for example when each row is scanned under several timeouts.
+    Rows that last until `end` have their gap counted from there; they may not
+    overlap or leave their bucket.
 
     One window pass per (key, bucket) computes the gaps inside the bucket and
     counts the new sessions they open. The bucket table then supplies, per
@@ -53,13 +55,13 @@ def gap_sessions(
     timeout = timeout_ms if isinstance(timeout_ms, Column) else F.lit(timeout_ms)
     inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_gap = F.col(ts) - F.lag(ts).over(inside)
+    local_gap = F.col(ts) - F.lag(end or ts).over(inside)
     local = df.withColumn("_local_gap", local_gap).withColumn(
         "_local_flag", F.when(F.col("_local_gap") > timeout, F.lit(1)).otherwise(F.lit(0))
     ).withColumn("_local_opened", F.sum("_local_flag").over(running))
 
     buckets = local.groupBy(*keys, BUCKET).agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_local_flag").alias("_opened")
+        F.min(ts).alias("_first"), F.max(end or ts).alias("_last"), F.sum("_local_flag").alias("_opened")
     )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     first_gap = F.col("_first") - F.lag("_last").over(by_bucket)

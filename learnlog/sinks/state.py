@@ -13,7 +13,7 @@ by the storage's retention rules.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.sinks.tables import hadoop_path
@@ -44,8 +44,12 @@ def _latest(spark: SparkSession, folders: list[str], schema: str, keys: Sequence
     columns = rows.columns
     if touched is not None:
         rows = rows.join(touched, touched.columns, "left_semi")
-    last = F.max(_BATCH).over(Window.partitionBy(*keys))
-    return rows.withColumn("_last", last).where(F.col(_BATCH) == F.col("_last")).select(*columns)
+    if len(folders) == 1:
+        return rows
+    # Found by an aggregate, as a window would bring all rows of a key into one task.
+    last = rows.groupBy(*[F.col(k).alias(f"_last_{k}") for k in keys]).agg(F.max(_BATCH).alias("_last"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_last_{k}")) for k in keys]
+    return rows.join(last, [*same_key, F.col(_BATCH) == F.col("_last")], "left_semi").select(*columns)
 
 
 def read_state(spark: SparkSession, path: str, schema: str, keys: Sequence[str], end: int | None = None,

@@ -77,12 +77,9 @@ def _local_sessions(events: DataFrame, timeout_ms: int, bucket_ms: int) -> DataF
 def _stitch(local: DataFrame, timeout_ms: int) -> DataFrame:
     """Global sessions from an actor's local sessions in time order: a local
     session continues the previous one unless the gap exceeds the timeout.
-    The scan runs over local sessions, whose number per actor is bounded by
-    its sessions plus the buckets it spans, not by its answers."""
-    w = Window.partitionBy("actor_id").orderBy("start_ms")
-    flagged = local.withColumn(
-        "_new", F.when(F.col("start_ms") - F.lag("end_ms").over(w) > F.lit(timeout_ms), 1).otherwise(0)
-    ).withColumn("session_idx", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    The scan runs day by day, so an actor's local sessions needn't fit one task."""
+    by_day = ordered.with_bucket(local, ["actor_id"], "start_ms", D.DAY_MS)
+    flagged = ordered.gap_sessions(by_day, ["actor_id"], "start_ms", ["end_ms"], timeout_ms, end="end_ms")
     return flagged.groupBy("actor_id", F.col("session_idx").cast("bigint").alias("session_idx")).agg(
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("answers").alias("answers")
     ).select("actor_id", "session_idx", "start_ms", "end_ms",
