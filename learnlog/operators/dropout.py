@@ -9,7 +9,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +59,16 @@ def learner_dropout_risk(answers: DataFrame, cutoff: datetime.date) -> DataFrame
     Where earlier cut-offs show only learners who stayed, only ones who left, or none at all,
     every actor gets the share that these few suggest.
     """
-    rows = materialize(VectorAssembler(inputCols=HABITS, outputCol="habits").transform(habits(answers, cutoff))
-                       .select("actor_id", "before", "away", "habits"), "habits")
+    rows = materialize(habits(answers, cutoff), "habits")
     past, now = rows.where("before > 0"), rows.where("before = 0")
     seen, away = past.agg(F.count(F.lit(1)), F.count_if(F.col("away") == 1)).first()
     if not 0 < away < seen:
         return now.select("actor_id", F.lit((away + 1) / (seen + 2)).alias("risk"))
-    model = LogisticRegression(featuresCol="habits", labelCol="away", regParam=0.001).fit(past)
-    return model.transform(now).select("actor_id", vector_to_array("probability")[1].alias("risk"))
+    vectors = VectorAssembler(inputCols=HABITS, outputCol="habits").transform(past)
+    model = LogisticRegression(featuresCol="habits", labelCol="away", regParam=0.001).fit(vectors)
+    # The fitted model refers to the session, which can't be sent to tasks once it has
+    # observed a metric. So only the weights go into the plan.
+    odds = F.lit(model.intercept)
+    for name, weight in zip(HABITS, model.coefficients):
+        odds = odds + F.col(name) * F.lit(float(weight))
+    return now.select("actor_id", (1 - 1 / (1 + F.exp(odds))).alias("risk"))

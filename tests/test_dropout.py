@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from learnlog.defaults import DAY_MS
@@ -42,3 +43,10 @@ def test_risk_without_a_past_to_learn_from(spark):
     one = answers_df(spark, [(1, "a@lsf", "L", "r", True, None, END - 1), (2, "b@lsf", "L", "r", True, None, END), (3, "c", "L", "r", True, None, 2**63 - 1)])
     assert [tuple(r) for r in learner_dropout_risk(one, CUTOFF).collect()] == [("a@lsf", 0.5)]
     assert learner_dropout_risk(one.limit(0), CUTOFF).count() == 0
+
+
+def test_risk_in_a_session_that_has_observed_a_metric(spark):
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get["n"] == 3
+    assert len(learner_dropout_risk(invented(spark, 100), CUTOFF).collect()) > 0
