@@ -6,14 +6,31 @@ belongs to the log, so a later call goes on where the last one ended.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from learnlog import schema
 from learnlog.plans import inputs
 from learnlog.sinks.tables import hadoop_path, table_exists
 from learnlog.sources.tables import table_path
 from learnlog.streaming import common, jobs
 
-# Files that a log stored as one file is cut into, one for each batch.
+# Batches that a log stored as one file arrives in, and the most rows of a file.
 ARRIVALS = 2
+FILE_ROWS = 100_000
+
+
+def write_arrivals(log: DataFrame, path: str) -> None:
+    """Cut a log by its ids into `ARRIVALS` parts and write one after another, so that a stream
+    over `path` takes lower ids first. The rows stay in the tasks that read them, and files
+    are small, so no task of the cut or of the stream handles a share of the log that grows."""
+    inner = log.approxQuantile("id", [n / ARRIVALS for n in range(1, ARRIVALS)], 0.01)
+    bounds = [None, *[int(b) for b in inner], None]
+    for n, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = log if high is None else log.where((F.col("id") <= high) | F.col("id").isNull())
+        part = part if low is None else part.where(F.col("id") > low)
+        # Only the last part marks the folder as complete.
+        (part.write.mode("append" if n else "overwrite").option("maxRecordsPerFile", FILE_ROWS)
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(high is None).lower()).parquet(path))
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str, str]:
@@ -32,8 +49,9 @@ def _run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, st
     version = f"{status.getLen()}-{status.getModificationTime()}"
     arrivals = f"{inputs.output_root(spark, tables_dir, 'arrivals')}/{version}"
     if not table_exists(spark, f"{arrivals}/_SUCCESS"):
-        inputs.answer_log(spark, tables_dir).repartitionByRange(ARRIVALS, "id").write.mode("overwrite").parquet(arrivals)
-    stream = common.answer_log_stream(spark, arrivals, max_files_per_trigger=1)
+        write_arrivals(spark.read.schema(schema.ANSWER_LOG).parquet(log), arrivals)
+    files = sum(entry.getPath().getName().startswith("part-") for entry in fs.listStatus(hadoop_path(spark, arrivals)[1]))
+    stream = common.answer_log_stream(spark, arrivals, max_files_per_trigger=max(1, -(-files // ARRIVALS)))
     return stream, f"{root}/{version}/out", f"{root}/{version}/checkpoint"
 
 

@@ -1,10 +1,13 @@
 """Plan checks: no Python evaluation, no cartesian product, no window over a
 whole key, and day filters pushed into the scan of a stored answer table."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
+
 from learnlog.operators import cohorts, mastery, report, sessions
-from learnlog.plans import exports, inputs
+from learnlog.plans import exports, inputs, streams
 from tests.fixtures import DAY
 
 
@@ -54,3 +57,17 @@ def test_report_over_stored_answers_equals_parsed(spark, data_dir, scratch_dir):
     a = report.cohort_metrics(stored, catalog, DAY, reuse=False).flat().collect()
     b = report.cohort_metrics(inputs.answers(spark, tables, reuse=False), catalog, DAY, reuse=False).flat().collect()
     assert_same_rows(a, b)
+
+
+def test_a_log_of_one_file_is_streamed_as_small_files_in_id_order(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "FILE_ROWS", 10)
+    log = spark.range(1000).selectExpr("id * 7 AS id", "string(id) AS guid", "'a@lsf' AS actorguid", "'L' AS levelguid", "'{}' AS interaction")
+    streams.write_arrivals(log.coalesce(1), f"{scratch_dir}/arrivals")
+    files = glob.glob(f"{scratch_dir}/arrivals/part-*")
+    ids = [pq.read_table(f, partitioning=None)["id"].to_pylist() for f in sorted(files, key=os.path.getmtime)]
+    assert max(map(len, ids)) <= 10
+    assert sorted(i for part in ids for i in part) == [n * 7 for n in range(1000)]
+    half = len(ids) // 2
+    assert max(max(part) for part in ids[:half - 2]) < min(min(part) for part in ids[half + 2:])
+    streams.write_arrivals(log.limit(0), f"{scratch_dir}/empty")
+    assert spark.read.schema(log.schema).parquet(f"{scratch_dir}/empty").count() == 0
