@@ -4,6 +4,7 @@ whole key, and day filters pushed into the scan of a stored answer table."""
 import glob
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from learnlog.operators import cohorts, mastery, report, sessions
@@ -71,3 +72,15 @@ def test_a_log_of_one_file_is_streamed_as_small_files_in_id_order(spark, scratch
     assert max(max(part) for part in ids[:half - 2]) < min(min(part) for part in ids[half + 2:])
     streams.write_arrivals(log.limit(0), f"{scratch_dir}/empty")
     assert spark.read.schema(log.schema).parquet(f"{scratch_dir}/empty").count() == 0
+
+
+def test_ingest_stream_takes_every_small_file_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "FILE_ROWS", 20)
+    # Payloads made up for this test; every tenth is not an answer.
+    answer = '{"ruleId": "r", "exerciseId": "e", "correct": true, "timestamp": 1704067200000}'
+    rows = [{"id": n, "guid": f"g{n}", "actorguid": "a@lsf", "levelguid": "L", "interaction": answer if n % 10 else "{"} for n in range(300)]
+    pq.write_table(pa.Table.from_pylist(rows), f"{scratch_dir}/answer_log.parquet")
+    for _ in range(2):
+        got = [r.seq for r in streams.streaming_answer_ingest(spark, scratch_dir).collect()]
+        assert sorted(got) == [n for n in range(300) if n % 10]
+    assert len(glob.glob(f"{inputs.output_root(spark, scratch_dir, 'arrivals').removeprefix('file:')}/*/part-*")) >= 15
