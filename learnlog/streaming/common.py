@@ -10,7 +10,9 @@ from learnlog.functions.days import stored_day
 from learnlog.operators import ingest
 from learnlog.sinks.tables import replace_partitions
 
-_ANSWERS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.ANSWERS)
+# What sessions and mastery are recounted from. The long ids of events and exercises are not needed.
+STORED = ["seq", "actor_id", "level_id", "rule_id", "correct", "ts_ms"]
+_STORED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.ANSWERS if f.name in STORED)
 
 
 def answer_log_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -29,12 +31,12 @@ def answer_log_stream(spark: SparkSession, source_dir: str, file_glob: str | Non
 
 
 def store_batch(answers: DataFrame, store_path: str, batch_id: int) -> None:
-    """Write a batch's valid answers to the answer store, partitioned by
-    (answer day, batch id). Rewriting a batch replaces the same partitions.
+    """Write the `STORED` columns of a batch's valid answers to the answer store, partitioned
+    by (answer day, batch id). Rewriting a batch replaces the same partitions.
 
     Most answers of a batch are recent, so a job that needs the stored answers
     around a batch's answers reads only the days the batch touches."""
-    out = answers.withColumn("answer_day", stored_day(F.col("ts_ms"))).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    out = answers.select(*STORED, stored_day(F.col("ts_ms")).alias("answer_day")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     replace_partitions(out, store_path, ["answer_day", "batch_id"])
 
 
@@ -43,8 +45,8 @@ def stored_around(valid: DataFrame, store_path: str) -> DataFrame:
 
     The days are at most one per day of the log's span; only their folders are listed."""
     days = [r[0] for r in valid.select(stored_day(F.col("ts_ms"))).distinct().collect()]
-    reader = valid.sparkSession.read.schema(f"{_ANSWERS}, answer_day date, batch_id bigint").option("basePath", store_path)
-    return reader.parquet(*[f"{store_path}/answer_day={day.isoformat()}" for day in days]).select(*schema.ANSWER_COLUMNS)
+    reader = valid.sparkSession.read.schema(f"{_STORED}, answer_day date, batch_id bigint").option("basePath", store_path)
+    return reader.parquet(*[f"{store_path}/answer_day={day.isoformat()}" for day in days]).select(*STORED)
 
 
 def parsed_batch(batch: DataFrame) -> DataFrame:

@@ -61,10 +61,10 @@ _SESSIONS = "actor_id string, session_idx bigint, start_ms bigint, end_ms bigint
 
 def _local_sessions(events: DataFrame, timeout_ms: int, bucket_ms: int) -> DataFrame:
     """Sessions of each (actor, time bucket) counted inside the bucket only."""
-    b = events.select("actor_id", "event_id", "seq", "ts_ms").withColumn(
+    b = events.select("actor_id", "ts_ms").withColumn(
         ordered.BUCKET, F.floor(F.col("ts_ms") / F.lit(bucket_ms))
     ).repartition("actor_id", ordered.BUCKET)
-    inside = Window.partitionBy("actor_id", ordered.BUCKET).orderBy("ts_ms", "event_id", "seq")
+    inside = Window.partitionBy("actor_id", ordered.BUCKET).orderBy("ts_ms")
     flag = F.when(F.col("ts_ms") - F.lag("ts_ms").over(inside) > F.lit(timeout_ms), 1).otherwise(0)
     local = b.withColumn("_flag", flag).withColumn(
         "_local_idx", F.sum("_flag").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 
 from learnlog.operators import cohorts, mastery, report, sessions
 from learnlog.plans import exports, inputs, streams
-from tests.fixtures import DAY
+from learnlog.streaming import common
+from tests.fixtures import DAY, answers_df
 
 
 def _plan(df):
@@ -84,3 +85,9 @@ def test_ingest_stream_takes_every_small_file_once(spark, scratch_dir, monkeypat
         got = [r.seq for r in streams.streaming_answer_ingest(spark, scratch_dir).collect()]
         assert sorted(got) == [n for n in range(300) if n % 10]
     assert len(glob.glob(f"{inputs.output_root(spark, scratch_dir, 'arrivals').removeprefix('file:')}/*/part-*")) >= 15
+
+
+def test_streams_store_only_what_they_recount_from(spark, scratch_dir):
+    common.store_batch(answers_df(spark, [(1, "a@lsf", "L", "r", True, None, 1)]), f"{scratch_dir}/store", 0)
+    stored = spark.read.parquet(f"{scratch_dir}/store")
+    assert set(stored.columns) == {"seq", "actor_id", "level_id", "rule_id", "correct", "ts_ms", "answer_day", "batch_id"}
