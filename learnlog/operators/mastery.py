@@ -42,14 +42,15 @@ def rule_mastery(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFra
     return mastery_from_runs(run_counts(_with_wrongs_before(answers, bucket_ms), ["k"]))
 
 
-def _with_wrongs_before(answers: DataFrame, bucket_ms: int) -> DataFrame:
-    """The answers of each history, one per timestamp, with k, the wrong ones before each."""
+def _with_wrongs_before(answers: DataFrame, bucket_ms: int, gap: str | None = None) -> DataFrame:
+    """The answers of each history, one per timestamp, with k, the wrong ones before each,
+    and, with `gap`, a column of that name: the time since the answer before."""
     # Partition by (actor, level, rule, bucket) first: the per-timestamp
     # deduplication, the running count and the run counts then share one exchange.
     bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", bucket_ms)
     d = deduped_answers(bucketed, ordered.BUCKET)
     wrong = F.when(F.col("correct"), F.lit(0)).otherwise(F.lit(1))
-    d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto")
+    d = ordered.running_sum(d, _RULE, "ts_ms", [], wrong, "_wrong_upto", gap)
     return d.withColumn("k", F.col("_wrong_upto") - wrong)
 
 
@@ -174,8 +175,7 @@ def rule_mastery_rates(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> D
 def boxes_before(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Every answer of each history, one per timestamp, with box, the box that the answers
     before it lead to, and gap_ms, the time since the answer before it (NULL for the first)."""
-    d = _with_wrongs_before(answers, bucket_ms)
-    d = ordered.gap_sessions(d.select(*_RULE, ordered.BUCKET, "ts_ms", "correct", "k"), _RULE, "ts_ms", [], 0)
+    d = _with_wrongs_before(answers, bucket_ms, "gap_ms").select(*_RULE, ordered.BUCKET, "ts_ms", "correct", "k", "gap_ms")
     d = ordered.running_sum(d, [*_RULE, "k"], "ts_ms", [], F.lit(1), "place")
     # The place in a run of right answers tells where the rule is learned.
     learns = (F.col("correct") & (F.col("place") == run_needed(F.col("k")))).cast("int")

@@ -82,21 +82,27 @@ def gap_sessions(
     )
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
-    """Add `out`: the inclusive running sum of `value` per key in (ts, *order) order.
+def running_sum(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], value: Column | str, out: str,
+                gap: str | None = None) -> DataFrame:
+    """Add `out`: the inclusive running sum of `value` per key in (ts, *order) order. With
+    `gap`, add a column of that name too: the time since the key's previous row, NULL for
+    its first, found in the same pass.
 
     `df` must be bucketed by these keys or a subset of them.
     """
     keys = list(keys)
     value = F.col(value) if isinstance(value, str) else value
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = Window.partitionBy(*keys, BUCKET).orderBy(ts, *order)
+    inside = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.withColumn("_scan_value", value).withColumn("_local_sum", F.sum("_scan_value").over(inside))
-    totals = local.groupBy(*keys, BUCKET).agg(F.sum("_scan_value").alias("_bucket_total"))
-    offsets = totals.select(
-        *keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(_earlier_buckets(keys)), F.lit(0)).alias("_bucket_offset")
-    )
-    return (
-        local.join(offsets, [*keys, BUCKET])
-        .withColumn(out, F.col("_bucket_offset") + F.col("_local_sum"))
-        .drop("_scan_value", "_local_sum", "_bucket_offset")
-    )
+    totals = [F.sum("_scan_value").alias("_bucket_total")]
+    before = [F.coalesce(F.sum("_bucket_total").over(_earlier_buckets(keys)), F.lit(0)).alias("_bucket_offset")]
+    if gap:
+        local = local.withColumn("_previous", F.lag(ts).over(rows))
+        totals.append(F.max(ts).alias("_bucket_last"))
+        before.append(F.max("_bucket_last").over(_earlier_buckets(keys)).alias("_last_before"))
+    offsets = local.groupBy(*keys, BUCKET).agg(*totals).select(*keys, BUCKET, *before)
+    summed = local.join(offsets, [*keys, BUCKET]).withColumn(out, F.col("_bucket_offset") + F.col("_local_sum"))
+    if gap:
+        summed = summed.withColumn(gap, F.col(ts) - F.coalesce("_previous", "_last_before"))
+    return summed.drop("_scan_value", "_local_sum", "_bucket_offset", "_previous", "_last_before")

@@ -91,3 +91,10 @@ def test_streams_store_only_what_they_recount_from(spark, scratch_dir):
     common.store_batch(answers_df(spark, [(1, "a@lsf", "L", "r", True, None, 1)]), f"{scratch_dir}/store", 0)
     stored = spark.read.parquet(f"{scratch_dir}/store")
     assert set(stored.columns) == {"seq", "actor_id", "level_id", "rule_id", "correct", "ts_ms", "answer_day", "batch_id"}
+
+
+def test_recall_finds_pauses_in_the_scan_that_counts_wrong_answers(spark, scratch_dir):
+    answers_df(spark, [(1, "a@lsf", "L", "r", True, None, 1)]).write.parquet(f"{scratch_dir}/answers")
+    plan = _plan(mastery.boxes_before(spark.read.parquet(f"{scratch_dir}/answers")))
+    # Each of the three ordered scans joins its rows with their buckets; a fourth would double this.
+    assert plan.count("FileScan parquet") <= 8
