@@ -4,10 +4,14 @@ The chance that actor i answers exercise j right at the first attempt is modelle
 s(c + a_i - d_j) with s(x) = 1 / (1 + exp(-x)). The fit maximizes the log-likelihood
 less half the sum of all squared a_i and d_j.
 
-Exercises belong to a curriculum, so there are few of them beside learners: c and all
-d_j are held by the driver and sent to the tasks. For given c and d_j, each a_i depends
-on the actor's own answers only. A task finds it and returns, per exercise, how the
-objective changes with d_j; the driver then takes a quasi-Newton step. Each step
+The answers depend on c and d_j only by their difference, the ease of exercise j. The
+fit looks for these, as the best c is their mean: with c on its own, c and all d_j could
+move together at almost no cost, and the more answers, the more steps the fit would take.
+
+Exercises belong to a curriculum, so there are few of them beside learners: their eases
+are held by the driver and sent to the tasks. For given eases, each a_i depends on the
+actor's own answers only. A task finds it and returns, per exercise, the slope and the
+curvature of the objective; the driver then takes a quasi-Newton step. Each step
 reads the first answers once, at most one per actor and exercise.
 """
 
@@ -32,7 +36,7 @@ def first_answers(answers: DataFrame) -> DataFrame:
 
 
 def strengths(actor: np.ndarray, others: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The best a_i for each actor, numbered from 0, given c - d_j for each of its answers.
+    """The best a_i for each actor, numbered from 0, given the ease of the exercise for each of its answers.
 
     The derivative falls steadily, so Newton steps are kept inside a shrinking bracket."""
     n = actor.max() + 1
@@ -51,40 +55,43 @@ def strengths(actor: np.ndarray, others: np.ndarray, right: np.ndarray) -> np.nd
     return a
 
 
-def evaluate(learners: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray]:
-    """The negated objective at (c, d_1, d_2, ...) with the best a_i, and its gradient."""
-    shared = learners.sparkSession.sparkContext.broadcast(point)
-    size = len(point)
+def evaluate(learners: DataFrame, ease: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negated objective at the given eases with the best c and a_i, its gradient, and
+    its curvature along each ease for fixed c and a_i."""
+    shared = learners.sparkSession.sparkContext.broadcast(ease)
+    size = len(ease)
 
     def run(batches):
-        c, d, value, gradient = shared.value[0], shared.value[1:], 0.0, np.zeros(size)
+        value, slope, curvature = 0.0, np.zeros(size), np.zeros(size)
         for batch in batches:
             lists = batch.column(0)
             marks = lists.flatten().to_numpy(zero_copy_only=False)
             # An answer is the exercise's number, doubled, plus 1 if it is right.
             exercise, right = marks >> 1, (marks & 1).astype(float)
             actor = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            others = c - d[exercise]
+            others = shared.value[exercise]
             a = strengths(actor, others, right)
             x = others + a[actor]
-            missed = right - 1 / (1 + np.exp(-np.clip(x, -700, 700)))
+            p = 1 / (1 + np.exp(-np.clip(x, -700, 700)))
             value += np.logaddexp(0, x).sum() - right @ x + a @ a / 2
-            gradient[0] -= missed.sum()
-            gradient[1:] += np.bincount(exercise, missed, size - 1)
-        yield pa.RecordBatch.from_pydict({"i": pa.array(range(-1, size), pa.int32()), "v": pa.array([value, *gradient])})
+            slope += np.bincount(exercise, p - right, size)
+            curvature += np.bincount(exercise, p * (1 - p), size)
+        yield pa.RecordBatch.from_pydict({"i": pa.array(range(-1, size), pa.int32()), "v": pa.array([value, *slope]),
+                                          "w": pa.array([0.0, *curvature])})
 
-    # One row for each exercise and two more.
-    rows = learners.mapInArrow(run, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+    # One row for each exercise and one more.
+    rows = learners.mapInArrow(run, "i int, v double, w double").groupBy("i").agg(F.sum("v").alias("v"), F.sum("w").alias("w")).collect()
     shared.unpersist()
-    found = np.array([r.v for r in sorted(rows)])
-    d = point[1:]
-    return found[0] + d @ d / 2, found[1:] + np.r_[0.0, d]
+    found = np.array([(r.v, r.w) for r in sorted(rows)])
+    d = ease.mean() - ease
+    return found[0, 0] + d @ d / 2, found[1:, 0] - d, found[1:, 1] + 1
 
 
-def minimize(objective, start: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """The lowest point of a smooth convex function by quasi-Newton steps that remember
-    the last MEMORY changes of the gradient; `scale` estimates the curvature per coordinate."""
-    point, (value, gradient) = start, objective(start)
+def minimize(objective, start: np.ndarray) -> np.ndarray:
+    """The lowest point of a smooth convex function by quasi-Newton steps that remember the
+    last MEMORY changes of the gradient. `objective` returns the value, the gradient and an
+    estimate of the curvature per coordinate, which sets the scale of the next step."""
+    point, (value, gradient, scale) = start, objective(start)
     changes: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(MAX_STEPS):
         if np.abs(gradient).max() < GRADIENT:
@@ -99,7 +106,7 @@ def minimize(objective, start: np.ndarray, scale: np.ndarray) -> np.ndarray:
         length, slope = 1.0, gradient @ direction
         while True:
             new = point + length * direction
-            new_value, new_gradient = objective(new)
+            new_value, new_gradient, new_scale = objective(new)
             # Close to the end, rounding hides changes of the value: the slope decides there.
             if new_value <= value + 1e-4 * length * slope or abs(new_gradient @ direction) <= 0.9 * abs(slope) and new_value <= value + 1e-10 * abs(value):
                 break
@@ -108,10 +115,17 @@ def minimize(objective, start: np.ndarray, scale: np.ndarray) -> np.ndarray:
                 return point
         if (new - point) @ (new_gradient - gradient) > 0:
             changes = [*changes[1 - MEMORY:], (new - point, new_gradient - gradient)]
-        point, value, gradient = new, new_value, new_gradient
+        point, value, gradient, scale = new, new_value, new_gradient, new_scale
     raise ArithmeticError(f"no maximum after {MAX_STEPS} steps")
 
 
+def first_guess(tried: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each exercise's ease if its learners were all average: its share of right answers,
+    drawn towards the overall share by one answer."""
+    share = (right + right.sum() / tried.sum()) / (tried + 1)
+    return np.log(share / (1 - share))
+
+
 def exercise_difficulty(answers: DataFrame) -> DataFrame:
     """Per exercise: learners (actors who tried it), right_share of their first answers,
     and expected_share, the chance of an average learner to answer it right.
@@ -133,11 +147,8 @@ def exercise_difficulty(answers: DataFrame) -> DataFrame:
                 "actor_id", (F.col("number") * 2 + F.col("correct").cast("int")).alias("mark"))
             learners, packed = stage(marked.groupBy("actor_id").agg(F.sort_array(F.collect_list("mark")).alias("marks")).select("marks"), "learners")
             try:
-                share = right.sum() / tried.sum()
-                start = np.r_[np.log(share / (1 - share)), np.zeros(len(found))]
-                weight = share * (1 - share)
-                best = minimize(lambda p: evaluate(learners, p), start, np.r_[weight * tried.sum(), 1 + weight * tried])
-                expected = 1 / (1 + np.exp(best[1:] - best[0]))
+                best = minimize(lambda ease: evaluate(learners, ease), first_guess(tried, right))
+                expected = 1 / (1 + np.exp(-best))
             finally:
                 remove_stage(spark, packed)
     finally:

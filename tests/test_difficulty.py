@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from learnlog import schema
+from learnlog.operators import difficulty
 from learnlog.operators.difficulty import exercise_difficulty, first_answers
 
 
@@ -52,3 +53,15 @@ def test_no_maximum_and_no_answers(spark):
         rows = [(i, f"a{i % 3}", f"x{i % 2}", verdict, i) for i in range(6)]
         assert [(r.learners, r.right_share, r.expected_share) for r in exercise_difficulty(answers(spark, rows)).collect()] == [(3, verdict, verdict)] * 2
     assert exercise_difficulty(answers(spark, [])).count() == 0
+
+
+def test_more_learners_take_no_more_steps(spark, monkeypatch):
+    steps, evaluate = [], difficulty.evaluate
+    monkeypatch.setattr(difficulty, "evaluate", lambda *args: steps.append(1) or evaluate(*args))
+    draw = np.random.default_rng(3)
+    # Some exercises are answered alike by all who try them, so their difficulty grows with the number of learners.
+    chance = np.r_[0.0, 0.0, 1.0, 1.0, draw.random(16)]
+    few = [(f"a{i}", f"x{j:02}", bool(draw.random() < chance[j])) for i in range(30) for j in range(20) if draw.random() < 0.4]
+    rows = [(f"{a}-{copy}", x, right) for copy in range(100) for a, x, right in few]
+    exercise_difficulty(answers(spark, [(s, a, x, right, s) for s, (a, x, right) in enumerate(rows)])).collect()
+    assert len(steps) <= 25
