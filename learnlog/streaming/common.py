@@ -50,8 +50,9 @@ def stored_around(valid: DataFrame, store_path: str) -> DataFrame:
 
 
 def parsed_batch(batch: DataFrame) -> DataFrame:
-    """A micro-batch judged once and kept for the batch's several writes."""
-    return ingest.judged(batch).persist()
+    """A micro-batch judged once and kept for the batch's several writes. Only rejects
+    keep their raw payload, which is most of a row."""
+    return ingest.judged(batch).withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).persist()
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -27,8 +27,8 @@ def start_answer_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
         rows = common.parsed_batch(batch)
         try:
             bid = F.lit(batch_id).cast("bigint")
-            replace_partitions(ingest.valid_answers(rows).withColumn("batch_id", bid), f"{out_dir}/answers", ["batch_id"])
-            replace_partitions(ingest.rejected_rows(rows).withColumn("batch_id", bid), f"{out_dir}/quarantine", ["batch_id"])
+            replace_partitions(ingest.valid_answers(rows).withColumn("batch_id", bid), f"{out_dir}/answers", ["batch_id"], rebalance=False)
+            replace_partitions(ingest.rejected_rows(rows).withColumn("batch_id", bid), f"{out_dir}/quarantine", ["batch_id"], rebalance=False)
         finally:
             rows.unpersist()
 

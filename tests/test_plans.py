@@ -7,9 +7,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from learnlog import schema
 from learnlog.operators import cohorts, mastery, report, sessions
 from learnlog.plans import exports, inputs, streams
-from learnlog.streaming import common
+from learnlog.streaming import common, jobs
 from tests.fixtures import DAY, answers_df
 
 
@@ -98,3 +99,24 @@ def test_recall_finds_pauses_in_the_scan_that_counts_wrong_answers(spark, scratc
     plan = _plan(mastery.boxes_before(spark.read.parquet(f"{scratch_dir}/answers")))
     # Each of the three ordered scans joins its rows with their buckets; a fourth would double this.
     assert plan.count("FileScan parquet") <= 8
+
+
+def test_a_stream_batch_keeps_the_payloads_of_rejects_only(spark):
+    # Payloads made up for this test.
+    answer = '{"ruleId": "r", "exerciseId": "e", "correct": true, "timestamp": 1704067200000}'
+    log = spark.createDataFrame([(1, "g", "a@lsf", "L", answer), (2, "g", "a@lsf", "L", "{")], schema.ANSWER_LOG)
+    rows = common.parsed_batch(log)
+    try:
+        assert {(r.seq, r.raw, r.reason) for r in rows.collect()} == {(1, None, None), (2, "{", "malformed_json")}
+    finally:
+        rows.unpersist()
+
+
+def test_ingest_stream_writes_answers_where_they_are_parsed(spark, scratch_dir):
+    # A payload made up for this test.
+    answer = '{"ruleId": "r", "exerciseId": "e", "correct": true, "timestamp": 1704067200000}'
+    log = spark.range(40).selectExpr("id", "string(id) AS guid", "'a@lsf' AS actorguid", "'L' AS levelguid", f"'{answer}' AS interaction")
+    log.repartition(40).write.parquet(f"{scratch_dir}/log")
+    jobs.start_answer_ingest(common.answer_log_stream(spark, f"{scratch_dir}/log"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    assert len(glob.glob(f"{scratch_dir}/out/answers/batch_id=0/part-*")) > 1
+    assert jobs.read_ingested(spark, f"{scratch_dir}/out").count() == 40
