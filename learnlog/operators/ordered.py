@@ -27,9 +27,14 @@ def with_bucket(df: DataFrame, keys: Sequence[str], ts: str, bucket_ms: int = SC
     """Add each row's time bucket and hash-partition by (keys, bucket) once.
 
     Later steps group, window or join on (keys, bucket) or a superset of it, so
-    they need no further exchange of the rows.
+    they need no further exchange of the rows. Rows without a key or a time belong
+    to no bucket and are left out. That is said here, before the exchange, so that
+    the rows and their bucket summaries read the same one.
     """
-    return df.withColumn(BUCKET, F.floor(F.col(ts) / F.lit(bucket_ms))).repartition(*keys, BUCKET)
+    bucketed = df.withColumn(BUCKET, F.floor(F.col(ts) / F.lit(bucket_ms)))
+    for column in (*keys, ts, BUCKET):
+        bucketed = bucketed.where(F.col(column).isNotNull())
+    return bucketed.repartition(*keys, BUCKET)
 
 
 def _earlier_buckets(keys: Sequence[str]) -> Window:

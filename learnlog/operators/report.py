@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from learnlog.defaults import DEFAULT_TENANT, DEFAULT_ZONE, SCAN_BUCKET_MS, SESSION_TIMEOUT_MS
 from learnlog.functions import actors, days
 from learnlog.operators import cohorts, mastery, progress, sessions
-from learnlog.runtime import materialize
+from learnlog.runtime import materialize, remove_stage, stage
 from learnlog.schema import REPORT_FLAT_COLUMNS
 
 
@@ -175,15 +175,22 @@ def backfill_rows(
 
     Figures cover an actor's whole history, so they are computed once per actor
     and joined to the actor's (day, actor) cohort pairs; the job does not
-    recompute the report once per day.
+    recompute the report once per day. With `reuse`, the histories of these actors are
+    picked from the answers once, staged for the figures and removed again.
     """
     pairs = cohort_pairs(answers, first_day, last_day, zone, tenant)
     # Figures depend only on an actor's own answers, so the histories of the actors in range are enough.
     in_range = pairs.select("actor_id").distinct()
     history = answers.where(actors.has_tenant(F.col("actor_id"), tenant)).join(in_range, "actor_id", "left_semi")
+    folder = None
     if reuse:
-        history = materialize(history, "backfill_history")
-    figures = ActorMetrics.of_answers(history, catalog, timeout_ms, bucket_ms).flat()
+        history, folder = stage(history.drop("exercise_id"), "backfill_history")
+    try:
+        # The building blocks are stored when this returns, and the history is no longer read.
+        figures = ActorMetrics.of_answers(history, catalog, timeout_ms, bucket_ms).flat()
+    finally:
+        if folder:
+            remove_stage(answers.sparkSession, folder)
     return pairs.join(figures, "actor_id").select("report_day", *REPORT_FLAT_COLUMNS)
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from learnlog import schema
 from learnlog.operators import cohorts, mastery, report, sessions
 from learnlog.plans import exports, inputs, streams
+from learnlog.runtime import checkpoint_dir
 from learnlog.streaming import common, jobs
 from tests.fixtures import DAY, answers_df
 
@@ -101,6 +102,27 @@ def test_recall_finds_pauses_in_the_scan_that_counts_wrong_answers(spark, scratc
     assert plan.count("FileScan parquet") <= 8
 
 
+def test_ordered_scans_shuffle_their_answers_once(spark, scratch_dir):
+    answers_df(spark, [(1, "a@lsf", "L", "r", True, None, 1)]).write.parquet(f"{scratch_dir}/answers")
+    answers = spark.read.schema(schema.ANSWERS).parquet(f"{scratch_dir}/answers")
+    # Adaptive execution shows what it reuses only after a run.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (sessions.session_summary(answers), mastery.rule_mastery(answers), mastery.mastery_times(answers)):
+            assert _plan(df).count("FileScan parquet") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_backfill_removes_the_histories_it_stages(spark, data_dir, scratch_dir):
+    tables = f"{data_dir}/sf0.001"
+    staged = lambda: set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/backfill_history-*"))
+    before = staged()
+    assert report.backfill_rows(inputs.answers(spark, tables), inputs.catalog(spark, tables), DAY, DAY).count()
+    assert staged() == before
+
+
 def test_a_stream_batch_keeps_the_payloads_of_rejects_only(spark):
     # Payloads made up for this test.
     answer = '{"ruleId": "r", "exerciseId": "e", "correct": true, "timestamp": 1704067200000}'
