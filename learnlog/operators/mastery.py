@@ -56,15 +56,53 @@ def _with_wrongs_before(answers: DataFrame, bucket_ms: int, gap: str | None = No
 
 def mastery_times(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """learned_ms per (actor, level, rule): the time of the answer that first reaches the
-    last box. Histories that never reach it are absent.
+    last box. Histories that never reach it are absent."""
+    return rule_times(answers, bucket_ms).where("learned_ms is not null").select(*_RULE, "learned_ms")
 
-    A run of right answers decides within its first six, so only these are kept of each
-    run, already where the answers are read, however long the run is.
+
+def rule_times(answers: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+    """met_ms and learned_ms per (actor, level, rule): the time of the first answer, and of
+    the one that first reaches the last box, NULL when none does.
+
+    The answers are moved and sorted once. Each time bucket of a history leaves one row,
+    which says when the rule is learned there, whatever the earlier buckets hold.
     """
-    rights = _with_wrongs_before(answers, bucket_ms).where("correct").select(*_RULE, "k", "ts_ms")
-    place = F.row_number().over(Window.partitionBy(*_RULE, "k").orderBy("ts_ms"))
-    first = rights.withColumn("place", place).where(F.col("place") <= LONGEST_RUN)
-    return first.where(F.col("place") == run_needed(F.col("k"))).groupBy(*_RULE).agg(F.min("ts_ms").alias("learned_ms"))
+    bucketed = ordered.with_bucket(answers.select(*_RULE, "ts_ms", "seq", "correct"), _RULE, "ts_ms", bucket_ms)
+    inside = Window.partitionBy(*_RULE, ordered.BUCKET).orderBy("ts_ms", "seq")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of answers that share a timestamp, the one with the greatest seq is the last.
+    d = bucketed.withColumn("next_ms", F.lead("ts_ms").over(inside)).where("next_ms is null or next_ms > ts_ms")
+    right = F.when(F.col("seq").isNotNull() & F.col("correct"), F.lit(1)).otherwise(F.lit(0))
+    d = d.withColumn("right", right).withColumns({"rights": F.sum("right").over(upto), "wrongs": F.sum(1 - F.col("right")).over(upto)})
+    # The place of a right answer in its run, as far as the run lies in the bucket; 0 for a wrong one.
+    before_run = F.max(F.when(F.col("right") == 0, F.col("rights"))).over(upto)
+    d = d.withColumn("place", F.col("rights") - F.coalesce(before_run, F.lit(0)))
+
+    def first_time(condition):
+        return F.min(F.when(condition, F.col("ts_ms"))).over(upto)
+
+    # A run that may have begun earlier: the times of its first right answers here.
+    begun = [first_time((F.col("wrongs") == 0) & (F.col("place") == n + 1)) for n in range(LONGEST_RUN)]
+    # Runs that begin here: when one is long enough, by the number of wrong answers in earlier buckets.
+    own = [first_time((F.col("wrongs") > 0) & (F.col("place") == run_needed(F.col("wrongs") + n))) for n in range(LONGEST_RUN)]
+    d = d.withColumns({"met_ms": F.min("ts_ms").over(upto), "begun": F.array_compact(F.array(*begun)), "own": F.array(*own)})
+    # The last answer of a bucket has the figures of all of it.
+    return _times_from_buckets(d.where("next_ms is null").select(
+        *_RULE, ordered.BUCKET, "met_ms", "rights", "wrongs", "place", "begun", F.when(F.col("wrongs") > 0, F.col("own")).alias("own")))
+
+
+def _times_from_buckets(buckets: DataFrame) -> DataFrame:
+    """The times of each history from the bucket rows of `rule_times`."""
+    by_bucket = Window.partitionBy(*_RULE).orderBy(ordered.BUCKET)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    b = buckets.withColumn("rights_upto", F.sum("rights").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    before_run = F.max(F.when(F.col("wrongs") > 0, F.col("rights_upto") - F.col("place"))).over(earlier)
+    b = b.withColumn("k", F.coalesce(F.sum("wrongs").over(earlier), F.lit(0))).withColumn(
+        "run", F.col("rights_upto") - F.col("rights") - F.coalesce(before_run, F.lit(0)))
+    learned = F.least(F.get("begun", (run_needed(F.col("k")) - F.col("run") - 1).cast("int")),
+                      F.get("own", F.least(F.col("k"), F.lit(LONGEST_RUN - 1)).cast("int")))
+    return b.select(*_RULE, "met_ms", learned.alias("learned_ms")).groupBy(*_RULE).agg(
+        F.min("met_ms").alias("met_ms"), F.min("learned_ms").alias("learned_ms"))
 
 
 def run_counts(answers: DataFrame, run_keys: list[str]) -> DataFrame:

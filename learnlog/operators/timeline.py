@@ -55,17 +55,25 @@ def rule_changes(answers: DataFrame, levels: DataFrame, bucket_ms: int) -> DataF
     It does so from the day the rule is met there until the rule is met in a level
     started later, and the rule is known on those of these days that follow its mastery.
     """
-    met = answers.groupBy("actor_id", "level_id", "rule_id").agg(F.min("ts_ms").alias("met_ms"))
-    places = (met.join(mastery.mastery_times(answers, bucket_ms), ["actor_id", "level_id", "rule_id"], "left")
+    places = (mastery.rule_times(answers, bucket_ms)
               .join(levels.select("actor_id", "level_id", "first_ms"), ["actor_id", "level_id"])
               .select("actor_id", "rule_id", "level_id", "first_ms", _day_of("met_ms").alias("met"), _day_of("learned_ms").alias("learned")))
     # One row for each level that practises the rule.
-    later = Window.partitionBy("actor_id", "rule_id").orderBy(F.desc("first_ms"), F.desc("level_id")).rowsBetween(Window.unboundedPreceding, -1)
-    places = places.withColumn("until", F.min("met").over(later))
-    known = places.where(F.col("learned").isNotNull() & (F.col("until").isNull() | (F.col("learned") < F.col("until"))))
-    return (_changes(known, F.col("learned"), known_rules=F.lit(1))
-            .unionByName(_changes(known.where("until is not null"), F.col("until"), known_rules=F.lit(-1)))
-            .unionByName(_changes(places.groupBy("actor_id", "rule_id").agg(F.min("met").alias("met")), F.col("met"), total_rules=F.lit(1))))
+    rule = Window.partitionBy("actor_id", "rule_id")
+    later = rule.orderBy(F.desc("first_ms"), F.desc("level_id")).rowsBetween(Window.unboundedPreceding, -1)
+    places = places.withColumns({"until": F.min("met").over(later), "first_met": F.min("met").over(rule)})
+    known = F.coalesce(F.col("learned") < F.col("until"), F.col("learned").isNotNull())
+
+    def change(day, known_rules, total_rules):
+        return F.struct(day.alias("on"), F.lit(known_rules).alias("known_rules"), F.lit(total_rules).alias("total_rules"))
+
+    # The level started last has no later one; it stands for the rule.
+    found = places.select("actor_id", F.inline(F.array(
+        change(F.when(known, F.col("learned")), 1, 0),
+        change(F.when(known, F.col("until")), -1, 0),
+        change(F.when(F.col("until").isNull(), F.col("first_met")), 0, 1),
+    ))).where("`on` is not null")
+    return _changes(found, F.col("on"), known_rules=F.col("known_rules"), total_rules=F.col("total_rules"))
 
 
 def learner_progress_timeline(answers: DataFrame, catalog: DataFrame, timeout_ms: int = SESSION_TIMEOUT_MS,

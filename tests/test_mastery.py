@@ -103,3 +103,18 @@ def test_mastery_is_never_lost(spark, tail):
     rows = [(i + 1, "a", "L", "R", ok, None, 1000 * i) for i, ok in enumerate(learned + tail)]
     r = mastery.rule_mastery(answers_df(spark, rows)).collect()[0]
     assert (r.learned, r.final_box, r.errors) == (True, 7, 0)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(histories, st.sampled_from([1, 7_000, 20_000, SCAN_BUCKET_MS]))
+def test_rule_times_are_those_of_the_deciding_answers(spark, hs, bucket_ms):
+    rows, seq = [], 0
+    for i, h in enumerate(hs):
+        for j, ok in enumerate(h):
+            # Of two answers at one time, only the second counts.
+            rows += [(seq + 1, f"a{i}", "L", "R", not ok, None, 5_000 * j), (seq + 2, f"a{i}", "L", "R", ok, None, 5_000 * j)]
+            seq += 2
+    got = {r.actor_id: (r.met_ms, r.learned_ms) for r in mastery.rule_times(answers_df(spark, rows), bucket_ms).collect()}
+    for i, h in enumerate(hs):
+        learned = [5_000 * j for j in range(len(h)) if automaton(h[:j + 1])[0] == 7]
+        assert got[f"a{i}"] == (0, min(learned, default=None))

@@ -115,6 +115,13 @@ def test_ordered_scans_shuffle_their_answers_once(spark, scratch_dir):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def test_mastery_times_hold_no_table_of_answers(spark, scratch_dir):
+    answers_df(spark, [(1, "a@lsf", "L", "r", True, None, 1)]).write.parquet(f"{scratch_dir}/answers")
+    plan = _plan(mastery.mastery_times(spark.read.schema(schema.ANSWERS).parquet(f"{scratch_dir}/answers")))
+    # Only the rows of time buckets are aggregated, and no join sorts the answers again.
+    assert plan.count("HashAggregate(") <= 2 and "Join" not in plan
+
+
 def test_backfill_removes_the_histories_it_stages(spark, data_dir, scratch_dir):
     tables = f"{data_dir}/sf0.001"
     staged = lambda: set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/backfill_history-*"))
